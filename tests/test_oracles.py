@@ -7,12 +7,23 @@ import pytest
 
 from compare import assert_same_bag, rows_of_duck, rows_of_spark
 from conftest import duck_for, sf_dir
-from martforge.plans import patients
+from martforge.plans import codes, patients
 
 CASES = {
     "patients_mart_refresh": (patients.patients_mart_refresh, patients.PATIENTS_MART_SQL),
     "test_patient_reasons": (patients.test_patient_reasons, patients.TEST_PATIENT_REASONS_SQL),
     "valid_patients": (patients.valid_patients, patients.VALID_PATIENTS_SQL),
+    "administrative_codes": (codes.administrative_codes_query, codes.ADMINISTRATIVE_CODES_SQL),
+    "billing_codes": (codes.billing_codes_query, codes.BILLING_CODES_SQL),
+    "supply_codes": (codes.supply_codes_query, codes.SUPPLY_CODES_SQL),
+    "scheduling_codes": (codes.scheduling_codes_query, codes.SCHEDULING_CODES_SQL),
+    "ordering_codes": (codes.ordering_codes_query, codes.ORDERING_CODES_SQL),
+    "code_crosswalk": (codes.code_crosswalk_query, codes.CODE_CROSSWALK_SQL),
+    "codes_mart_refresh": (codes.codes_mart_refresh, codes.CODES_MART_SQL),
+    "code_flag_profile": (codes.code_flag_profile, codes.CODE_FLAG_PROFILE_SQL),
+    "warehouse_match_gaps": (codes.warehouse_match_gaps, codes.WAREHOUSE_MATCH_GAPS_SQL),
+    "code_usage_summary": (codes.code_usage_summary, codes.CODE_USAGE_SUMMARY_SQL),
+    "warehouse_dimension_snapshot": (codes.warehouse_dimension_snapshot, codes.WAREHOUSE_DIMENSION_SNAPSHOT_SQL),
 }
 
 FOLDERS = ["sf0.01", "odd"]
