@@ -7,7 +7,7 @@ import pytest
 
 from compare import assert_same_bag, rows_of_duck, rows_of_spark
 from conftest import duck_for, sf_dir
-from martforge.plans import codes, patients
+from martforge.plans import codes, patients, visits
 
 CASES = {
     "patients_mart_refresh": (patients.patients_mart_refresh, patients.PATIENTS_MART_SQL),
@@ -24,6 +24,14 @@ CASES = {
     "warehouse_match_gaps": (codes.warehouse_match_gaps, codes.WAREHOUSE_MATCH_GAPS_SQL),
     "code_usage_summary": (codes.code_usage_summary, codes.CODE_USAGE_SUMMARY_SQL),
     "warehouse_dimension_snapshot": (codes.warehouse_dimension_snapshot, codes.WAREHOUSE_DIMENSION_SNAPSHOT_SQL),
+    "captured_visit_sets": (visits.captured_visit_sets_query, visits.CAPTURED_VISIT_SETS_SQL),
+    "visits_incremental_load": (visits.visits_incremental_load, visits.VISITS_LOAD_SQL),
+    "appointment_encounter_keys": (visits.appointment_encounter_keys, visits.APPOINTMENT_ENCOUNTER_KEYS_SQL),
+    "visit_facility_assignment": (visits.visit_facility_assignment, visits.VISIT_FACILITY_ASSIGNMENT_SQL),
+    "appointment_activity_descriptions": (visits.appointment_activity_descriptions, visits.APPOINTMENT_ACTIVITY_DESCRIPTIONS_SQL),
+    "appointment_durations": (visits.appointment_durations, visits.APPOINTMENT_DURATIONS_SQL),
+    "appointment_set_current_revision": (visits.appointment_set_current_revision, visits.APPOINTMENT_SET_CURRENT_REVISION_SQL),
+    "patient_day_visit_sequence": (visits.patient_day_visit_sequence, visits.PATIENT_DAY_VISIT_SEQUENCE_SQL),
 }
 
 FOLDERS = ["sf0.01", "odd"]
