@@ -7,7 +7,7 @@ import pytest
 
 from compare import assert_same_bag, rows_of_duck, rows_of_spark
 from conftest import duck_for, sf_dir
-from martforge.plans import codes, patients, visits
+from martforge.plans import charges, codes, patients, visits
 
 CASES = {
     "patients_mart_refresh": (patients.patients_mart_refresh, patients.PATIENTS_MART_SQL),
@@ -32,6 +32,19 @@ CASES = {
     "appointment_durations": (visits.appointment_durations, visits.APPOINTMENT_DURATIONS_SQL),
     "appointment_set_current_revision": (visits.appointment_set_current_revision, visits.APPOINTMENT_SET_CURRENT_REVISION_SQL),
     "patient_day_visit_sequence": (visits.patient_day_visit_sequence, visits.PATIENT_DAY_VISIT_SEQUENCE_SQL),
+    "finalised_charges": (charges.finalised_charges_query, charges.FINALISED_CHARGES_SQL),
+    "charge_visit_bridge": (charges.charge_visit_bridge, charges.CHARGE_VISIT_BRIDGE_SQL),
+    "charge_encounter_keys": (charges.charge_encounter_keys, charges.CHARGE_ENCOUNTER_KEYS_SQL),
+    "charge_diagnosis_slots": (charges.charge_diagnosis_slots, charges.CHARGE_DIAGNOSIS_SLOTS_SQL),
+    "charges_incremental_load": (charges.charges_incremental_load, charges.CHARGES_LOAD_SQL),
+    "charges_without_visit": (charges.charges_without_visit, charges.CHARGES_WITHOUT_VISIT_SQL),
+    "monthly_billable_volume": (charges.monthly_billable_volume, charges.MONTHLY_BILLABLE_VOLUME_SQL),
+    "rendering_facility_summary": (charges.rendering_facility_summary, charges.RENDERING_FACILITY_SUMMARY_SQL),
+    "charge_entry_lag": (charges.charge_entry_lag, charges.CHARGE_ENTRY_LAG_SQL),
+    "charge_modifier_usage": (charges.charge_modifier_usage, charges.CHARGE_MODIFIER_USAGE_SQL),
+    "charge_patient_mismatch": (charges.charge_patient_mismatch, charges.CHARGE_PATIENT_MISMATCH_SQL),
+    "captured_visits_without_charges": (charges.captured_visits_without_charges, charges.CAPTURED_VISITS_WITHOUT_CHARGES_SQL),
+    "provider_daily_workload": (charges.provider_daily_workload, charges.PROVIDER_DAILY_WORKLOAD_SQL),
 }
 
 FOLDERS = ["sf0.01", "odd"]
