@@ -7,7 +7,7 @@ import pytest
 
 from compare import assert_same_bag, rows_of_duck, rows_of_spark
 from conftest import duck_for, sf_dir
-from martforge.plans import charges, codes, patients, visits
+from martforge.plans import charges, codes, diagnoses, drugs, patients, visits
 
 CASES = {
     "patients_mart_refresh": (patients.patients_mart_refresh, patients.PATIENTS_MART_SQL),
@@ -45,6 +45,23 @@ CASES = {
     "charge_patient_mismatch": (charges.charge_patient_mismatch, charges.CHARGE_PATIENT_MISMATCH_SQL),
     "captured_visits_without_charges": (charges.captured_visits_without_charges, charges.CAPTURED_VISITS_WITHOUT_CHARGES_SQL),
     "provider_daily_workload": (charges.provider_daily_workload, charges.PROVIDER_DAILY_WORKLOAD_SQL),
+    "daily_diagnoses": (diagnoses.daily_diagnoses, diagnoses.DAILY_DIAGNOSES_SQL),
+    "diagnoses_incremental_load": (diagnoses.diagnoses_incremental_load, diagnoses.DIAGNOSES_LOAD_SQL),
+    "diagnosis_prevalence": (diagnoses.diagnosis_prevalence, diagnoses.DIAGNOSIS_PREVALENCE_SQL),
+    "first_diagnosis_per_patient": (diagnoses.first_diagnosis_per_patient, diagnoses.FIRST_DIAGNOSIS_PER_PATIENT_SQL),
+    "administered_drugs": (drugs.administered_drugs, drugs.ADMINISTERED_DRUGS_SQL),
+    "drug_labels": (drugs.drug_labels, drugs.DRUG_LABELS_SQL),
+    "best_drug_codes": (drugs.best_drug_codes, drugs.BEST_DRUG_CODES_SQL),
+    "drug_same_day_encounter": (drugs.drug_same_day_encounter, drugs.DRUG_SAME_DAY_ENCOUNTER_SQL),
+    "drugs_watermark_load": (drugs.drugs_watermark_load, drugs.DRUGS_WATERMARK_LOAD_SQL),
+    "drugs_keyed_load": (drugs.drugs_keyed_load, drugs.DRUGS_KEYED_LOAD_SQL),
+    "drugs_high_water_mark": (drugs.drugs_high_water_mark, drugs.DRUGS_HIGH_WATER_MARK_SQL),
+    "drug_unmatched_audit": (drugs.drug_unmatched_audit, drugs.DRUG_UNMATCHED_AUDIT_SQL),
+    "administration_status_summary": (drugs.administration_status_summary, drugs.ADMINISTRATION_STATUS_SUMMARY_SQL),
+    "current_clinical_orders": (drugs.current_clinical_orders, drugs.CURRENT_CLINICAL_ORDERS_SQL),
+    "order_version_changes": (drugs.order_version_changes, drugs.ORDER_VERSION_CHANGES_SQL),
+    "patient_drug_monthly_dose": (drugs.patient_drug_monthly_dose, drugs.PATIENT_DRUG_MONTHLY_DOSE_SQL),
+    "rxnorm_administration_counts": (drugs.rxnorm_administration_counts, drugs.RXNORM_ADMINISTRATION_COUNTS_SQL),
 }
 
 FOLDERS = ["sf0.01", "odd"]
