@@ -7,7 +7,7 @@ import pytest
 
 from compare import assert_same_bag, rows_of_duck, rows_of_spark
 from conftest import duck_for, sf_dir
-from martforge.plans import charges, codes, diagnoses, drugs, patients, visits
+from martforge.plans import charges, codes, diagnoses, drugs, patients, quality, summaries, visits
 
 CASES = {
     "patients_mart_refresh": (patients.patients_mart_refresh, patients.PATIENTS_MART_SQL),
@@ -62,6 +62,14 @@ CASES = {
     "order_version_changes": (drugs.order_version_changes, drugs.ORDER_VERSION_CHANGES_SQL),
     "patient_drug_monthly_dose": (drugs.patient_drug_monthly_dose, drugs.PATIENT_DRUG_MONTHLY_DOSE_SQL),
     "rxnorm_administration_counts": (drugs.rxnorm_administration_counts, drugs.RXNORM_ADMINISTRATION_COUNTS_SQL),
+    "source_intake_check": (quality.source_intake_check, quality.SOURCE_INTAKE_CHECK_SQL),
+    "duplicate_mrn_report": (quality.duplicate_mrn_report, quality.DUPLICATE_MRN_REPORT_SQL),
+    "orphan_reference_report": (quality.orphan_reference_report, quality.ORPHAN_REFERENCE_REPORT_SQL),
+    "invalid_patient_activity": (quality.invalid_patient_activity, quality.INVALID_PATIENT_ACTIVITY_SQL),
+    "mrn_linked_patient_groups": (quality.mrn_linked_patient_groups, quality.MRN_LINKED_PATIENT_GROUPS_SQL),
+    "patient_activity_summary": (summaries.patient_activity_summary, summaries.PATIENT_ACTIVITY_SUMMARY_SQL),
+    "encounter_summary": (summaries.encounter_summary, summaries.ENCOUNTER_SUMMARY_SQL),
+    "diagnosis_drug_cohort": (summaries.diagnosis_drug_cohort, summaries.DIAGNOSIS_DRUG_COHORT_SQL),
 }
 
 FOLDERS = ["sf0.01", "odd"]
