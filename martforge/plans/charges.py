@@ -235,13 +235,19 @@ def lag_quantiles(charge: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
-def approx_patients(charge: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact charge count and HyperLogLog++ distinct patients per code and month."""
+def approx_patients(charge: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Exact charge count and approximate distinct patients per code and month.
+
+    Uses mergeable HLL sketches: small groups stay in the sketch's exact list
+    and set modes, large ones have a relative error of about 1%, and the
+    per-task sketches merge without shuffling patient ids."""
+    sketch = F.hll_sketch_agg(F.col("pat_id"), lg_config_k)
     return (
         charge.where(F.col("proc_ts").isNotNull())
         .groupBy("prs_id", month_start("proc_ts").alias("month"))
-        .agg(F.count(F.lit(1)).alias("charges"),
-             F.approx_count_distinct("pat_id", rsd).alias("approx_patients"))
+        .agg(F.count(F.lit(1)).alias("charges"), sketch.alias("_sketch"))
+        .select("prs_id", "month", "charges",
+                F.coalesce(F.hll_sketch_estimate("_sketch"), F.lit(0)).cast("long").alias("approx_patients"))
     )
 
 
