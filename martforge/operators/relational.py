@@ -75,3 +75,25 @@ def fill_counts(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Replace NULL counts left by outer joins with 0."""
     return df.select(*[F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c) if c in names
                        else F.col(c) for c in df.columns])
+
+
+def left_join_skipping_nulls(left: DataFrame, right: DataFrame,
+                             pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Left equi-join where rows with a NULL key bypass the join.
+
+    A NULL key can never match, but a shuffled join still sends every such
+    row to the one partition that NULL hashes to; when a large share of rows
+    has no key (charges without an appointment, say) that task holds them
+    all. Here they skip the join and get NULL right-hand columns instead."""
+    keyed = None
+    for lcol, _ in pairs:
+        cond = F.col(lcol).isNotNull()
+        keyed = cond if keyed is None else (keyed & cond)
+    on = None
+    for lcol, rcol in pairs:
+        cond = F.col(lcol) == F.col(rcol)
+        on = cond if on is None else (on & cond)
+    matched = left.where(keyed).join(right, on, "left")
+    missing = left.where(~keyed).select(
+        *left.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields])
+    return matched.unionByName(missing)

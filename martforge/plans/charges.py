@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from martforge.functions.clinical import (charge_fallback_key, day_of, hours_between,
                                           micros_between, month_start, sql_ts, ts_literal)
 from martforge.functions.text import equals_any, match_key
-from martforge.operators.relational import unpivot_slots
+from martforge.operators.relational import left_join_skipping_nulls, unpivot_slots
 from martforge.plans.codes import CODES_MART_SQL
 from martforge.plans.patients import PATIENTS_MART_SQL, admitted_patient_ids
 from martforge.plans.visits import (CAPTURED_VISIT_SETS_SQL, VISITS_LOAD_SQL, _marts,
@@ -53,7 +53,7 @@ def visit_bridge(charge: DataFrame, schedule: DataFrame) -> DataFrame:
 
     Adds ``_set`` (raw, NULL when unlinked) and ``sch_set_id`` (0 when unlinked)."""
     revisions = schedule.select(F.col("sch_id").alias("_rev"), F.col("sch_set_id").alias("_set"))
-    return (charge.join(revisions, F.col("sch_id") == F.col("_rev"), "left").drop("_rev")
+    return (left_join_skipping_nulls(charge, revisions, [("sch_id", "_rev")]).drop("_rev")
             .withColumn("sch_set_id", F.coalesce(F.col("_set"), F.lit(0).cast("long"))))
 
 
@@ -61,8 +61,8 @@ def bridge_report(charge: DataFrame, schedule: DataFrame) -> DataFrame:
     latest = schedule.groupBy(F.col("sch_set_id").alias("_set")).agg(F.max("sch_id").alias("_last"))
     linked = F.col("sch_set_id") != 0
     return (
-        visit_bridge(charge.select("chg_id", "sch_id"), schedule)
-        .join(latest, "_set", "left")
+        left_join_skipping_nulls(visit_bridge(charge.select("chg_id", "sch_id"), schedule),
+                                 latest.withColumnRenamed("_set", "_lset"), [("_set", "_lset")])
         .select("chg_id", "sch_id", "sch_set_id", linked.alias("linked"),
                 (linked & (F.col("sch_id") != F.col("_last"))).alias("stale"))
     )
@@ -75,7 +75,7 @@ def encounter_keys(charge: DataFrame, schedule: DataFrame, visits: DataFrame) ->
                 .distinct())
     bridged = visit_bridge(charge.select("chg_id", "sch_id", "create_ts", "pat_id"), schedule)
     return (
-        bridged.join(set_keys, F.col("_set") == F.col("_vset"), "left")
+        left_join_skipping_nulls(bridged, set_keys, [("_set", "_vset")])
         .select("chg_id",
                 F.coalesce("_vkey", charge_fallback_key("create_ts", "chg_id", "pat_id")).alias("encounter_key"),
                 F.col("_vkey").isNotNull().alias("from_visit"))
@@ -106,11 +106,8 @@ def build_charges(charge: DataFrame, schedule: DataFrame, topog: DataFrame, pati
         F.col("sch_set_id").alias("_vset"), F.col("appt_ts").alias("_appt_ts"),
         F.col("activity").alias("_activity"), F.col("sch_loc").alias("_sch_loc"),
         F.col("provider_id").alias("_provider"), F.col("encounter_key").alias("_vkey"))
-    enriched = (
-        new.join(billable, F.col("prs_id") == F.col("_code"), "inner")
-        .transform(lambda df: visit_bridge(df, schedule))
-        .join(visit_cols, F.col("_set") == F.col("_vset"), "left")
-    )
+    bridged = visit_bridge(new.join(billable, F.col("prs_id") == F.col("_code"), "inner"), schedule)
+    enriched = left_join_skipping_nulls(bridged, visit_cols, [("_set", "_vset")])
     for i, slot in enumerate(SLOTS, start=1):
         diag = topog.select(F.col("tpg_id").alias(f"_t{i}"), F.col("diag_code").alias(f"diag_code{i}"))
         enriched = enriched.join(diag, F.col(slot) == F.col(f"_t{i}"), "left")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions.clinical import day_of, decode_status, month_start, sql_ts, ts_literal
-from martforge.operators.relational import best_per_key
+from martforge.operators.relational import best_per_key, left_join_skipping_nulls
 from martforge.plans.codes import CODES_MART_SQL
 from martforge.plans.visits import VISITS_LOAD_SQL, _marts, build_visits
 from martforge.rules import DEFAULT_RULES, DEFAULT_RUN_TS, MartRules
@@ -81,8 +81,8 @@ def same_day_keys(visits: DataFrame) -> DataFrame:
 
 def attach_encounter(adm: DataFrame, visits: DataFrame) -> DataFrame:
     keys = same_day_keys(visits)
-    return (adm.withColumn("adm_date", day_of("adm_ts"))
-            .join(keys, (F.col("pat_id") == F.col("_vpat")) & (F.col("adm_date") == F.col("_vday")), "left")
+    return (left_join_skipping_nulls(adm.withColumn("adm_date", day_of("adm_ts")), keys,
+                                     [("pat_id", "_vpat"), ("adm_date", "_vday")])
             .drop("_vpat", "_vday"))
 
 
@@ -113,8 +113,7 @@ def build_drugs(pharm_adm: DataFrame, drug: DataFrame, clinical_orders: DataFram
             F.col("code_type").alias(f"{prefix}_type"))
 
     rows = (
-        with_labels(adm, drug, descriptions)
-        .join(orders, F.col("orc_set_id") == F.col("_orc"), "left")
+        left_join_skipping_nulls(with_labels(adm, drug, descriptions), orders, [("orc_set_id", "_orc")])
         .join(code_set(rules.rxnorm_code_set, "rxnorm"), F.col("med_id") == F.col("_rxnorm_med"), "left")
         .join(code_set(rules.cvx_code_set, "cvx"), F.col("med_id") == F.col("_cvx_med"), "left")
         .transform(lambda df: attach_encounter(df, visits))
