@@ -28,6 +28,7 @@ from martforge.plans.patients import PATIENTS_MART_SQL, admitted_patient_ids
 from martforge.plans.visits import (CAPTURED_VISIT_SETS_SQL, VISITS_LOAD_SQL, _marts,
                                     build_visits, captured_visit_sets, is_captured)
 from martforge.rules import DEFAULT_RULES, DEFAULT_RUN_TS, MartRules
+from martforge.session import materialize
 from martforge.sources.tables import Sources
 
 SLOTS = ["tpg_id1", "tpg_id2", "tpg_id3", "tpg_id4"]
@@ -253,7 +254,7 @@ def approx_patients(charge: DataFrame, lg_config_k: int = 14) -> DataFrame:
 def _loads(spark: SparkSession, source_dir: str, rules: MartRules, run_ts: dt.datetime):
     """Sources, marts and this run's visits and charges on empty marts."""
     src, patients, codes = _marts(spark, source_dir, rules, run_ts)
-    visits = build_visits(src.schedule, src.cpt, patients, codes, None, rules, run_ts)
+    visits = materialize(build_visits(src.schedule, src.cpt, patients, codes, None, rules, run_ts))
     charges = build_charges(src.charge, src.schedule, src.topog, patients, codes, visits, None,
                             rules, run_ts)
     return src, patients, codes, visits, charges

@@ -13,7 +13,7 @@ from martforge.operators.relational import unpivot_slots
 from martforge.plans.patients import PATIENTS_MART_SQL, VALID_PATIENTS_SQL, build_patients, patient_admission
 from martforge.schemas import SOURCE_KEYS, SOURCE_SCHEMAS
 from martforge.rules import DEFAULT_RULES, MartRules
-from martforge.sources.tables import Sources
+from martforge.sources.tables import Sources, read_source
 
 
 def intake_profile(name: str, df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
@@ -51,13 +51,18 @@ def duplicate_mrns(ident: DataFrame) -> DataFrame:
 
 
 def _orphan_counts(refs: DataFrame, target_keys: DataFrame) -> DataFrame:
-    """refs: (name, value) with non-NULL values; target_keys: distinct (value)."""
+    """refs: (name, value) with non-NULL values; target_keys: (value).
+
+    References are counted per distinct value before the join, so a value
+    used by a large share of rows is one row in the join."""
     known = target_keys.select(F.col("value").alias("_known")).distinct()
-    flagged = refs.join(known, F.col("value") == F.col("_known"), "left")
+    counted = refs.groupBy("name", "value").agg(F.count(F.lit(1)).alias("_n"))
+    flagged = counted.join(known, F.col("value") == F.col("_known"), "left")
     orphan = F.col("_known").isNull()
     return flagged.groupBy("name").agg(
-        F.count(F.lit(1)).alias("refs"), F.count_if(orphan).alias("orphans"),
-        F.count_distinct(F.when(orphan, F.col("value"))).alias("distinct_orphans"))
+        F.sum("_n").alias("refs"),
+        F.coalesce(F.sum(F.when(orphan, F.col("_n"))), F.lit(0).cast("long")).alias("orphans"),
+        F.count_if(orphan).alias("distinct_orphans"))
 
 
 def orphan_references(src: Sources) -> DataFrame:
@@ -114,10 +119,9 @@ def linked_patient_groups(ident: DataFrame) -> DataFrame:
 def source_intake_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Schema check and row profile of every source table; a schema mismatch
     raises before anything runs."""
-    src = Sources(spark, source_dir)
     out = None
     for name in SOURCE_SCHEMAS:
-        part = intake_profile(name, src[name], SOURCE_KEYS[name])
+        part = intake_profile(name, read_source(spark, source_dir, name, recheck=True), SOURCE_KEYS[name])
         out = part if out is None else out.unionByName(part)
     return out
 

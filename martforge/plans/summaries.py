@@ -15,6 +15,7 @@ from martforge.plans.drugs import DRUGS_WATERMARK_LOAD_SQL, build_drugs
 from martforge.plans.patients import VALID_PATIENTS_SQL, patient_admission
 from martforge.plans.visits import VISITS_LOAD_SQL
 from martforge.rules import DEFAULT_RULES, DEFAULT_RUN_TS, MartRules
+from martforge.session import materialize
 
 
 class MartSet:
@@ -23,6 +24,7 @@ class MartSet:
     def __init__(self, spark: SparkSession, source_dir: str, rules: MartRules = DEFAULT_RULES,
                  run_ts: dt.datetime = DEFAULT_RUN_TS):
         src, patients, codes, visits, charges = _loads(spark, source_dir, rules, run_ts)
+        charges = materialize(charges)
         self.patients, self.visits, self.charges = patients, visits, charges
         self.diagnoses = build_diagnoses(charges, src.topog, None, run_ts)
         self.drugs = build_drugs(src.pharm_adm, src.drug, src.clinical_orders, src.drug_code_map,

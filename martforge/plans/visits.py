@@ -21,6 +21,7 @@ from martforge.functions.text import equals_any, first_non_blank, match_key
 from martforge.plans.codes import CODES_MART_SQL, _classes, build_codes
 from martforge.plans.patients import PATIENTS_MART_SQL, admitted_patient_ids, build_patients
 from martforge.rules import DEFAULT_RULES, DEFAULT_RUN_TS, MartRules
+from martforge.session import materialize
 from martforge.sources.tables import Sources
 
 
@@ -134,9 +135,10 @@ def day_sequence(schedule: DataFrame, rules: MartRules = DEFAULT_RULES) -> DataF
 # ---------------------------------------------------------------- queries
 
 def _marts(spark: SparkSession, source_dir: str, rules: MartRules, run_ts: dt.datetime):
+    """Sources plus this run's patients and codes marts, each computed once."""
     src = Sources(spark, source_dir)
-    patients = build_patients(src.patient, src.ident, rules, run_ts)
-    codes = build_codes(_classes(spark, source_dir, rules), run_ts)
+    patients = materialize(build_patients(src.patient, src.ident, rules, run_ts))
+    codes = materialize(build_codes(_classes(spark, source_dir, rules), run_ts))
     return src, patients, codes
 
 

@@ -59,3 +59,12 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, never-used folder under the shared checkpoint folder."""
     return f"{shared_dir(spark)}/martforge-{label}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and return a frame
+    that reads it back, cutting the lineage. Used for intermediates that
+    several later steps read (the patients and codes marts, visits, charges),
+    so each is computed once instead of once per consumer."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

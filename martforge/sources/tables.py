@@ -40,12 +40,25 @@ def check_schema(name: str, actual: T.StructType, declared: T.StructType) -> Non
         raise SourceSchemaError(f"source {name!r} does not match its schema: " + "; ".join(details))
 
 
+# Paths whose footer schema has been checked in this process. Later reads of
+# the same path pass the declared schema and skip schema inference (one Spark
+# job per read otherwise).
+_CHECKED: set[tuple[str, str]] = set()
+
+
 def read_source(spark: SparkSession, source_dir: str, name: str,
-                schema: T.StructType | None = None) -> DataFrame:
-    """Read one source table, check it and return its columns in declared order."""
+                schema: T.StructType | None = None, recheck: bool = False) -> DataFrame:
+    """Read one source table, check it and return its columns in declared order.
+
+    ``recheck`` checks the footer again even if this path passed before."""
     declared = schema if schema is not None else SOURCE_SCHEMAS[name]
-    df = spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+    path = f"{source_dir.rstrip('/')}/{name}.parquet"
+    marker = (path, declared.json())
+    if marker in _CHECKED and not recheck:
+        return spark.read.schema(declared).parquet(path)
+    df = spark.read.parquet(path)
     check_schema(name, df.schema, declared)
+    _CHECKED.add(marker)
     return df.select(*[f.name for f in declared.fields])
 
 
