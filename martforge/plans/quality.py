@@ -65,6 +65,13 @@ def _orphan_counts(refs: DataFrame, target_keys: DataFrame) -> DataFrame:
         F.count_if(orphan).alias("distinct_orphans"))
 
 
+REFERENCE_NAMES = (
+    "charge.prs_id", "charge.sch_id", "charge.tpg_id1", "charge.tpg_id2", "charge.tpg_id3",
+    "charge.tpg_id4", "pharm_adm.adm_code", "pharm_adm.orc_set_id", "obs_req.orc_set_id",
+    "schedule.pat_id", "charge.pat_id",
+)
+
+
 def orphan_references(src: Sources) -> DataFrame:
     def ref(df, col, name, extra=None):
         cond = F.col(col).isNotNull() if extra is None else (F.col(col).isNotNull() & extra)
@@ -90,7 +97,11 @@ def orphan_references(src: Sources) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    # every reference gets a row, with zeros when it has no values at all
+    names = charge.sparkSession.createDataFrame([(n,) for n in REFERENCE_NAMES], "name string")
+    return (names.join(out, "name", "left")
+            .select("name", *[F.coalesce(c, F.lit(0).cast("long")).alias(c)
+                              for c in ("refs", "orphans", "distinct_orphans")]))
 
 
 def invalid_activity(patients: DataFrame, schedule: DataFrame, charge: DataFrame,
