@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martforge.functions.text import col_of, match_key
@@ -97,3 +97,30 @@ def left_join_skipping_nulls(left: DataFrame, right: DataFrame,
     missing = left.where(~keyed).select(
         *left.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields])
     return matched.unionByName(missing)
+
+
+def sequence_within(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                    name: str = "seq", partitions: int | None = None) -> DataFrame:
+    """1-based position of each row within its ``keys`` group by ``order``.
+
+    ``order`` must break all ties (end it with a unique column). A plain
+    window would put each group in one task; here the rows are
+    range-partitioned on (keys, order), so a hot group is split over many
+    tasks. Each task numbers its piece of a group, and the rows of the same
+    group in lower partitions (a small per-partition count table) give the
+    offset."""
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *keys, *order).withColumn("_pid", F.spark_partition_id())
+    local = ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_pid", *keys).orderBy(*order)))
+    earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_cnt"))
+               .withColumn("_off", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0).cast("long")))
+               .select(F.col("_pid").alias("_opid"), *[F.col(k).alias(f"_o_{k}") for k in keys], "_off"))
+    on = F.col("_pid") == F.col("_opid")
+    for k in keys:
+        on = on & F.col(k).eqNullSafe(F.col(f"_o_{k}"))
+    return (local.join(offsets, on, "inner")
+            .withColumn(name, (F.col("_off") + F.col("_local")).cast("int"))
+            .drop("_pid", "_local", "_opid", "_off", *[f"_o_{k}" for k in keys]))

@@ -12,12 +12,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions.clinical import (day_of, duration_hr_min, encounter_key, sql_ts,
                                           ts_literal)
 from martforge.functions.text import equals_any, first_non_blank, match_key
+from martforge.operators.relational import sequence_within
 from martforge.plans.codes import CODES_MART_SQL, _classes, build_codes
 from martforge.plans.patients import PATIENTS_MART_SQL, admitted_patient_ids, build_patients
 from martforge.rules import DEFAULT_RULES, DEFAULT_RUN_TS, MartRules
@@ -126,10 +127,9 @@ def day_sequence(schedule: DataFrame, rules: MartRules = DEFAULT_RULES) -> DataF
     rows = schedule.where(F.col("pat_id").isNotNull() & F.col("appt_ts").isNotNull()
                           & is_captured(rules)) \
         .select("sch_id", "pat_id", day_of("appt_ts").alias("appt_date"), "appt_ts", "sch_set_id")
-    w = Window.partitionBy("pat_id", "appt_date").orderBy("appt_ts", "sch_set_id", "sch_id")
-    seq = F.row_number().over(w)
-    return rows.select("sch_id", "pat_id", "appt_date", "appt_ts", seq.cast("int").alias("seq"),
-                       (seq == 1).alias("is_first"))
+    numbered = sequence_within(rows, ["pat_id", "appt_date"], ["appt_ts", "sch_set_id", "sch_id"])
+    return numbered.select("sch_id", "pat_id", "appt_date", "appt_ts", "seq",
+                           (F.col("seq") == 1).alias("is_first"))
 
 
 # ---------------------------------------------------------------- queries

@@ -323,3 +323,19 @@ def test_components_follow_chains(spark):
     norm = edges.select("pat_id", F.lower(F.rtrim("mrn")).alias("mrn"))
     got = {r.pat_id: r.component for r in bipartite_components(norm, "pat_id", "mrn").collect()}
     assert got == {1: 1, 2: 1, 3: 1, 6: 6, 7: 6}
+
+
+def test_sequence_splits_a_hot_group(spark):
+    from martforge.operators.relational import sequence_within
+    # one patient-day holds most rows, with tied times broken by set and id (made-up rows)
+    rows = [(7, dt.date(2021, 3, 4), TS(2021, 3, 4, 8 + i % 5), i // 3, i) for i in range(600)]
+    rows += [(p, dt.date(2021, 3, 4), TS(2021, 3, 4, 9), 1, 1000 + p) for p in range(1, 40)]
+    df = spark.createDataFrame(rows, "pat_id bigint, appt_date date, appt_ts timestamp_ntz, "
+                                     "sch_set_id bigint, sch_id bigint")
+    got = {r.sch_id: r.seq for r in sequence_within(df, ["pat_id", "appt_date"],
+                                                    ["appt_ts", "sch_set_id", "sch_id"], partitions=8).collect()}
+    want = {}
+    for key in {(r[0], r[1]) for r in rows}:
+        group = sorted((r for r in rows if (r[0], r[1]) == key), key=lambda r: (r[2], r[3], r[4]))
+        want.update({r[4]: i + 1 for i, r in enumerate(group)})
+    assert got == want
