@@ -127,15 +127,17 @@ def build_charges(charge: DataFrame, schedule: DataFrame, topog: DataFrame, pati
 
 
 def without_visit(charges: DataFrame, visits: DataFrame) -> DataFrame:
-    """Loaded charges whose set is 0 or has no visits row."""
+    """Loaded charges whose set is 0 or has no visits row.
+
+    Set 0 (no appointment, a large share of charges) qualifies by itself and
+    skips the anti join, so it never becomes one hot join key."""
     sets = visits.select("sch_set_id").distinct()
-    return (
-        charges.join(sets, "sch_set_id", "left_anti")
-        .select("chg_id", "pat_id", "prs_id", "appt_date",
-                F.when(F.col("sch_set_id") == 0, F.lit("no_schedule"))
-                 .otherwise(F.lit("set_not_in_visits")).alias("reason"))
-        .distinct()
-    )
+    cols = ["chg_id", "pat_id", "prs_id", "appt_date"]
+    unlinked = (charges.where(F.col("sch_set_id") == 0)
+                .select(*cols, F.lit("no_schedule").alias("reason")))
+    missing = (charges.where(F.col("sch_set_id") != 0).join(sets, "sch_set_id", "left_anti")
+               .select(*cols, F.lit("set_not_in_visits").alias("reason")))
+    return unlinked.unionByName(missing).distinct()
 
 
 def billable_volume(charges: DataFrame) -> DataFrame:
