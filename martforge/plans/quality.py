@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.functions.text import has_text, match_key
+from martforge.functions.text import equals_any, has_text, match_key
 from martforge.operators.graph import bipartite_components
 from martforge.operators.relational import unpivot_slots
 from martforge.plans.patients import PATIENTS_MART_SQL, VALID_PATIENTS_SQL, build_patients, patient_admission
@@ -117,6 +117,25 @@ def invalid_activity(patients: DataFrame, schedule: DataFrame, charge: DataFrame
             .where((F.col("appointments") + F.col("charges") + F.col("administrations")) > 0))
 
 
+def mrn_format(rules: MartRules = DEFAULT_RULES):
+    """Shape class of an MRN; the first class that applies wins."""
+    mrn = F.col("mrn")
+    return (F.when(mrn.isNull(), F.lit("null"))
+            .when(F.rtrim(mrn) == "", F.lit("blank"))
+            .when(equals_any(mrn, rules.sentinel_mrns), F.lit("sentinel"))
+            .when(mrn.rlike("[A-Za-z]"), F.lit("letters"))
+            .when(mrn.rlike("^[0-9]+ +$"), F.lit("trailing_blank"))
+            .when(mrn.rlike("^[0-9]+$"), F.lit("digits"))
+            .otherwise(F.lit("other")))
+
+
+def mrn_formats(ident: DataFrame, rules: MartRules = DEFAULT_RULES) -> DataFrame:
+    return (ident.groupBy(mrn_format(rules).alias("format"))
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("pat_id").alias("patients"),
+                 F.min(F.length(F.rtrim("mrn"))).alias("min_length"),
+                 F.max(F.length(F.rtrim("mrn"))).alias("max_length")))
+
+
 def linked_patient_groups(ident: DataFrame) -> DataFrame:
     edges = ident.where(has_text("mrn")).select("pat_id", match_key("mrn").alias("mrn"))
     comp = bipartite_components(edges, "pat_id", "mrn")
@@ -155,6 +174,13 @@ def invalid_patient_activity(spark: SparkSession, source_dir: str,
     return invalid_activity(patients, src.schedule, src.charge, src.pharm_adm)
 
 
+def mrn_format_audit(spark: SparkSession, source_dir: str,
+                     rules: MartRules = DEFAULT_RULES) -> DataFrame:
+    """MRN rows, patients and lengths per shape class (null, blank, sentinel,
+    letters, trailing blank, digits, other)."""
+    return mrn_formats(Sources(spark, source_dir).ident, rules)
+
+
 def mrn_linked_patient_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Patients transitively linked by shared MRNs."""
     return linked_patient_groups(Sources(spark, source_dir).ident)
@@ -222,3 +248,14 @@ reach(src, dst) AS (SELECT src, dst FROM pp UNION SELECT r.src, p.dst FROM reach
 g AS (SELECT src AS pat_id, min(dst) AS group_id, count(DISTINCT dst) AS group_size FROM reach GROUP BY src)
 SELECT pat_id, group_id, group_size FROM g WHERE group_size >= 2
 """
+
+MRN_FORMAT_AUDIT_SQL = f"""
+SELECT CASE WHEN mrn IS NULL THEN 'null' WHEN rtrim(mrn, ' ') = '' THEN 'blank'
+  WHEN lower(rtrim(mrn, ' ')) IN ({", ".join("'" + m.lower() + "'" for m in DEFAULT_RULES.sentinel_mrns)}) THEN 'sentinel'
+  WHEN regexp_matches(mrn, '[A-Za-z]') THEN 'letters'
+  WHEN regexp_matches(mrn, '^[0-9]+ +$') THEN 'trailing_blank'
+  WHEN regexp_matches(mrn, '^[0-9]+$') THEN 'digits' ELSE 'other' END AS format,
+  count(*) AS rows, count(DISTINCT pat_id) AS patients,
+  min(length(rtrim(mrn, ' '))) AS min_length, max(length(rtrim(mrn, ' '))) AS max_length
+FROM ident GROUP BY 1
+"""

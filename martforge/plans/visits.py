@@ -15,8 +15,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.functions.clinical import (day_of, duration_hr_min, encounter_key, sql_ts,
-                                          ts_literal)
+from martforge.functions.clinical import (day_of, duration_hr_min, encounter_key, month_start,
+                                          sql_ts, ts_literal)
 from martforge.functions.text import equals_any, first_non_blank, match_key
 from martforge.operators.relational import sequence_within
 from martforge.plans.codes import CODES_MART_SQL, _classes, build_codes
@@ -132,6 +132,28 @@ def day_sequence(schedule: DataFrame, rules: MartRules = DEFAULT_RULES) -> DataF
                            (F.col("seq") == 1).alias("is_first"))
 
 
+def status_mix(schedule: DataFrame, rules: MartRules = DEFAULT_RULES) -> DataFrame:
+    """Monthly appointment outcomes per department, with the no-show share of
+    appointments that were due (captured or no-show)."""
+    def count_of(statuses):
+        return F.count_if(F.coalesce(equals_any("status", statuses), F.lit(False)))
+
+    classes = (list(rules.captured_statuses) + list(rules.cancelled_statuses)
+               + list(rules.no_show_statuses) + list(rules.scheduled_statuses))
+    mix = (
+        schedule.where(F.col("appt_ts").isNotNull())
+        .groupBy(month_start("appt_ts").alias("month"), F.upper(F.rtrim("dept")).alias("dept"))
+        .agg(F.count(F.lit(1)).alias("appointments"),
+             count_of(rules.captured_statuses).alias("captured"),
+             count_of(rules.cancelled_statuses).alias("cancelled"),
+             count_of(rules.no_show_statuses).alias("no_show"),
+             count_of(rules.scheduled_statuses).alias("scheduled"),
+             F.count_if(~F.coalesce(equals_any("status", classes), F.lit(False))).alias("other"))
+    )
+    due = F.col("captured") + F.col("no_show")
+    return mix.withColumn("no_show_share", F.when(due > 0, F.col("no_show") / due))
+
+
 # ---------------------------------------------------------------- queries
 
 def _marts(spark: SparkSession, source_dir: str, rules: MartRules, run_ts: dt.datetime):
@@ -190,6 +212,13 @@ def appointment_set_current_revision(spark: SparkSession, source_dir: str) -> Da
     return current_revision(Sources(spark, source_dir).schedule)
 
 
+def appointment_status_mix(spark: SparkSession, source_dir: str,
+                           rules: MartRules = DEFAULT_RULES) -> DataFrame:
+    """Monthly captured, cancelled, no-show, scheduled and other appointments
+    per department, and the no-show share."""
+    return status_mix(Sources(spark, source_dir).schedule, rules)
+
+
 def patient_day_visit_sequence(spark: SparkSession, source_dir: str,
                                rules: MartRules = DEFAULT_RULES) -> DataFrame:
     """Order of each patient's captured appointments within a day."""
@@ -270,3 +299,21 @@ SELECT sch_id, pat_id, CAST(appt_ts AS DATE) AS appt_date, appt_ts,
   row_number() OVER (PARTITION BY pat_id, CAST(appt_ts AS DATE) ORDER BY appt_ts, sch_set_id, sch_id) = 1 AS is_first
 FROM schedule WHERE pat_id IS NOT NULL AND appt_ts IS NOT NULL AND {_CAPTURED}
 """
+
+
+def _status_in(values) -> str:
+    return f"coalesce(lower(rtrim(status, ' ')) IN ({_l(values)}), false)"
+
+
+APPOINTMENT_STATUS_MIX_SQL = f"""
+SELECT date_trunc('month', appt_ts)::DATE AS month, upper(rtrim(dept, ' ')) AS dept, count(*) AS appointments,
+  count(*) FILTER (WHERE {_status_in(_R.captured_statuses)}) AS captured,
+  count(*) FILTER (WHERE {_status_in(_R.cancelled_statuses)}) AS cancelled,
+  count(*) FILTER (WHERE {_status_in(_R.no_show_statuses)}) AS no_show,
+  count(*) FILTER (WHERE {_status_in(_R.scheduled_statuses)}) AS scheduled,
+  count(*) FILTER (WHERE NOT {_status_in(_R.captured_statuses + _R.cancelled_statuses + _R.no_show_statuses + _R.scheduled_statuses)}) AS other,
+  CASE WHEN count(*) FILTER (WHERE {_status_in(_R.captured_statuses + _R.no_show_statuses)}) > 0
+       THEN (count(*) FILTER (WHERE {_status_in(_R.no_show_statuses)}))
+            / (count(*) FILTER (WHERE {_status_in(_R.captured_statuses + _R.no_show_statuses)})) END AS no_show_share
+FROM schedule WHERE appt_ts IS NOT NULL GROUP BY 1, 2
+"""

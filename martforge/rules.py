@@ -55,6 +55,10 @@ class MartRules:
 
     # Appointments: statuses of captured (completed or checked-in) appointments.
     captured_statuses: tuple[str, ...] = ("C", "CO", "CI")
+    # Appointments: cancelled, no-show and still-scheduled (future) statuses.
+    cancelled_statuses: tuple[str, ...] = ("X",)
+    no_show_statuses: tuple[str, ...] = ("NS",)
+    scheduled_statuses: tuple[str, ...] = ("S",)
     # Reporting facilities: (name, id) by department, location and activity.
     satellite_dept: str = "MEDONC"
     satellite_location: str = "Riverside Clinic"

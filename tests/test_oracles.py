@@ -70,6 +70,8 @@ CASES = {
     "patient_activity_summary": (summaries.patient_activity_summary, summaries.PATIENT_ACTIVITY_SUMMARY_SQL),
     "encounter_summary": (summaries.encounter_summary, summaries.ENCOUNTER_SUMMARY_SQL),
     "diagnosis_drug_cohort": (summaries.diagnosis_drug_cohort, summaries.DIAGNOSIS_DRUG_COHORT_SQL),
+    "appointment_status_mix": (visits.appointment_status_mix, visits.APPOINTMENT_STATUS_MIX_SQL),
+    "mrn_format_audit": (quality.mrn_format_audit, quality.MRN_FORMAT_AUDIT_SQL),
 }
 
 FOLDERS = ["sf0.01", "odd"]
