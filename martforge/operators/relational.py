@@ -124,3 +124,25 @@ def sequence_within(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return (local.join(offsets, on, "inner")
             .withColumn(name, (F.col("_off") + F.col("_local")).cast("int"))
             .drop("_pid", "_local", "_opid", "_off", *[f"_o_{k}" for k in keys]))
+
+
+def new_rows(candidates: DataFrame, prior: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+    """Insert-only load step: the candidates whose key is absent from the
+    prior mart. Plain equality, so a NULL key never matches and its row is
+    always new. No prior mart means everything is new."""
+    if prior is None:
+        return candidates
+    return candidates.join(prior.select(*keys), list(keys), "left_anti")
+
+
+def role_lookup(df: DataFrame, dim: DataFrame, dim_key: str, dim_value: str,
+                slots: Mapping[str, str]) -> DataFrame:
+    """Join one dictionary once per slot column: ``slots`` maps each key
+    column of ``df`` to the name of the looked-up value column (NULL when the
+    key is NULL or unknown). Meant for fixed-size dictionaries, which the
+    planner broadcasts."""
+    out = df
+    for i, (key_col, value_col) in enumerate(slots.items()):
+        lookup = dim.select(F.col(dim_key).alias(f"_rk{i}"), F.col(dim_value).alias(value_col))
+        out = out.join(lookup, F.col(key_col) == F.col(f"_rk{i}"), "left").drop(f"_rk{i}")
+    return out

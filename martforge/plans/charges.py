@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from martforge.functions.clinical import (charge_fallback_key, day_of, hours_between,
                                           micros_between, month_start, sql_ts, ts_literal)
 from martforge.functions.text import equals_any, match_key
-from martforge.operators.relational import left_join_skipping_nulls, unpivot_slots
+from martforge.operators.relational import left_join_skipping_nulls, new_rows, role_lookup, unpivot_slots
 from martforge.plans.codes import CODES_MART_SQL
 from martforge.plans.patients import PATIENTS_MART_SQL, admitted_patient_ids
 from martforge.plans.visits import (CAPTURED_VISIT_SETS_SQL, VISITS_LOAD_SQL, _marts,
@@ -98,9 +98,7 @@ def build_charges(charge: DataFrame, schedule: DataFrame, topog: DataFrame, pati
                   rules: MartRules = DEFAULT_RULES,
                   run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """This run's new charges rows (the delta)."""
-    new = finalised_charges(charge, patients, rules)
-    if prior is not None:
-        new = new.join(prior.select("chg_id"), "chg_id", "left_anti")
+    new = new_rows(finalised_charges(charge, patients, rules), prior, ["chg_id"])
     billable = (codes.where(F.col("is_billing") == "Y")
                 .select(F.col("prs_id").alias("_code"), "cpt_code", "cpt_desc", "proc_name", "proc_cat"))
     visit_cols = visits.select(
@@ -109,9 +107,8 @@ def build_charges(charge: DataFrame, schedule: DataFrame, topog: DataFrame, pati
         F.col("provider_id").alias("_provider"), F.col("encounter_key").alias("_vkey"))
     bridged = visit_bridge(new.join(billable, F.col("prs_id") == F.col("_code"), "inner"), schedule)
     enriched = left_join_skipping_nulls(bridged, visit_cols, [("_set", "_vset")])
-    for i, slot in enumerate(SLOTS, start=1):
-        diag = topog.select(F.col("tpg_id").alias(f"_t{i}"), F.col("diag_code").alias(f"diag_code{i}"))
-        enriched = enriched.join(diag, F.col(slot) == F.col(f"_t{i}"), "left")
+    enriched = role_lookup(enriched, topog, "tpg_id", "diag_code",
+                           {slot: f"diag_code{i}" for i, slot in enumerate(SLOTS, start=1)})
     return enriched.select(
         F.col("pat_id"), day_of("proc_ts").alias("appt_date"),
         F.coalesce("_vkey", charge_fallback_key("create_ts", "chg_id", "pat_id")).alias("encounter_key"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from martforge.functions.clinical import sql_ts, ts_literal
 from martforge.functions.text import starts_with_ci
-from martforge.operators.relational import unpivot_slots
+from martforge.operators.relational import new_rows, unpivot_slots
 from martforge.plans.charges import CHARGES_LOAD_SQL, SLOTS, _loads
 from martforge.rules import DEFAULT_RULES, DEFAULT_RUN_TS, MartRules
 
@@ -40,9 +40,7 @@ def daily_candidates(charges: DataFrame, topog: DataFrame) -> DataFrame:
 def build_diagnoses(charges: DataFrame, topog: DataFrame, prior: DataFrame | None,
                     run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """This run's new diagnoses rows (the delta)."""
-    new = daily_candidates(charges, topog)
-    if prior is not None:
-        new = new.join(prior.select(*KEY), KEY, "left_anti")
+    new = new_rows(daily_candidates(charges, topog), prior, KEY)
     return new.select("pat_id", "appt_date", "encounter_key", "tpg_id", "diag_code", "diag_desc",
                       ts_literal(run_ts).alias("run_date"))
 

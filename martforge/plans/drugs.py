@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions.clinical import day_of, decode_status, month_start, sql_ts, ts_literal
-from martforge.operators.relational import best_per_key, left_join_skipping_nulls
+from martforge.operators.relational import best_per_key, left_join_skipping_nulls, new_rows, role_lookup
 from martforge.plans.codes import CODES_MART_SQL
 from martforge.plans.visits import VISITS_LOAD_SQL, _marts, build_visits
 from martforge.rules import DEFAULT_RULES, DEFAULT_RUN_TS, MartRules
@@ -32,6 +32,13 @@ ADM_COLUMNS = ["rxa_set_id", "version", "rxo_set_id", "orc_set_id", "pat_id", "a
                "adm_code", "adm_amount", "adm_units", "adm_route", "status_enum", "prs_id"]
 
 
+def resolve_labels(df: DataFrame, labels: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Replace label-dictionary ids with their labels: ``columns`` maps each
+    id column to its label column. ``labels`` is (obs_id, label), a fixed-size
+    dictionary of the record system."""
+    return role_lookup(df, labels, "obs_id", "label", columns)
+
+
 def administered(pharm_adm: DataFrame, rules: MartRules = DEFAULT_RULES) -> DataFrame:
     """Administrations actually given since the floor (any version)."""
     c = F.col
@@ -97,8 +104,7 @@ def build_drugs(pharm_adm: DataFrame, drug: DataFrame, clinical_orders: DataFram
     absent from the prior mart."""
     adm = administered(pharm_adm, rules)
     if keyed:
-        if prior is not None:
-            adm = adm.join(prior.select("rxa_set_id"), "rxa_set_id", "left_anti")
+        adm = new_rows(adm, prior, ["rxa_set_id"])
     else:
         adm = adm.where(F.col("adm_ts") > high_water_mark_column(prior, rules))
     descriptions = codes.select("prs_id", F.col("cpt_desc").alias("desc")).distinct()

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from martforge.functions.clinical import (day_of, duration_hr_min, encounter_key, month_start,
                                           sql_ts, ts_literal)
 from martforge.functions.text import equals_any, first_non_blank, match_key
-from martforge.operators.relational import sequence_within
+from martforge.operators.relational import new_rows, sequence_within
 from martforge.plans.codes import CODES_MART_SQL, _classes, build_codes
 from martforge.plans.patients import PATIENTS_MART_SQL, admitted_patient_ids, build_patients
 from martforge.rules import DEFAULT_RULES, DEFAULT_RUN_TS, MartRules
@@ -101,9 +101,7 @@ def build_visits(schedule: DataFrame, cpt: DataFrame, patients: DataFrame, codes
                  run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """This run's new visits rows (the delta): qualifying sets absent from the
     prior mart, every revision of each."""
-    sets = captured_visit_sets(schedule, patients, codes, rules)
-    if prior is not None:
-        sets = sets.join(prior.select("sch_set_id"), "sch_set_id", "left_anti")
+    sets = new_rows(captured_visit_sets(schedule, patients, codes, rules), prior, ["sch_set_id"])
     return visit_rows(schedule.join(sets, "sch_set_id", "left_semi"), cpt, rules, run_ts)
 
 

@@ -20,12 +20,28 @@ from martforge.schemas import MART_SCHEMAS
 
 RUN_COLUMN = "run_id"
 
+# Columns each mart's files are sorted by within a task, so Parquet min/max
+# statistics let readers skip row groups on patient and date filters.
+SORT_COLUMNS: dict[str, tuple[str, ...]] = {
+    "patients": ("pat_id",),
+    "codes": ("prs_id",),
+    "visits": ("pat_id", "appt_date"),
+    "charges": ("pat_id", "appt_date"),
+    "diagnoses": ("pat_id", "appt_date"),
+    "drugs": ("pat_id", "adm_date"),
+}
+
 
 def conform(df: DataFrame, mart: str) -> DataFrame:
     """Select the mart's columns in order, cast to their declared types."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in MART_SCHEMAS[mart].fields])
 
 
+def for_writing(df: DataFrame, mart: str) -> DataFrame:
+    """Conformed and sorted within each task (no shuffle) for the mart's files."""
+    return conform(df, mart).sortWithinPartitions(*SORT_COLUMNS[mart])
+
+
 class MartStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -39,7 +55,7 @@ class MartStore:
 
     # full refresh -------------------------------------------------------
     def replace(self, mart: str, df: DataFrame) -> None:
-        conform(df, mart).write.mode("overwrite").parquet(self.path(mart))
+        for_writing(df, mart).write.mode("overwrite").parquet(self.path(mart))
 
     def read_full(self, mart: str) -> DataFrame:
         try:
@@ -51,7 +67,7 @@ class MartStore:
     def write_run(self, mart: str, df: DataFrame, run_id: int) -> None:
         """Write (or rewrite) run ``run_id``'s partition: the mart's new rows
         and this run's delta feed."""
-        conform(df, mart).write.mode("overwrite").parquet(f"{self.path(mart)}/{RUN_COLUMN}={run_id}")
+        for_writing(df, mart).write.mode("overwrite").parquet(f"{self.path(mart)}/{RUN_COLUMN}={run_id}")
 
     def read_runs(self, mart: str, before: int | None = None, upto: int | None = None) -> DataFrame:
         """The mart as of a run, with ``run_id``: runs ``< before`` or ``<= upto``."""

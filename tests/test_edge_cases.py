@@ -339,3 +339,15 @@ def test_sequence_splits_a_hot_group(spark):
         group = sorted((r for r in rows if (r[0], r[1]) == key), key=lambda r: (r[2], r[3], r[4]))
         want.update({r[4]: i + 1 for i, r in enumerate(group)})
     assert got == want
+
+
+def test_labels_resolve_per_column(spark):
+    # a label dictionary and administrations, made up for the test
+    labels = spark.createDataFrame([(1, "mg"), (2, "IV"), (3, "Chemo")], "obs_id bigint, label string")
+    adm = spark.createDataFrame([(10, 1, 2, 3), (11, None, 9, 3)],
+                                "rxa_set_id bigint, adm_units bigint, adm_route bigint, drug_type bigint")
+    got = {r.rxa_set_id: (r.adm_units_label, r.adm_route_label, r.drug_type_label)
+           for r in drugs.resolve_labels(adm, labels, {"adm_units": "adm_units_label",
+                                                       "adm_route": "adm_route_label",
+                                                       "drug_type": "drug_type_label"}).collect()}
+    assert got == {10: ("mg", "IV", "Chemo"), 11: (None, None, "Chemo")}
