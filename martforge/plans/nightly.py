@@ -97,6 +97,80 @@ def run_nightly(spark: SparkSession, source_dir: str, mart_root: str, run_id: in
     return run_report(store, run_id)
 
 
+def _job(spark: SparkSession, source_dir: str, mart_root: str | None, label: str):
+    return Sources(spark, source_dir), MartStore(spark, mart_root or new_work_dir(spark, label))
+
+
+def refresh_patients_mart(spark: SparkSession, source_dir: str, mart_root: str | None = None,
+                          run_ts: dt.datetime = DEFAULT_RUN_TS,
+                          rules: MartRules = DEFAULT_RULES) -> DataFrame:
+    """Replace the patients mart and return it as written."""
+    src, store = _job(spark, source_dir, mart_root, "patients")
+    store.replace("patients", build_patients(src.patient, src.ident, rules, run_ts))
+    return store.read_full("patients")
+
+
+def refresh_codes_mart(spark: SparkSession, source_dir: str, mart_root: str | None = None,
+                       run_ts: dt.datetime = DEFAULT_RUN_TS,
+                       rules: MartRules = DEFAULT_RULES) -> DataFrame:
+    """Replace the codes mart and return it as written."""
+    src, store = _job(spark, source_dir, mart_root, "codes")
+    classes = CodeClasses(src.cpt, src.proc_dim, src.schedule, src.obs_req, src.clinical_orders, rules)
+    store.replace("codes", build_codes(classes, run_ts))
+    return store.read_full("codes")
+
+
+def load_visits(spark: SparkSession, source_dir: str, mart_root: str | None = None, run_id: int = 1,
+                run_ts: dt.datetime = DEFAULT_RUN_TS, rules: MartRules = DEFAULT_RULES) -> DataFrame:
+    """Refresh patients and codes, load visits for ``run_id``; return the
+    visits delta feed of the run."""
+    src, store = _job(spark, source_dir, mart_root, "visits")
+    run_patients_and_codes(src, store, rules, run_ts)
+    run_visits(src, store, run_id, rules, run_ts)
+    return store.delta("visits", run_id)
+
+
+def load_charges(spark: SparkSession, source_dir: str, mart_root: str | None = None, run_id: int = 1,
+                 run_ts: dt.datetime = DEFAULT_RUN_TS, rules: MartRules = DEFAULT_RULES) -> DataFrame:
+    """Run the jobs the charges load needs, then the charges load; return the
+    charges delta feed of the run."""
+    src, store = _job(spark, source_dir, mart_root, "charges")
+    run_patients_and_codes(src, store, rules, run_ts)
+    run_visits(src, store, run_id, rules, run_ts)
+    run_charges(src, store, run_id, rules, run_ts)
+    return store.delta("charges", run_id)
+
+
+def load_diagnoses(spark: SparkSession, source_dir: str, mart_root: str | None = None, run_id: int = 1,
+                   run_ts: dt.datetime = DEFAULT_RUN_TS, rules: MartRules = DEFAULT_RULES) -> DataFrame:
+    """Run the jobs the diagnoses load needs, then the diagnoses load; return
+    the diagnoses delta feed of the run."""
+    src, store = _job(spark, source_dir, mart_root, "diagnoses")
+    run_patients_and_codes(src, store, rules, run_ts)
+    run_visits(src, store, run_id, rules, run_ts)
+    run_charges(src, store, run_id, rules, run_ts)
+    run_diagnoses(src, store, run_id, rules, run_ts)
+    return store.delta("diagnoses", run_id)
+
+
+def load_drugs(spark: SparkSession, source_dir: str, mart_root: str | None = None, run_id: int = 1,
+               run_ts: dt.datetime = DEFAULT_RUN_TS, rules: MartRules = DEFAULT_RULES,
+               keyed: bool = False) -> DataFrame:
+    """Run the jobs the drugs load needs, then the drugs load (watermark or
+    keyed); return the rows this run appended."""
+    src, store = _job(spark, source_dir, mart_root, "drugs")
+    run_patients_and_codes(src, store, rules, run_ts)
+    run_visits(src, store, run_id, rules, run_ts)
+    run_drugs(src, store, run_id, rules, run_ts, keyed=keyed)
+    return store.delta("drugs", run_id)
+
+
+def load_drugs_keyed(spark: SparkSession, source_dir: str, mart_root: str | None = None, run_id: int = 1,
+                     run_ts: dt.datetime = DEFAULT_RUN_TS, rules: MartRules = DEFAULT_RULES) -> DataFrame:
+    """The drugs load that admits administration set ids new to the mart."""
+    return load_drugs(spark, source_dir, mart_root, run_id, run_ts, rules, keyed=True)
+
+
 def nightly_mart_run(spark: SparkSession, source_dir: str, run_id: int = 1,
                      run_ts: dt.datetime = DEFAULT_RUN_TS, mart_root: str | None = None,
                      rules: MartRules = DEFAULT_RULES) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 from compare import assert_same_bag, rows_of_duck, rows_of_spark
 from conftest import duck_for, sf_dir
-from martforge.plans import charges, codes, diagnoses, drugs, patients, quality, summaries, visits
+from martforge.plans import charges, codes, diagnoses, drugs, nightly, patients, quality, summaries, visits
 
 CASES = {
     "patients_mart_refresh": (patients.patients_mart_refresh, patients.PATIENTS_MART_SQL),
@@ -72,6 +72,13 @@ CASES = {
     "diagnosis_drug_cohort": (summaries.diagnosis_drug_cohort, summaries.DIAGNOSIS_DRUG_COHORT_SQL),
     "appointment_status_mix": (visits.appointment_status_mix, visits.APPOINTMENT_STATUS_MIX_SQL),
     "mrn_format_audit": (quality.mrn_format_audit, quality.MRN_FORMAT_AUDIT_SQL),
+    "refresh_patients_mart": (nightly.refresh_patients_mart, patients.PATIENTS_MART_SQL),
+    "refresh_codes_mart": (nightly.refresh_codes_mart, codes.CODES_MART_SQL),
+    "load_visits": (nightly.load_visits, visits.VISITS_LOAD_SQL),
+    "load_charges": (nightly.load_charges, charges.CHARGES_LOAD_SQL),
+    "load_diagnoses": (nightly.load_diagnoses, diagnoses.DIAGNOSES_LOAD_SQL),
+    "load_drugs": (nightly.load_drugs, drugs.DRUGS_WATERMARK_LOAD_SQL),
+    "load_drugs_keyed": (nightly.load_drugs_keyed, drugs.DRUGS_KEYED_LOAD_SQL),
 }
 
 FOLDERS = ["sf0.01", "odd"]
