@@ -13,13 +13,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martforge.functions.text import col_of, match_key
+from martforge.functions.text import col_of, match_key, sql_name
 
 
 def prefix_key(c: Column | str, n: int) -> Column:
     """Key of the first ``n`` characters, ignoring case and trailing blanks.
 
     Joining on it drops code modifiers: ``'70001 26'`` keys as ``'70001'``."""
+    name = sql_name(c)
+    if name:
+        return F.expr(f"lower(rtrim(substring({name}, 1, {int(n)})))")
     return match_key(F.substring(col_of(c), 1, n))
 
 
@@ -31,14 +34,13 @@ def membership_flags(base: DataFrame, key: str, sets: Mapping[str, DataFrame]) -
     tagged = None
     names = list(sets)
     for name, df in sets.items():
-        part = df.select(F.col(key), *[F.lit(n == name).alias(n) for n in names])
+        part = df.selectExpr(f"`{key}`", *[f"{'true' if n == name else 'false'} AS `{n}`" for n in names])
         tagged = part if tagged is None else tagged.unionByName(part)
     flags = tagged.groupBy(key).agg(*[F.max(n).alias(n) for n in names])
     joined = base.join(flags, on=key, how="left")
-    return joined.select(
-        *[c for c in base.columns],
-        *[F.when(F.coalesce(F.col(n), F.lit(False)), F.lit("Y")).otherwise(F.lit("N")).alias(n)
-          for n in names],
+    return joined.selectExpr(
+        *[f"`{c}`" for c in base.columns],
+        *[f"CASE WHEN coalesce(`{n}`, false) THEN 'Y' ELSE 'N' END AS `{n}`" for n in names],
     )
 
 

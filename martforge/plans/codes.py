@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions.clinical import sql_ts, ts_literal
-from martforge.functions.text import equals_any, is_blank, match_key, starts_with_ci
+from martforge.functions.text import equals_any, is_blank, match_key, sql_string, starts_with_ci
 from martforge.operators.relational import membership_flags, prefix_key
 from martforge.rules import DEFAULT_RULES, DEFAULT_RUN_TS, MartRules
 from martforge.sources.tables import Sources
@@ -40,7 +40,7 @@ CPT_COLUMNS = ["prs_id", "cpt_code", "hsp_code", "drg_id", "description"]
 # ---------------------------------------------------------------- classifiers
 
 def administrative_condition(rules: MartRules = DEFAULT_RULES) -> Column:
-    cpt_code, hsp_code = F.col("cpt_code"), F.col("hsp_code")
+    cpt_code, hsp_code = "cpt_code", "hsp_code"
     return (
         equals_any(hsp_code, rules.admin_hsp_codes)
         | (is_blank(cpt_code) & starts_with_ci(hsp_code, rules.admin_hsp_prefix_when_blank))
@@ -139,11 +139,10 @@ def code_crosswalk(billing: DataFrame, supply: DataFrame, ordering: DataFrame,
              .unionByName(ordering.select("prs_id", "proc_key"))
              .where(F.col("proc_key").isNotNull())
              .distinct())
-    placeholder = match_key("proc_cd") == F.lit(rules.warehouse_placeholder_code)
     attrs = ["proc_cd", "proc_name", "proc_cat", "proc_group_cat"]
-    dim = proc_dim.select(
-        "proc_key",
-        *[F.when(~F.coalesce(placeholder, F.lit(False)), F.col(a)).alias(a) for a in attrs])
+    placeholder = f"coalesce(lower(rtrim(proc_cd)) = {sql_string(rules.warehouse_placeholder_code)}, false)"
+    dim = proc_dim.selectExpr(
+        "proc_key", *[f"CASE WHEN {placeholder} THEN NULL ELSE `{a}` END AS `{a}`" for a in attrs])
     return pairs.join(dim, "proc_key", "inner").select("prs_id", "proc_key", *attrs)
 
 
@@ -165,7 +164,6 @@ class CodeClasses:
 def build_codes(classes: CodeClasses, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """The codes mart (full refresh): one row per code and crosswalk key."""
     rules = classes.rules
-    fill = F.lit(rules.blank_fill)
     flagged = membership_flags(
         classes.cpt.select(*CPT_COLUMNS),
         "prs_id",
@@ -177,18 +175,17 @@ def build_codes(classes: CodeClasses, run_ts: dt.datetime = DEFAULT_RUN_TS) -> D
             "is_ordering": classes.ordering.select("prs_id"),
         },
     )
+    fill = sql_string(rules.blank_fill)
     return (
         flagged.join(classes.crosswalk, "prs_id", "left")
-        .select(
-            "prs_id", "cpt_code", "hsp_code",
-            F.coalesce("drg_id", F.lit(0).cast("long")).alias("drg_id"),
-            F.col("description").alias("cpt_desc"),
+        .selectExpr(
+            "prs_id", "cpt_code", "hsp_code", "coalesce(drg_id, CAST(0 AS BIGINT)) AS drg_id",
+            "description AS cpt_desc",
             "is_administrative", "is_billing", "is_drug", "is_scheduling", "is_ordering",
-            *[F.coalesce(a, fill).alias(a) for a in ("proc_cd", "proc_name", "proc_cat", "proc_group_cat")],
-            F.coalesce("proc_key", F.lit(0).cast("long")).alias("proc_key"),
-            F.when((F.col("is_scheduling") == "Y") & F.col("hsp_code").isNotNull(), F.col("hsp_code"))
-             .otherwise(fill).alias("sch_activity"),
-            ts_literal(run_ts).alias("run_date"),
+            *[f"coalesce({a}, {fill}) AS {a}" for a in ("proc_cd", "proc_name", "proc_cat", "proc_group_cat")],
+            "coalesce(proc_key, CAST(0 AS BIGINT)) AS proc_key",
+            f"CASE WHEN is_scheduling = 'Y' AND hsp_code IS NOT NULL THEN hsp_code ELSE {fill} END AS sch_activity",
+            f"TIMESTAMP_NTZ '{run_ts.strftime('%Y-%m-%d %H:%M:%S.%f')}' AS run_date",
         )
     )
 
