@@ -12,7 +12,7 @@ Layout:
   best row per key, connected components)
 * ``sources``    schema-checked source reads and the partitioned mart store
 * ``plans``      the mart builders, the nightly run and the reports
-* ``streaming``  Structured Streaming drivers for the charges load and the
+* ``streaming``  Structured Streaming jobs for the charges load and the
   appointment-set state
 """
 

@@ -1,4 +1,4 @@
-"""Streaming drivers: the final state does not depend on how input files
+"""Streaming jobs: the final state does not depend on how input files
 are split or ordered, and a restart resumes from the checkpoint."""
 
 from __future__ import annotations
