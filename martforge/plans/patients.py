@@ -32,27 +32,32 @@ def invalid_reasons(rules: MartRules) -> list[tuple[str, Column]]:
     """(reason, condition) pairs over ``pat_id``, ``pat_name`` and ``mrn``.
 
     Conditions follow three-valued logic: a NULL MRN fires no MRN test."""
-    mrn = F.col("mrn")
     return [
         ("name_list", equals_any("pat_name", rules.test_name_list)),
         ("name_pattern", like_any("pat_name", rules.test_name_patterns)),
         ("sentinel_id", F.col("pat_id") == F.lit(rules.sentinel_patient_id)),
-        ("mrn_list", equals_any(mrn, rules.sentinel_mrns)),
-        ("mrn_letter", mrn.rlike("[A-Za-z]")),
-        ("mrn_blank", is_blank(mrn)),
+        ("mrn_list", equals_any("mrn", rules.sentinel_mrns)),
+        ("mrn_letter", F.col("mrn").rlike("[A-Za-z]")),
+        ("mrn_blank", is_blank("mrn")),
     ]
 
 
 def patient_rows(patient: DataFrame, ident: DataFrame) -> DataFrame:
-    """Patient x MRN rows with the display name (NULL pat_id written as 0)."""
-    return (
-        patient.select("pat_id", "last_name", "first_name", "middle_name")
-        .join(ident.select("pat_id", "mrn"), on="pat_id", how="left")
-        .select(
-            F.coalesce(F.col("pat_id"), F.lit(0).cast("long")).alias("pat_id"),
-            F.col("mrn"),
-            patient_name("last_name", "first_name", "middle_name").alias("pat_name"),
-        )
+    """Patient x MRN rows with the display name (NULL pat_id written as 0).
+
+    Written as an inner join plus the patients without any MRN row, rather
+    than a left join: adaptive execution can split a skewed key on either
+    side of an inner join, so a patient with a huge number of MRN rows (or
+    copies of one) is spread over several tasks."""
+    people = patient.select("pat_id", "last_name", "first_name", "middle_name")
+    mrns = ident.select("pat_id", "mrn")
+    with_mrn = mrns.join(people, "pat_id", "inner")
+    without = (people.join(mrns.select("pat_id"), "pat_id", "left_anti")
+               .withColumn("mrn", F.lit(None).cast("string")))
+    return with_mrn.unionByName(without).select(
+        F.coalesce(F.col("pat_id"), F.lit(0).cast("long")).alias("pat_id"),
+        F.col("mrn"),
+        patient_name("last_name", "first_name", "middle_name").alias("pat_name"),
     )
 
 
