@@ -4,6 +4,8 @@ against test patients."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,8 @@ from martforge.operators.graph import bipartite_components
 from martforge.operators.relational import unpivot_slots
 from martforge.plans.patients import PATIENTS_MART_SQL, VALID_PATIENTS_SQL, build_patients, patient_admission
 from martforge.schemas import SOURCE_KEYS, SOURCE_SCHEMAS
-from martforge.rules import DEFAULT_RULES, MartRules
+from martforge.functions.clinical import sql_ts, ts_literal
+from martforge.rules import DEFAULT_RULES, DEFAULT_RUN_TS, MartRules
 from martforge.sources.tables import Sources, read_source
 
 
@@ -136,6 +139,28 @@ def mrn_formats(ident: DataFrame, rules: MartRules = DEFAULT_RULES) -> DataFrame
                  F.max(F.length(F.rtrim("mrn"))).alias("max_length")))
 
 
+# (table, timestamp column) pairs checked for dates after the run.
+DATED_COLUMNS = (
+    ("schedule", "appt_ts"), ("charge", "proc_ts"), ("charge", "create_ts"),
+    ("pharm_adm", "adm_ts"), ("obs_req", "obs_ts"), ("clinical_orders", "create_ts"),
+)
+
+
+def future_dated(src: Sources, run_ts) -> DataFrame:
+    """Per dated column: non-NULL rows, rows dated after the run, and the
+    latest value. One future-dated administration moves the drugs watermark
+    past every real row, so these rows are worth fixing at the source."""
+    cutoff = ts_literal(run_ts)
+    out = None
+    for table, column in DATED_COLUMNS:
+        c = F.col(column)
+        part = src[table].agg(
+            F.count(c).alias("rows"), F.count_if(c > cutoff).alias("future_rows"), F.max(c).alias("latest")
+        ).select(F.lit(f"{table}.{column}").alias("name"), "rows", "future_rows", "latest")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def linked_patient_groups(ident: DataFrame) -> DataFrame:
     edges = ident.where(has_text("mrn")).select("pat_id", match_key("mrn").alias("mrn"))
     comp = bipartite_components(edges, "pat_id", "mrn")
@@ -181,6 +206,13 @@ def mrn_format_audit(spark: SparkSession, source_dir: str,
     return mrn_formats(Sources(spark, source_dir).ident, rules)
 
 
+def future_dated_records(spark: SparkSession, source_dir: str,
+                         run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Appointments, charges, administrations, requests and orders dated after
+    the run timestamp."""
+    return future_dated(Sources(spark, source_dir), run_ts)
+
+
 def mrn_linked_patient_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Patients transitively linked by shared MRNs."""
     return linked_patient_groups(Sources(spark, source_dir).ident)
@@ -259,3 +291,7 @@ SELECT CASE WHEN mrn IS NULL THEN 'null' WHEN rtrim(mrn, ' ') = '' THEN 'blank'
   min(length(rtrim(mrn, ' '))) AS min_length, max(length(rtrim(mrn, ' '))) AS max_length
 FROM ident GROUP BY 1
 """
+
+FUTURE_DATED_RECORDS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}.{c}' AS name, count({c}) AS rows, count(*) FILTER (WHERE {c} > {sql_ts(DEFAULT_RUN_TS)}) AS future_rows, "
+    f"max({c}) AS latest FROM {t}" for t, c in DATED_COLUMNS)

@@ -79,6 +79,7 @@ CASES = {
     "load_diagnoses": (nightly.load_diagnoses, diagnoses.DIAGNOSES_LOAD_SQL),
     "load_drugs": (nightly.load_drugs, drugs.DRUGS_WATERMARK_LOAD_SQL),
     "load_drugs_keyed": (nightly.load_drugs_keyed, drugs.DRUGS_KEYED_LOAD_SQL),
+    "future_dated_records": (quality.future_dated_records, quality.FUTURE_DATED_RECORDS_SQL),
 }
 
 FOLDERS = ["sf0.01", "odd"]
