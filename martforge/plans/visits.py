@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from martforge.functions.clinical import (day_of, duration_hr_min, encounter_key, month_start,
                                           sql_ts, ts_literal)
-from martforge.functions.text import equals_any, first_non_blank, match_key
+from martforge.functions.text import equals_any, first_non_blank, match_key, sql_string
 from martforge.operators.relational import new_rows, sequence_within
 from martforge.plans.codes import CODES_MART_SQL, _classes, build_codes
 from martforge.plans.patients import PATIENTS_MART_SQL, admitted_patient_ids, build_patients
@@ -48,20 +48,24 @@ def captured_visit_sets(schedule: DataFrame, patients: DataFrame, codes: DataFra
 def facility(rules: MartRules = DEFAULT_RULES):
     """(facility_name, facility_id) struct: the first rule that holds wins; a NULL
     in a compared column fails that rule."""
-    dept, loc, act = F.col("dept"), F.col("location"), F.col("activity")
-
     def pick(pair):
-        return F.struct(F.lit(pair[0]).alias("name"), F.lit(pair[1]).cast("int").alias("id"))
-
-    radiation = equals_any(dept, [rules.radiation_dept])
-    special = match_key(act) == F.lit(rules.special_activity.lower())
-    return (
-        F.when(equals_any(dept, [rules.satellite_dept]) & equals_any(loc, [rules.satellite_location]),
-               pick(rules.satellite_facility))
-        .when(radiation & special, pick(rules.special_facility))
-        .when(radiation & ~special, pick(rules.radiation_facility))
-        .otherwise(pick(rules.default_facility))
-    )
+        return f"named_struct('name', {sql_string(pair[0])}, 'id', CAST({int(pair[1])} AS INT))"
+
+    def key(column):
+        return f"lower(rtrim(`{column}`))"
+
+    def is_(column, value):
+        return f"{key(column)} = {sql_string(value.rstrip(' ').lower())}"
+
+    special = sql_string(rules.special_activity.lower())
+    return F.expr(
+        f"CASE WHEN {is_('dept', rules.satellite_dept)} AND {is_('location', rules.satellite_location)} "
+        f"THEN {pick(rules.satellite_facility)} "
+        f"WHEN {is_('dept', rules.radiation_dept)} AND {key('activity')} = {special} "
+        f"THEN {pick(rules.special_facility)} "
+        f"WHEN {is_('dept', rules.radiation_dept)} AND {key('activity')} <> {special} "
+        f"THEN {pick(rules.radiation_facility)} "
+        f"ELSE {pick(rules.default_facility)} END")
 
 
 def with_descriptions(schedule: DataFrame, cpt: DataFrame) -> DataFrame:
