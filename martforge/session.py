@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for: adaptive execution re-plans joins from
 # runtime sizes (broadcast only what proves small, split skewed partitions,
@@ -35,12 +35,6 @@ def build_session(master: str | None = None, app_name: str = "martforge",
     return builder.getOrCreate()
 
 
-def apply_recommended_conf(spark: SparkSession) -> None:
-    """Set the runtime-modifiable recommended settings on a running session."""
-    for key, value in RECOMMENDED_CONF.items():
-        spark.conf.set(key, value)
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as configured on the session."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -61,10 +55,11 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/martforge-{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df):
-    """Compute ``df`` once into the shared checkpoint folder and return a frame
-    that reads it back, cutting the lineage. Used for intermediates that
-    several later steps read (the patients and codes marts, visits, charges),
-    so each is computed once instead of once per consumer."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, label: str = "step") -> DataFrame:
+    """Compute ``df`` once into a Parquet table under the shared checkpoint
+    folder and return a frame that reads it. Used for intermediates that
+    several later steps read: each is computed once, the lineage ends there,
+    and readers still prune columns and push filters down."""
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
