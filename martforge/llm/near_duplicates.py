@@ -99,11 +99,22 @@ def _equal_tokens(a: str, b: str) -> Column:
     return F.expr(f"{TOKENS} - ({' + '.join(parts)})")
 
 
+def _without_most_others(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The wanted documents and a few others, found without moving a text: the
+    ids are marked in a bitmap of at most 8 MB, which is sent to all tasks."""
+    slot = f"pmod(xxhash64(doc_id), {1 << 26})"
+    marks = (wanted.groupBy(F.expr(f"{slot} div 32768").alias("_part"))
+             .agg(F.bitmap_construct_agg(F.expr(f"{slot} % 32768")).alias("_marks")))
+    byte = f"cast(conv(hex(substring(_marks, cast({slot} % 32768 div 8 as int) + 1, 1)), 16, 10) as int)"
+    return (docs.join(F.broadcast(marks), F.expr(f"{slot} div 32768") == F.col("_part"))
+            .where(f"bit_get({byte}, cast({slot} % 8 as int)) = 1").select("doc_id", "text"))
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets reach the similarity."""
     pairs = materialize(pairs, "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = materialize(docs.join(wanted, "doc_id", "left_semi")
+    wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted")
+    sets = materialize(_without_most_others(docs, wanted).join(wanted, "doc_id", "left_semi")
                        .mapInArrow(_full_sets, "doc_id long, items array<long>"), "sets")
     both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("items").alias("a_items")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("items").alias("b_items")), "b"))
@@ -144,18 +155,18 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, trees: int = 12, s
     keys = ["n_shingles", "key0", "key1"]
     firsts = signed.where("n_shingles > 0").groupBy(keys).agg(F.min("doc_id").alias("rep"))
     reps = materialize(signed.join(firsts.select("rep"), signed.doc_id == F.col("rep")).select("rep", *_SKETCH, "tokens"), "sets")
-    sketches = reps.select("rep", *_SKETCH)
-    nodes = materialize(reps.select("rep", F.posexplode(F.slice("tokens", 1, trees)))
-                        .select(F.xxhash64("pos", "col").alias("node"), "rep"), "nodes")
-
-    hubs = nodes.groupBy("node").agg(F.min("rep").alias("hub"), F.max("rep").alias("last")).where("hub < last")
-    spokes = (nodes.join(hubs, "node").where("rep > hub").select(F.col("hub").alias("a"), F.col("rep").alias("b")).distinct())
-    near = (spokes.join(sketches.alias("x"), F.col("a") == F.col("x.rep")).join(sketches.alias("y"), F.col("b") == F.col("y.rep"))
-            .where(_equal_tokens("x", "y") >= LEAST_EQUAL_TOKENS).select("a", "b"))
+    nodes = (reps.select("rep", *_SKETCH, F.posexplode(F.slice("tokens", 1, trees)))
+             .select(F.xxhash64("pos", "col").alias("node"), "rep", *_SKETCH))
+
+    hubs = (nodes.groupBy("node").agg(F.min(F.struct("rep", *_SKETCH)).alias("hub"), F.max("rep").alias("last"))
+            .where("hub.rep < last").select("node", "hub.*"))
+    near = (nodes.alias("x").join(hubs.alias("y"), (F.col("x.node") == F.col("y.node")) & (F.col("x.rep") > F.col("y.rep"))
+                                  & (_equal_tokens("x", "y") >= LEAST_EQUAL_TOKENS))
+            .select(F.col("y.rep").alias("a"), F.col("x.rep").alias("b")).distinct())
     links = _confirmed(near, docs, percent)
     groups = connected_components(links, "a", "b")
 
-    met = _pairs_in_nodes(nodes, reps, groups, trees, small_node, levels)
+    met = _pairs_in_nodes(nodes.select("node", "rep"), reps, groups, trees, small_node, levels)
     more = _confirmed(met, docs, percent)
     groups = connected_components(links.union(more), "a", "b")
 
@@ -179,6 +190,7 @@ def _pairs_in_nodes(nodes: DataFrame, reps: DataFrame, groups: DataFrame, trees:
                  .join(small.alias("y"), (F.col("x.node") == F.col("y.node")) & (F.col("x.group") != F.col("y.group"))
                        & (_equal_tokens("x", "y") >= LEAST_EQUAL_TOKENS))
                  .select(F.least("x.rep", "y.rep").alias("a"), F.greatest("x.rep", "y.rep").alias("b")).distinct())
+        pairs = materialize(pairs, "met")
         found = pairs if found is None else found.union(pairs)
         large = live.where(F.col("others") > small_node)
         if last or large.isEmpty():
