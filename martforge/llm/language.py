@@ -46,17 +46,17 @@ def _features(data: np.ndarray) -> np.ndarray:
 
 def _share(data: np.ndarray) -> np.ndarray:
     counts = np.bincount(_features(data), minlength=1 << FEATURE_BITS)
-    return counts / max(1, counts.sum())
+    return (counts / max(1, counts.sum())).astype(np.float32)
 
 
 def train_svm(x: np.ndarray, y: np.ndarray, cost: float = 10.0, epochs: int = 30) -> tuple[np.ndarray, float]:
     """(weights, bias) of a linear support vector machine with squared hinge
     loss, by dual coordinate descent; y is 1 or -1."""
-    x = np.hstack([x, np.full((len(x), 1), x.std() * 30)])
-    scale = 1 / np.sqrt((x**2).sum(axis=1).mean())
-    x = x * scale
+    x = np.hstack([x, np.full((len(x), 1), 30 * np.sqrt(np.vdot(x, x) / x.size), x.dtype)])
+    scale = 1 / np.sqrt(np.vdot(x, x) / len(x))
+    x *= scale
     alpha, weights = np.zeros(len(x)), np.zeros(x.shape[1])
-    diagonal = (x**2).sum(axis=1) + 0.5 / cost
+    diagonal = np.einsum("ij,ij->i", x, x) + 0.5 / cost
     rng = np.random.default_rng(4)
     for _ in range(epochs):
         for i in rng.permutation(len(x)):
@@ -160,7 +160,7 @@ def _predictor(model: Broadcast):
     return predict
 
 
-def train_language_model(labelled: DataFrame, rows_each: int = 400, most_chars: int = 20_000) -> LanguageModel:
+def train_language_model(labelled: DataFrame, rows_each: int = 300, most_chars: int = 20_000) -> LanguageModel:
     """Learn from at most ``rows_each`` texts of each language, of at most
     ``most_chars`` characters: those that come first in the order of a hash of
     doc_id. ``labelled`` needs doc_id, text and lang; rows without a text or a
