@@ -81,11 +81,9 @@ def duration_hr_min(minutes: Column | str) -> Column:
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
-    """``end - start`` in whole microseconds."""
-    names = sql_names(start, end)
-    if names:
-        return F.expr(f"timestampdiff(MICROSECOND, {names[0]}, {names[1]})")
-    return F.timestamp_diff("MICROSECOND", col_of(start), col_of(end))
+    """``end - start`` in whole microseconds, whatever the session's time zone."""
+    seconds = (col_of(end) - col_of(start)).cast("interval second").cast("decimal(18,6)")
+    return (seconds * 1_000_000).cast("long")
 
 
 def hours_between(start: Column | str, end: Column | str) -> Column:

@@ -16,8 +16,8 @@ from martforge.session import materialize
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
-    """(node, component) for every node that has an edge to another node;
-    component is the smallest node id reachable. Edges have no direction; NULL
+    """(node, component) for every node that is linked to a smaller one;
+    component is the smallest node id reachable, which has no row itself. Edges have no direction; NULL
     ends, loops and repeated edges change nothing."""
     links = materialize(
         edges.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("parent"))
@@ -58,4 +58,6 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     pairs = edges.select(left, right).where(F.col(right).isNotNull())
     hubs = pairs.groupBy(right).agg(F.min(left).alias("_hub"), F.max(left).alias("_last"))
     stars = pairs.join(hubs.where(F.col("_hub") < F.col("_last")), right).select(left, "_hub")
-    return connected_components(stars, left, "_hub").withColumnRenamed("node", left)
+    found = connected_components(stars, left, "_hub")
+    smallest = found.select("component", "component").distinct()
+    return found.union(smallest).withColumnRenamed("node", left)

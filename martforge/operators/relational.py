@@ -134,7 +134,7 @@ def new_rows(candidates: DataFrame, prior: DataFrame | None, keys: Sequence[str]
     always new. No prior mart means everything is new."""
     if prior is None:
         return candidates
-    return candidates.join(prior.select(*keys), list(keys), "left_anti")
+    return candidates.join(prior.select(*keys).distinct(), list(keys), "left_anti")
 
 
 def role_lookup(df: DataFrame, dim: DataFrame, dim_key: str, dim_value: str,

@@ -52,7 +52,7 @@ def patient_rows(patient: DataFrame, ident: DataFrame) -> DataFrame:
     people = patient.select("pat_id", "last_name", "first_name", "middle_name")
     mrns = ident.select("pat_id", "mrn")
     with_mrn = mrns.join(people, "pat_id", "inner")
-    without = (people.join(mrns.select("pat_id"), "pat_id", "left_anti")
+    without = (people.join(mrns.select("pat_id").distinct(), "pat_id", "left_anti")
                .withColumn("mrn", F.lit(None).cast("string")))
     return with_mrn.unionByName(without).select(
         F.coalesce(F.col("pat_id"), F.lit(0).cast("long")).alias("pat_id"),

@@ -176,7 +176,7 @@ def source_intake_check(spark: SparkSession, source_dir: str) -> DataFrame:
     raises before anything runs."""
     out = None
     for name in SOURCE_SCHEMAS:
-        part = intake_profile(name, read_source(spark, source_dir, name, recheck=True), SOURCE_KEYS[name])
+        part = intake_profile(name, read_source(spark, source_dir, name), SOURCE_KEYS[name])
         out = part if out is None else out.unionByName(part)
     return out
 

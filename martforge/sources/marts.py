@@ -50,7 +50,10 @@ class MartStore:
     def path(self, mart: str) -> str:
         return f"{self.root}/{mart}"
 
-    def _empty(self, schema: T.StructType) -> DataFrame:
+    def _none_yet(self, error: AnalysisException, schema: T.StructType) -> DataFrame:
+        """An empty mart where its folder does not exist; any other error stands."""
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise error
         return self.spark.createDataFrame([], schema)
 
     # full refresh -------------------------------------------------------
@@ -60,8 +63,8 @@ class MartStore:
     def read_full(self, mart: str) -> DataFrame:
         try:
             return conform(self.spark.read.parquet(self.path(mart)), mart)
-        except AnalysisException:
-            return self._empty(MART_SCHEMAS[mart])
+        except AnalysisException as error:
+            return self._none_yet(error, MART_SCHEMAS[mart])
 
     # insert-only ---------------------------------------------------------
     def write_run(self, mart: str, df: DataFrame, run_id: int) -> None:
@@ -74,8 +77,8 @@ class MartStore:
         schema = T.StructType(MART_SCHEMAS[mart].fields + [T.StructField(RUN_COLUMN, T.IntegerType())])
         try:
             df = self.spark.read.schema(schema).parquet(self.path(mart))
-        except AnalysisException:
-            return self._empty(schema)
+        except AnalysisException as error:
+            return self._none_yet(error, schema)
         if before is not None:
             df = df.where(F.col(RUN_COLUMN) < before)
         if upto is not None:

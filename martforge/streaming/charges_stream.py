@@ -42,10 +42,8 @@ def prepare_static_inputs(src: Sources, store: MartStore, rules: MartRules, run_
 def start_charges_stream(spark: SparkSession, source_dir: str, charge_path: str, mart_root: str,
                          checkpoint: str, rules: MartRules = DEFAULT_RULES,
                          run_ts: dt.datetime | Callable[[int], dt.datetime] = DEFAULT_RUN_TS,
-                         max_files_per_trigger: int = 1, available_now: bool = True,
-                         file_filter: str | None = None):
-    """Start the stream over the files of ``charge_path`` (those matching
-    ``file_filter`` when given); returns the ``StreamingQuery``."""
+                         max_files_per_trigger: int = 1, available_now: bool = True):
+    """Start the stream over the files of ``charge_path``; returns the ``StreamingQuery``."""
     src = Sources(spark, source_dir)
     store = MartStore(spark, mart_root)
     prepare_static_inputs(src, store, rules, run_ts if isinstance(run_ts, dt.datetime) else run_ts(0))
@@ -60,8 +58,6 @@ def start_charges_stream(spark: SparkSession, source_dir: str, charge_path: str,
         store.write_run("charges", delta, run_id)
 
     reader = spark.readStream.schema(SOURCE_SCHEMAS["charge"]).option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_filter:
-        reader = reader.option("pathGlobFilter", file_filter)
     stream = reader.parquet(charge_path)
     writer = stream.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -75,12 +71,10 @@ def charges_stream_load(spark: SparkSession, source_dir: str, mart_root: str | N
     """Consume every charge file available now, one run per micro-batch, and
     return the charges mart."""
     root = mart_root or new_work_dir(spark, "charges-stream")
-    # The extract folder holds one file per table: stream the folder, taking
-    # only this table's file, unless a feed folder of its own is given.
-    path = charge_path or source_dir
-    file_filter = None if charge_path else "charge.parquet"
+    # A pattern, so that the table may be one file or a folder of files.
+    path = charge_path or f"{source_dir}/charge.parque[t]"
     query = start_charges_stream(spark, source_dir, path, root, f"{root}/_checkpoint", rules, run_ts,
-                                 max_files_per_trigger, file_filter=file_filter)
+                                 max_files_per_trigger)
     query.awaitTermination()
     return MartStore(spark, root).read("charges")
 

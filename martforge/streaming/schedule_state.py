@@ -23,13 +23,9 @@ STATE_COLUMNS = ["sch_set_id", "sch_id", "pat_id", "appt_ts", "activity", "statu
 
 
 def start_schedule_state_stream(spark: SparkSession, schedule_path: str, state_root: str,
-                                max_files_per_trigger: int = 1, available_now: bool = True,
-                                file_filter: str | None = None):
-    """Start the stream over the files of ``schedule_path`` (those matching
-    ``file_filter`` when given); returns the ``StreamingQuery``."""
+                                max_files_per_trigger: int = 1, available_now: bool = True):
+    """Start the stream over the files of ``schedule_path``; returns the ``StreamingQuery``."""
     reader = spark.readStream.schema(SOURCE_SCHEMAS["schedule"]).option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_filter:
-        reader = reader.option("pathGlobFilter", file_filter)
     stream = reader.parquet(schedule_path)
     state = current_revision(stream)
 
@@ -56,11 +52,9 @@ def schedule_current_state_stream(spark: SparkSession, source_dir: str, state_ro
                                   max_files_per_trigger: int = 1) -> DataFrame:
     """Consume every schedule file available now and return the current state."""
     root = state_root or new_work_dir(spark, "schedule-state")
-    # The extract folder holds one file per table: stream the folder, taking
-    # only this table's file, unless a feed folder of its own is given.
-    path = schedule_path or source_dir
-    file_filter = None if schedule_path else "schedule.parquet"
-    query = start_schedule_state_stream(spark, path, root, max_files_per_trigger, file_filter=file_filter)
+    # A pattern, so that the table may be one file or a folder of files.
+    path = schedule_path or f"{source_dir}/schedule.parque[t]"
+    query = start_schedule_state_stream(spark, path, root, max_files_per_trigger)
     query.awaitTermination()
     return current_state(spark, root)
 

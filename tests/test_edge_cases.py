@@ -4,16 +4,19 @@ made up for the tests."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from martforge.functions.clinical import duration_hr_min
+from martforge.functions.clinical import duration_hr_min, hours_between
 from martforge.functions.text import like_any
 from martforge.operators.graph import bipartite_components
 from martforge.plans import charges, codes, diagnoses, drugs, patients, visits
 from martforge.schemas import SOURCE_SCHEMAS
+from martforge.sources.marts import MartStore
 
 TS = dt.datetime
 
@@ -351,3 +354,21 @@ def test_labels_resolve_per_column(spark):
                                                        "adm_route": "adm_route_label",
                                                        "drug_type": "drug_type_label"}).collect()}
     assert got == {10: ("mg", "IV", "Chemo"), 11: (None, None, "Chemo")}
+
+
+def test_only_a_missing_mart_reads_as_empty(spark, scratch):
+    store = MartStore(spark, os.path.join(scratch, "odd_marts"))
+    assert store.read_full("patients").count() == 0
+    spark.range(1).write.parquet(store.path("patients"))
+    with pytest.raises(AnalysisException):
+        store.read_full("patients")
+
+
+def test_lag_ignores_the_sessions_time_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Denver")
+    try:
+        row = spark.sql("SELECT TIMESTAMP_NTZ '2021-03-14 02:30:00' AS a, TIMESTAMP_NTZ '2021-03-14 03:30:00' AS b")
+        assert row.select(hours_between("a", "b")).first()[0] == 1.0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -53,3 +53,11 @@ def test_schedule_state_stream_is_order_independent(spark, scratch):
     state = schedule_current_state_stream(spark, src, state_root=root, schedule_path=feed)
     want = rows_of_duck(duck_for(src), APPOINTMENT_SET_CURRENT_REVISION_SQL)
     assert_same_bag(rows_of_spark(state), want, "schedule state")
+
+
+def test_streams_read_a_table_stored_as_a_folder(spark, scratch):
+    src, folder = sf_dir("sf0.001"), os.path.join(scratch, "as_folders")
+    want = {r.sch_set_id for r in spark.read.parquet(f"{src}/schedule.parquet").select("sch_set_id").distinct().collect()}
+    spark.read.parquet(f"{src}/schedule.parquet").repartition(3).write.parquet(f"{folder}/schedule.parquet")
+    for place in (src, folder):
+        assert {r.sch_set_id for r in schedule_current_state_stream(spark, place).collect()} == want
