@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martforge.functions.text import col_of, match_key, sql_name
+from martforge.session import materialize
 
 
 def prefix_key(c: Column | str, n: int) -> Column:
@@ -66,19 +67,6 @@ def unpivot_slots(df: DataFrame, ids: Sequence[str], slots: Sequence[str],
     return df.select(*ids, F.inline(entries))
 
 
-def count_by(df: DataFrame, key_cols: Sequence[Column | str], name: str,
-             key_names: Sequence[str]) -> DataFrame:
-    """Row count per key, with the key columns renamed."""
-    cols = [col_of(c).alias(n) for c, n in zip(key_cols, key_names)]
-    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(name))
-
-
-def fill_counts(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Replace NULL counts left by outer joins with 0."""
-    return df.select(*[F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c) if c in names
-                       else F.col(c) for c in df.columns])
-
-
 def left_join_skipping_nulls(left: DataFrame, right: DataFrame,
                              pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Left equi-join where rows with a NULL key bypass the join.
@@ -113,7 +101,8 @@ def sequence_within(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     offset."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *keys, *order).withColumn("_pid", F.spark_partition_id())
+    # Written once, since the ranges come from a sample and could differ if dealt again.
+    ranged = materialize(df.repartitionByRange(n, *keys, *order).withColumn("_pid", F.spark_partition_id()), "ranged")
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_pid", *keys).orderBy(*order)))
     earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
