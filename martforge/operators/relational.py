@@ -68,25 +68,19 @@ def unpivot_slots(df: DataFrame, ids: Sequence[str], slots: Sequence[str],
 
 
 def left_join_skipping_nulls(left: DataFrame, right: DataFrame,
-                             pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Left equi-join where rows with a NULL key bypass the join.
+                             pairs: Sequence[tuple[str, str]], spread_by: str) -> DataFrame:
+    """Left equi-join that doesn't gather rows with a NULL key in one task.
 
     A NULL key can never match, but a shuffled join still sends every such
     row to the one partition that NULL hashes to; when a large share of rows
     has no key (charges without an appointment, say) that task holds them
-    all. Here they skip the join and get NULL right-hand columns instead."""
-    keyed = None
-    for lcol, _ in pairs:
-        cond = F.col(lcol).isNotNull()
-        keyed = cond if keyed is None else (keyed & cond)
-    on = None
-    for lcol, rcol in pairs:
-        cond = F.col(lcol) == F.col(rcol)
-        on = cond if on is None else (on & cond)
-    matched = left.where(keyed).join(right, on, "left")
-    missing = left.where(~keyed).select(
-        *left.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields])
-    return matched.unionByName(missing)
+    all. Here these rows are dealt by a hash of ``spread_by`` in place of the
+    first key, which must be a bigint, and are kept from matching anything."""
+    (first, first_right), *others = pairs
+    on = (F.coalesce(first, F.xxhash64(spread_by)) == F.col(first_right)) & F.col(first).isNotNull()
+    for lcol, rcol in others:
+        on = on & (F.col(lcol) == F.col(rcol))
+    return left.join(right, on, "left")
 
 
 def sequence_within(df: DataFrame, keys: Sequence[str], order: Sequence[str],

@@ -54,7 +54,7 @@ def visit_bridge(charge: DataFrame, schedule: DataFrame) -> DataFrame:
 
     Adds ``_set`` (raw, NULL when unlinked) and ``sch_set_id`` (0 when unlinked)."""
     revisions = schedule.select(F.col("sch_id").alias("_rev"), F.col("sch_set_id").alias("_set"))
-    return (left_join_skipping_nulls(charge, revisions, [("sch_id", "_rev")]).drop("_rev")
+    return (left_join_skipping_nulls(charge, revisions, [("sch_id", "_rev")], "chg_id").drop("_rev")
             .withColumn("sch_set_id", F.coalesce(F.col("_set"), F.lit(0).cast("long"))))
 
 
@@ -63,7 +63,7 @@ def bridge_report(charge: DataFrame, schedule: DataFrame) -> DataFrame:
     linked = F.col("sch_set_id") != 0
     return (
         left_join_skipping_nulls(visit_bridge(charge.select("chg_id", "sch_id"), schedule),
-                                 latest.withColumnRenamed("_set", "_lset"), [("_set", "_lset")])
+                                 latest.withColumnRenamed("_set", "_lset"), [("_set", "_lset")], "chg_id")
         .select("chg_id", "sch_id", "sch_set_id", linked.alias("linked"),
                 (linked & (F.col("sch_id") != F.col("_last"))).alias("stale"))
     )
@@ -76,7 +76,7 @@ def encounter_keys(charge: DataFrame, schedule: DataFrame, visits: DataFrame) ->
                 .distinct())
     bridged = visit_bridge(charge.select("chg_id", "sch_id", "create_ts", "pat_id"), schedule)
     return (
-        left_join_skipping_nulls(bridged, set_keys, [("_set", "_vset")])
+        left_join_skipping_nulls(bridged, set_keys, [("_set", "_vset")], "chg_id")
         .select("chg_id",
                 F.coalesce("_vkey", charge_fallback_key("create_ts", "chg_id", "pat_id")).alias("encounter_key"),
                 F.col("_vkey").isNotNull().alias("from_visit"))
@@ -106,7 +106,7 @@ def build_charges(charge: DataFrame, schedule: DataFrame, topog: DataFrame, pati
         F.col("activity").alias("_activity"), F.col("sch_loc").alias("_sch_loc"),
         F.col("provider_id").alias("_provider"), F.col("encounter_key").alias("_vkey"))
     bridged = visit_bridge(new.join(billable, F.col("prs_id") == F.col("_code"), "inner"), schedule)
-    enriched = left_join_skipping_nulls(bridged, visit_cols, [("_set", "_vset")])
+    enriched = left_join_skipping_nulls(bridged, visit_cols, [("_set", "_vset")], "chg_id")
     enriched = role_lookup(enriched, topog, "tpg_id", "diag_code",
                            {slot: f"diag_code{i}" for i, slot in enumerate(SLOTS, start=1)})
     return enriched.select(
@@ -137,6 +137,19 @@ def without_visit(charges: DataFrame, visits: DataFrame) -> DataFrame:
     return unlinked.unionByName(missing).distinct()
 
 
+def responsible_providers(charges: DataFrame, visits: DataFrame) -> DataFrame:
+    """Who charged for each visit, how often, and whether the schedule names them."""
+    scheduled = visits.select("sch_set_id", "provider_id", F.lit(True).alias("scheduled")).distinct()
+    return (
+        charges.where((F.col("sch_set_id") != 0) & F.col("chg_provider_id").isNotNull())
+        .groupBy("sch_set_id", F.col("chg_provider_id").alias("provider_id"))
+        .agg(F.count_distinct("chg_id").alias("charges"))
+        .join(visits.select("sch_set_id").distinct(), "sch_set_id", "left_semi")
+        .join(scheduled, ["sch_set_id", "provider_id"], "left")
+        .withColumn("scheduled", F.coalesce("scheduled", F.lit(False)))
+    )
+
+
 def billable_volume(charges: DataFrame) -> DataFrame:
     """Monthly charges, units and patients per warehouse category."""
     per_charge = charges.select(month_start("appt_date").alias("month"), "proc_cat", "chg_id",
@@ -192,7 +205,7 @@ def unbilled_sets(schedule: DataFrame, captured_sets: DataFrame, finalised: Data
                   rules: MartRules = DEFAULT_RULES) -> DataFrame:
     """Captured sets that no finalised charge points at, with the set's latest
     captured appointment."""
-    billed = (visit_bridge(finalised.select("sch_id"), schedule)
+    billed = (visit_bridge(finalised.where(F.col("sch_id").isNotNull()).select("chg_id", "sch_id"), schedule)
               .where(F.col("_set").isNotNull()).select(F.col("_set").alias("sch_set_id")).distinct())
     latest = (
         schedule.where(is_captured(rules) & F.col("pat_id").isNotNull())
@@ -301,6 +314,13 @@ def charges_without_visit(spark: SparkSession, source_dir: str,
     return without_visit(charges, visits)
 
 
+def visit_responsible_providers(spark: SparkSession, source_dir: str,
+                                rules: MartRules = DEFAULT_RULES) -> DataFrame:
+    """Providers responsible for each visit, by its charges."""
+    _, _, _, visits, charges = _loads(spark, source_dir, rules, DEFAULT_RUN_TS)
+    return responsible_providers(charges, visits)
+
+
 def monthly_billable_volume(spark: SparkSession, source_dir: str,
                             rules: MartRules = DEFAULT_RULES) -> DataFrame:
     """Monthly billable volume per warehouse category."""
@@ -432,6 +452,14 @@ SELECT DISTINCT chg_id, pat_id, prs_id, appt_date,
 FROM ch WHERE sch_set_id NOT IN (SELECT sch_set_id FROM v)
 """
 
+VISIT_RESPONSIBLE_PROVIDERS_SQL = f"""
+WITH v AS ({VISITS_LOAD_SQL}), ch AS ({CHARGES_LOAD_SQL})
+SELECT sch_set_id, chg_provider_id AS provider_id, count(DISTINCT chg_id) AS charges,
+  EXISTS (SELECT 1 FROM v WHERE v.sch_set_id = ch.sch_set_id AND v.provider_id = ch.chg_provider_id) AS scheduled
+FROM ch WHERE sch_set_id <> 0 AND chg_provider_id IS NOT NULL AND sch_set_id IN (SELECT sch_set_id FROM v)
+GROUP BY ALL
+"""
+
 MONTHLY_BILLABLE_VOLUME_SQL = f"""
 WITH ch AS ({CHARGES_LOAD_SQL}),
 d AS (SELECT DISTINCT date_trunc('month', appt_date)::DATE AS month, proc_cat, chg_id, pat_id, days_units FROM ch)

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martforge.functions.clinical import day_of, decode_status, month_start, sql_ts, ts_literal
@@ -89,24 +89,28 @@ def same_day_keys(visits: DataFrame) -> DataFrame:
 def attach_encounter(adm: DataFrame, visits: DataFrame) -> DataFrame:
     keys = same_day_keys(visits)
     return (left_join_skipping_nulls(adm.withColumn("adm_date", day_of("adm_ts")), keys,
-                                     [("pat_id", "_vpat"), ("adm_date", "_vday")])
+                                     [("pat_id", "_vpat"), ("adm_date", "_vday")], "rxa_set_id")
             .drop("_vpat", "_vday"))
 
 
 def build_drugs(pharm_adm: DataFrame, drug: DataFrame, clinical_orders: DataFrame,
                 drug_code_map: DataFrame, codes: DataFrame, visits: DataFrame,
                 prior: DataFrame | None, rules: MartRules = DEFAULT_RULES,
-                run_ts: dt.datetime = DEFAULT_RUN_TS, keyed: bool = False) -> DataFrame:
+                run_ts: dt.datetime = DEFAULT_RUN_TS, keyed: bool = False,
+                later: DataFrame | None = None) -> DataFrame:
     """This run's new drugs rows.
 
     Watermark style: ``adm_ts`` strictly later than the prior mart's maximum
-    start (the floor on an empty mart). Keyed style: administration set ids
+    start (the floor on an empty mart), without rows that ``later`` runs have
+    loaded when an old run is repeated. Keyed style: administration set ids
     absent from the prior mart."""
     adm = administered(pharm_adm, rules)
     if keyed:
         adm = new_rows(adm, prior, ["rxa_set_id"])
     else:
         adm = adm.where(F.col("adm_ts") > high_water_mark_column(prior, rules))
+        if later is not None:
+            adm = new_rows(adm, later.withColumnRenamed("adm_start_ts", "adm_ts"), ["rxa_set_id", "adm_ts"])
     descriptions = codes.select("prs_id", F.col("cpt_desc").alias("desc")).distinct()
     orders = (clinical_orders.where(F.col("version") == 0)
               .select(F.col("orc_set_id").alias("_orc"), "order_type",
@@ -119,7 +123,7 @@ def build_drugs(pharm_adm: DataFrame, drug: DataFrame, clinical_orders: DataFram
             F.col("code_type").alias(f"{prefix}_type"))
 
     rows = (
-        left_join_skipping_nulls(with_labels(adm, drug, descriptions), orders, [("orc_set_id", "_orc")])
+        left_join_skipping_nulls(with_labels(adm, drug, descriptions), orders, [("orc_set_id", "_orc")], "rxa_set_id")
         .join(code_set(rules.rxnorm_code_set, "rxnorm"), F.col("med_id") == F.col("_rxnorm_med"), "left")
         .join(code_set(rules.cvx_code_set, "cvx"), F.col("med_id") == F.col("_cvx_med"), "left")
         .transform(lambda df: attach_encounter(df, visits))
@@ -190,6 +194,23 @@ def monthly_dose(administered_rows: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("administrations"), F.sum("adm_amount").alias("total_amount")))
 
 
+def courses(administered_rows: DataFrame, gap_days: int = 45) -> DataFrame:
+    """Treatment courses: a patient's treatment days with no gap of more than
+    ``gap_days`` days between them. Rows become days before the window, so
+    that a patient has at most one row a day in it."""
+    days = (administered_rows.where((F.col("version") == 0) & F.col("pat_id").isNotNull())
+            .groupBy("pat_id", day_of("adm_ts").alias("day"))
+            .agg(F.count(F.lit(1)).alias("n"), F.collect_set(F.when(F.col("adm_code") != 0, F.col("adm_code"))).alias("codes")))
+    in_time = Window.partitionBy("pat_id").orderBy("day")
+    starts = F.coalesce(F.date_diff("day", F.lag("day").over(in_time)) > gap_days, F.lit(True))
+    return (days.withColumn("starts", starts.cast("int"))
+            .withColumn("course_no", F.sum("starts").over(in_time).cast("int"))
+            .groupBy("pat_id", "course_no")
+            .agg(F.min("day").alias("start_date"), F.max("day").alias("end_date"), F.count(F.lit(1)).alias("treatment_days"),
+                 F.sum("n").alias("administrations"),
+                 F.size(F.array_distinct(F.flatten(F.collect_list("codes")))).cast("long").alias("drugs")))
+
+
 def rxnorm_counts(drugs: DataFrame) -> DataFrame:
     return drugs.groupBy("rxnorm_code").agg(
         F.count(F.lit(1)).alias("administrations"), F.count_distinct("pat_id").alias("patients"),
@@ -282,6 +303,12 @@ def patient_drug_monthly_dose(spark: SparkSession, source_dir: str,
     return monthly_dose(administered(Sources(spark, source_dir).pharm_adm, rules))
 
 
+def treatment_courses(spark: SparkSession, source_dir: str, gap_days: int = 45,
+                      rules: MartRules = DEFAULT_RULES) -> DataFrame:
+    """Each patient's courses of drug treatment, separated by long gaps."""
+    return courses(administered(Sources(spark, source_dir).pharm_adm, rules), gap_days)
+
+
 def rxnorm_administration_counts(spark: SparkSession, source_dir: str,
                                  rules: MartRules = DEFAULT_RULES) -> DataFrame:
     """Administrations, patients and drugs per RxNorm code."""
@@ -390,3 +417,14 @@ RXNORM_ADMINISTRATION_COUNTS_SQL = f"""
 SELECT rxnorm_code, count(*) AS administrations, count(DISTINCT pat_id) AS patients, count(DISTINCT adm_code) AS drugs
 FROM ({DRUGS_WATERMARK_LOAD_SQL}) d GROUP BY rxnorm_code
 """
+
+TREATMENT_COURSES_SQL = f"""
+WITH g AS (SELECT pat_id, CAST(adm_ts AS DATE) AS day, adm_code FROM ({ADMINISTERED_DRUGS_SQL}) x
+           WHERE version = 0 AND pat_id IS NOT NULL),
+d AS (SELECT DISTINCT pat_id, day FROM g),
+s AS (SELECT pat_id, day, coalesce(day - lag(day) OVER w > 45, true) AS starts FROM d WINDOW w AS (PARTITION BY pat_id ORDER BY day)),
+c AS (SELECT pat_id, day, CAST(sum(starts::INT) OVER (PARTITION BY pat_id ORDER BY day) AS INTEGER) AS course_no FROM s)
+SELECT c.pat_id, c.course_no, min(c.day) AS start_date, max(c.day) AS end_date, count(DISTINCT c.day) AS treatment_days,
+  count(*) AS administrations, count(DISTINCT nullif(g.adm_code, 0)) AS drugs
+FROM c JOIN g ON g.pat_id = c.pat_id AND g.day = c.day GROUP BY c.pat_id, c.course_no
+"""

@@ -41,27 +41,28 @@ def run_patients_and_codes(src: Sources, store: MartStore, rules: MartRules, run
 
 def run_visits(src, store, run_id, rules, run_ts) -> None:
     delta = build_visits(src.schedule, src.cpt, store.read_full("patients"), store.read_full("codes"),
-                         store.read("visits", before=run_id), rules, run_ts)
+                         store.read("visits", other_than=run_id), rules, run_ts)
     store.write_run("visits", delta, run_id)
 
 
 def run_charges(src, store, run_id, rules, run_ts) -> None:
     delta = build_charges(src.charge, src.schedule, src.topog, store.read_full("patients"),
                           store.read_full("codes"), store.read("visits", upto=run_id),
-                          store.read("charges", before=run_id), rules, run_ts)
+                          store.read("charges", other_than=run_id), rules, run_ts)
     store.write_run("charges", delta, run_id)
 
 
 def run_drugs(src, store, run_id, rules, run_ts, keyed: bool = False) -> None:
+    prior = store.read("drugs", other_than=run_id) if keyed else store.read("drugs", before=run_id)
     delta = build_drugs(src.pharm_adm, src.drug, src.clinical_orders, src.drug_code_map,
                         store.read_full("codes"), store.read("visits", upto=run_id),
-                        store.read("drugs", before=run_id), rules, run_ts, keyed=keyed)
+                        prior, rules, run_ts, keyed=keyed, later=store.read("drugs", after=run_id))
     store.write_run("drugs", delta, run_id)
 
 
 def run_diagnoses(src, store, run_id, rules, run_ts) -> None:
     delta = build_diagnoses(store.read("charges", upto=run_id), src.topog,
-                            store.read("diagnoses", before=run_id), run_ts)
+                            store.read("diagnoses", other_than=run_id), run_ts)
     store.write_run("diagnoses", delta, run_id)
 
 

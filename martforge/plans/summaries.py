@@ -49,8 +49,8 @@ def patient_activity(patients: DataFrame, visits: DataFrame, charges: DataFrame,
 
 def encounter_activity(visits: DataFrame, charges: DataFrame, diagnoses: DataFrame,
                        drugs: DataFrame) -> DataFrame:
-    """One shuffle: tagged (key, kind, id) rows from the four marts, then
-    distinct counts per key and kind."""
+    """Tagged (key, kind, id) rows from the four marts, each kept once, then
+    counted per key and kind."""
     def tagged(df, kind, id_col, ts_col=None):
         ident = F.struct(F.col(id_col).cast("long").alias("id"),
                          (F.col(ts_col) if ts_col else F.lit(None).cast("timestamp_ntz")).alias("ts"))
@@ -62,9 +62,9 @@ def encounter_activity(visits: DataFrame, charges: DataFrame, diagnoses: DataFra
             .unionByName(tagged(drugs, "a", "rxa_set_id", "adm_start_ts")))
 
     def n(kind):
-        return F.count_distinct(F.when(F.col("kind") == kind, F.col("item")))
+        return F.count_if(F.col("kind") == kind)
 
-    return rows.groupBy("encounter_key").agg(
+    return rows.distinct().groupBy("encounter_key").agg(
         n("v").alias("visit_sets"), n("c").alias("charges"), n("d").alias("diagnoses"),
         n("a").alias("administrations"))
 

@@ -22,8 +22,9 @@ from martforge.operators.relational import new_rows, sequence_within
 from martforge.plans.codes import CODES_MART_SQL, _classes, build_codes
 from martforge.plans.patients import PATIENTS_MART_SQL, admitted_patient_ids, build_patients
 from martforge.rules import DEFAULT_RULES, DEFAULT_RUN_TS, MartRules
+from martforge.schemas import SCHEDULE_STATUS
 from martforge.session import materialize
-from martforge.sources.tables import Sources
+from martforge.sources.tables import Sources, read_source
 
 
 def is_captured(rules: MartRules = DEFAULT_RULES):
@@ -124,6 +125,23 @@ def current_revision(schedule: DataFrame) -> DataFrame:
     )
 
 
+def with_current_status(schedule: DataFrame, history: DataFrame,
+                        rules: MartRules = DEFAULT_RULES) -> DataFrame:
+    """Every revision with the last status of its history, and whether that is
+    the status stored with it."""
+    last = history.groupBy("sch_id").agg(F.max(F.struct("status_ts", "sst_id", "status")).alias("_last"),
+                                         F.count(F.lit(1)).alias("status_count"))
+    kept = ["sch_id", "sch_set_id", "pat_id", "appt_ts", "activity"]
+    return (
+        schedule.select(*kept, F.col("status").alias("_stored")).join(last, "sch_id", "left")
+        .select(*kept, "_stored", "_last.status", "_last.status_ts",
+                F.coalesce("status_count", F.lit(0).cast("long")).alias("status_count"))
+        .select(*kept, "status", "status_ts", "status_count",
+                F.coalesce(is_captured(rules), F.lit(False)).alias("captured"),
+                match_key("status").eqNullSafe(match_key("_stored")).alias("agrees"))
+    )
+
+
 def day_sequence(schedule: DataFrame, rules: MartRules = DEFAULT_RULES) -> DataFrame:
     """Number each patient's captured appointments within a day by time."""
     rows = schedule.where(F.col("pat_id").isNotNull() & F.col("appt_ts").isNotNull()
@@ -214,6 +232,13 @@ def appointment_set_current_revision(spark: SparkSession, source_dir: str) -> Da
     return current_revision(Sources(spark, source_dir).schedule)
 
 
+def schedule_view_rebuild(spark: SparkSession, source_dir: str,
+                          rules: MartRules = DEFAULT_RULES) -> DataFrame:
+    """The schedule with statuses resolved from their history."""
+    history = read_source(spark, source_dir, "schedule_status", SCHEDULE_STATUS)
+    return with_current_status(Sources(spark, source_dir).schedule, history, rules)
+
+
 def appointment_status_mix(spark: SparkSession, source_dir: str,
                            rules: MartRules = DEFAULT_RULES) -> DataFrame:
     """Monthly captured, cancelled, no-show, scheduled and other appointments
@@ -319,3 +344,12 @@ SELECT date_trunc('month', appt_ts)::DATE AS month, upper(rtrim(dept, ' ')) AS d
             / (count(*) FILTER (WHERE {_status_in(_R.captured_statuses + _R.no_show_statuses)})) END AS no_show_share
 FROM schedule WHERE appt_ts IS NOT NULL GROUP BY 1, 2
 """
+
+SCHEDULE_VIEW_REBUILD_SQL = f"""
+WITH h AS (SELECT *, count(*) OVER (PARTITION BY sch_id) AS n FROM schedule_status
+           QUALIFY row_number() OVER (PARTITION BY sch_id ORDER BY status_ts DESC NULLS LAST, sst_id DESC) = 1)
+SELECT s.sch_id, s.sch_set_id, s.pat_id, s.appt_ts, s.activity, h.status, h.status_ts, coalesce(h.n, 0) AS status_count,
+  coalesce(lower(rtrim(h.status, ' ')) IN ({", ".join("'" + v.lower() + "'" for v in DEFAULT_RULES.captured_statuses)}), false) AS captured,
+  lower(rtrim(h.status, ' ')) IS NOT DISTINCT FROM lower(rtrim(s.status, ' ')) AS agrees
+FROM schedule s LEFT JOIN h ON h.sch_id = s.sch_id
+"""

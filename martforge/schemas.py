@@ -76,6 +76,9 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# Every status that an appointment revision has had.
+SCHEDULE_STATUS = _schema("sst_id bigint, sch_id bigint, status string, status_ts timestamp_ntz")
+
 # Key columns of each source, used by the intake check.
 SOURCE_KEYS: dict[str, tuple[str, ...]] = {
     "patient": ("pat_id",),

@@ -2,9 +2,10 @@
 
 * Full-refresh marts (patients, codes) are replaced whole.
 * Insert-only marts (visits, charges, diagnoses, drugs) are written one run
-  at a time to ``<root>/<mart>/run_id=<N>``. The prior mart of run N is every
-  partition below N, so a job never overwrites what it reads; the delta feed
-  of run N is partition N itself; retrying run N replaces only partition N.
+  at a time to ``<root>/<mart>/run_id=<N>``. A job compares with every partition
+  but N, so it never overwrites what it reads and repeating an old run loads
+  nothing twice; the delta feed of run N is partition N itself; retrying run N
+  replaces only partition N.
 
 ``run_id`` is storage metadata and not a mart column.
 """
@@ -72,21 +73,28 @@ class MartStore:
         and this run's delta feed."""
         for_writing(df, mart).write.mode("overwrite").parquet(f"{self.path(mart)}/{RUN_COLUMN}={run_id}")
 
-    def read_runs(self, mart: str, before: int | None = None, upto: int | None = None) -> DataFrame:
-        """The mart as of a run, with ``run_id``: runs ``< before`` or ``<= upto``."""
+    def read_runs(self, mart: str, before: int | None = None, upto: int | None = None,
+                  after: int | None = None, other_than: int | None = None) -> DataFrame:
+        """The mart's rows with ``run_id``, of the runs that meet every bound given."""
         schema = T.StructType(MART_SCHEMAS[mart].fields + [T.StructField(RUN_COLUMN, T.IntegerType())])
         try:
             df = self.spark.read.schema(schema).parquet(self.path(mart))
         except AnalysisException as error:
             return self._none_yet(error, schema)
+        run = F.col(RUN_COLUMN)
         if before is not None:
-            df = df.where(F.col(RUN_COLUMN) < before)
+            df = df.where(run < before)
         if upto is not None:
-            df = df.where(F.col(RUN_COLUMN) <= upto)
+            df = df.where(run <= upto)
+        if after is not None:
+            df = df.where(run > after)
+        if other_than is not None:
+            df = df.where(run != other_than)
         return df
 
-    def read(self, mart: str, before: int | None = None, upto: int | None = None) -> DataFrame:
-        return self.read_runs(mart, before, upto).drop(RUN_COLUMN)
+    def read(self, mart: str, **runs: int | None) -> DataFrame:
+        """``read_runs`` with the mart's own columns."""
+        return self.read_runs(mart, **runs).drop(RUN_COLUMN)
 
     def delta(self, mart: str, run_id: int) -> DataFrame:
         """The delta feed of one run."""

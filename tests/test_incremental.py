@@ -83,6 +83,16 @@ def test_increment_rerun_and_retry(spark, scratch, early_sources):
     old_ids = store.read("charges", upto=1).select("chg_id").distinct()
     assert store.delta("charges", 2).join(old_ids, "chg_id").count() == 0
 
+    # repeating run 1 after run 2 has loaded rows neither loads nor loses a key
+    keys = {"visits": ["sch_set_id"], "charges": ["chg_id"], "drugs": ["rxa_set_id", "adm_start_ts"],
+            "diagnoses": ["pat_id", "appt_date", "tpg_id"]}
+    before = {m: store.read(m).select(key).distinct().count() for m, key in keys.items()}
+    nightly.run_nightly(spark, sf_dir("sf0.01"), root, 1, RUN1)
+    for mart, key in keys.items():
+        runs = store.read_runs(mart).groupBy(*key).agg(F.count_distinct("run_id").alias("runs"))
+        assert runs.where("runs > 1").count() == 0, mart
+        assert runs.count() == before[mart], mart
+
 
 def test_watermark_skips_late_rows_and_keyed_load_takes_them(spark, scratch, early_sources):
     root = os.path.join(scratch, "late")

@@ -7,7 +7,7 @@ import pytest
 
 from compare import assert_same_bag, rows_of_duck, rows_of_spark
 from conftest import duck_for, sf_dir
-from martforge.plans import charges, codes, diagnoses, drugs, nightly, patients, quality, summaries, visits
+from martforge.plans import changes, charges, codes, diagnoses, drugs, nightly, patients, quality, summaries, visits
 
 CASES = {
     "patients_mart_refresh": (patients.patients_mart_refresh, patients.PATIENTS_MART_SQL),
@@ -79,6 +79,12 @@ CASES = {
     "load_diagnoses": (nightly.load_diagnoses, diagnoses.DIAGNOSES_LOAD_SQL),
     "load_drugs": (nightly.load_drugs, drugs.DRUGS_WATERMARK_LOAD_SQL),
     "load_drugs_keyed": (nightly.load_drugs_keyed, drugs.DRUGS_KEYED_LOAD_SQL),
+    "charge_void_reconciliation": (changes.charge_void_reconciliation, changes.CHARGE_VOID_RECONCILIATION_SQL),
+    "drug_watermark_skips": (changes.drug_watermark_skips, changes.DRUG_WATERMARK_SKIPS_SQL),
+    "visit_reschedule_drift": (changes.visit_reschedule_drift, changes.VISIT_RESCHEDULE_DRIFT_SQL),
+    "treatment_courses": (drugs.treatment_courses, drugs.TREATMENT_COURSES_SQL),
+    "schedule_view_rebuild": (visits.schedule_view_rebuild, visits.SCHEDULE_VIEW_REBUILD_SQL),
+    "visit_responsible_providers": (charges.visit_responsible_providers, charges.VISIT_RESPONSIBLE_PROVIDERS_SQL),
     "future_dated_records": (quality.future_dated_records, quality.FUTURE_DATED_RECORDS_SQL),
 }
 

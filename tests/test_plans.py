@@ -45,6 +45,11 @@ def test_no_python_and_no_cartesian(spark, name):
         assert bad not in text, f"{name}: {bad}"
 
 
+@pytest.mark.parametrize("load, table", [(charges.charges_incremental_load, "charge"), (drugs.drugs_watermark_load, "pharm_adm")])
+def test_loads_scan_their_fact_table_once(spark, load, table):
+    assert plan_text(load(spark, sf_dir("sf0.01"))).count(f"/{table}.parquet") == 1
+
+
 def test_history_floor_is_pushed_to_the_scan(spark):
     text = plan_text(charges.finalised_charges_query(spark, sf_dir("sf0.01")))
     scan = [line for line in text.splitlines() if "PushedFilters" in line and "proc_ts" in line]
