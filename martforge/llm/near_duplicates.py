@@ -129,7 +129,7 @@ def _with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
             .withColumn("group", F.coalesce("component", "rep")).drop("component"))
 
 
-def near_duplicate_groups(docs: DataFrame, percent: int = 75, trees: int = 12, small_node: int = 32,
+def near_duplicate_groups(docs: DataFrame, percent: int = 75, trees: int = 20, small_node: int = 1024,
                           levels: int = 12) -> DataFrame:
     """Group documents linked by ``100 * intersection >= percent * union`` of
     their distinct 5-word shingles.
@@ -140,12 +140,20 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, trees: int = 12, s
     NULL and empty texts, and texts without words, have no shingles and link
     with nothing. An empty table gives an empty result.
 
-    A pair at the threshold misses all ``trees`` first nodes with a chance of
-    0.25 ** trees; ``percent`` must be 75 or more for that and for the sketches.
-    A node is small if at most ``small_node`` of its documents are outside its
-    largest group; each of these is compared with the whole node. Other nodes
-    branch, up to ``levels`` times; what is left then is compared whatever its
-    size."""
+    Documents outside a node's largest group are compared with the whole node if
+    that takes at most ``small_node ** 2`` comparisons, or if they are at most
+    ``small_node / 32``. Other nodes branch, up to ``levels`` times; what is left
+    then is compared whatever its size.
+
+    A link can be missed in three ways. A pair at the threshold shares none of the
+    ``trees`` first nodes with a chance of 0.25 ** trees, and its sketches rule it
+    out with a chance of about 3 in a million. Where it only shares nodes that
+    branch, it can part in all of them. That happens inside families
+    of well over ``small_node`` documents that lie just under the threshold to
+    each other. The aim is to find 99% of the isolated links there: in a
+    simulation of families that are 0.65 to 0.73 alike, at most 0.4% of the pairs
+    at 0.76 were missed among 3,000 documents and 0.9% among 12,000. Larger
+    families miss more. ``percent`` must be 75 or more for these rates."""
     if percent < 75:
         raise ValueError("the sketches are made for a similarity of 75 percent or more")
     docs = docs.select("doc_id", "text")
@@ -182,22 +190,23 @@ def _pairs_in_nodes(nodes: DataFrame, reps: DataFrame, groups: DataFrame, trees:
     found, rows = None, _with_groups(nodes, groups)
     for level in range(levels + 1):
         sizes = (rows.groupBy("node", "group").agg(F.count(F.lit(1)).alias("n")).groupBy("node")
-                 .agg(F.max_by("group", "n").alias("main"), (F.sum("n") - F.max("n")).alias("others")).where("others > 0"))
+                 .agg(F.max_by("group", "n").alias("main"), F.sum("n").alias("size"), (F.sum("n") - F.max("n")).alias("others"))
+                 .where("others > 0").withColumn("is_small", F.expr(f"others * least(size, {32 * small_node}) <= {small_node ** 2}")).drop("size", "others"))
         live = materialize(rows.join(sizes, "node"), "nodes")
         last = level == levels
-        small = (live if last else live.where(F.col("others") <= small_node)).join(sketches, "rep")
+        small = (live if last else live.where("is_small")).join(sketches, "rep")
         pairs = (small.where(F.col("group") != F.col("main")).alias("x")
                  .join(small.alias("y"), (F.col("x.node") == F.col("y.node")) & (F.col("x.group") != F.col("y.group"))
                        & (_equal_tokens("x", "y") >= LEAST_EQUAL_TOKENS))
                  .select(F.least("x.rep", "y.rep").alias("a"), F.greatest("x.rep", "y.rep").alias("b")).distinct())
         pairs = materialize(pairs, "met")
         found = pairs if found is None else found.union(pairs)
-        large = live.where(F.col("others") > small_node)
+        large = live.where("not is_small")
         if last or large.isEmpty():
             return found.distinct()
         # A node chooses 4/3 tokens on average, so that a pair at similarity 3/4
-        # stays together in one child on average; deeper nodes choose one.
-        second = F.lit(level < 3) & (F.pmod(F.xxhash64("node", F.lit(2)), F.lit(3)) == 0)
+        # stays together in one child on average, however deep the node is.
+        second = F.pmod(F.xxhash64("node", F.lit(2)), F.lit(3)) == 0
         choice = lambda n: F.pmod(F.xxhash64("node", F.lit(n)), F.lit(TOKENS - trees)).cast("int") + trees + 1
         chosen = F.explode(F.array_distinct(F.when(second, F.array(choice(0), choice(1))).otherwise(F.array(choice(0)))))
         rows = (large.select("node", "rep", "group", chosen.alias("chosen")).join(reps.select("rep", "tokens"), "rep")

@@ -45,5 +45,19 @@ def test_groups_equal_brute_force(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_pairs_inside_a_family_just_under_the_threshold(spark):
+    """All documents share a template and are 0.72 alike; two of each pair are 0.78 alike."""
+    template, rows = " ".join(f"t{i}" for i in range(171)), []
+    for doc in range(400):
+        pair = [f"p{doc // 2}x{i}" for i in range(8)]
+        rows.append((doc, " ".join([template, *pair, *(f"d{doc}x{i}" for i in range(25))])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    expected = brute_force(rows)
+    assert [group for _, group in expected.values()] == [doc - doc % 2 for doc in range(400)]
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(docs).collect()} == expected
+    branched = near_duplicate_groups(docs, small_node=64).where("not kept").count()
+    assert branched >= 0.97 * 200
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
