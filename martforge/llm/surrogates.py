@@ -46,16 +46,28 @@ _GENDER = {title: gender for gender, titles in TITLES.items() for title in title
 _TITLE = "|".join(sorted(_GENDER, key=len, reverse=True))
 _WORD = r"[^\W\d_]+(?:[-'’][^\W\d_]+)*"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
+_EMAIL = r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+"
+_KEY_ID = r"AKIA[0-9A-Z]{16}\b"
+_SECRET_NAME = r"(?i:password|passwd|secret|token|api[_-]?key)[\"']?\s*[=:]\s*[\"']?"
+_SECRET = r"[0-9A-Za-z_+/-]{8,}"
+_IP = rf"(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\w)"
+_LOCAL_PHONE = r"\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}"
+#: A card number in its usual groups, not one that starts in the number before.
+_CARD_GROUPS = r"(?:\d{13,19}|\d{4}[ -](?:\d{4}[ -]\d{4}[ -]\d{1,7}|\d{6}[ -]\d{5}))(?!\w|[ -]\d{4}(?!\w))"
+#: Numbers may contain spaces, and names have several words: neither may run on
+#: into the entity that follows.
+_NO_NEXT_NUMBER = rf"(?!(?<= )(?:{_IP}|{_LOCAL_PHONE}(?!\w)|{_CARD_GROUPS}|{_EMAIL}))"
+_NAME_WORD = rf"(?!{_EMAIL}|{_KEY_ID}|{_SECRET_NAME}{_SECRET}|(?:{_TITLE})\b\.? {_WORD}){_WORD}"
 #: The group that has an entity's kind as its name is what is replaced.
 _ENTITY = re.compile(
-    r"(?<![\w.+-])(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
-    r"|\b(?P<key_id>AKIA[0-9A-Z]{16})\b"
-    r"|\b(?i:password|passwd|secret|token|api[_-]?key)[\"']?\s*[=:]\s*[\"']?(?P<secret>[0-9A-Za-z_+/-]{8,})"
-    rf"|(?<![\w.])(?P<ip>(?:{_OCTET}\.){{3}}{_OCTET})(?!\.?\w)"
-    r"|(?<![\w+])(?P<phone>\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}|\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4})(?!\w)"
-    r"|(?<!\w)(?P<card>\d(?:[ -]?\d){12,18})(?!\w)"
-    rf"|\b(?P<title>{_TITLE})\b\.? (?P<name>{_WORD}(?: {_WORD}){{0,2}})")
-_MAY_HAVE = re.compile(rf"[\d@=:]|\b(?:{_TITLE})\b")
+    rf"(?<![\w.+-])(?P<email>{_EMAIL})"
+    rf"|\b(?P<key_id>{_KEY_ID})"
+    rf"|\b{_SECRET_NAME}(?P<secret>{_SECRET})"
+    rf"|(?<![\w.])(?P<ip>{_IP})"
+    rf"|(?<![\w+])(?P<phone>\+\d{{1,3}}[ .-]?\(?\d{{1,4}}\)?[ .-]?\d{{2,4}}(?:[ .-]?{_NO_NEXT_NUMBER}\d{{2,4}}){{1,3}}|{_LOCAL_PHONE})(?!\w)"
+    rf"|(?<!\w)(?P<card>\d(?:[ -]?\d){{12}}(?:[ -]?{_NO_NEXT_NUMBER}\d){{0,6}})(?!\w)"
+    rf"|\b(?P<title>{_TITLE})\b\.? (?P<name>{_NAME_WORD}(?: {_NAME_WORD}){{0,2}})")
+_MAY_HAVE = re.compile(rf"[\d@=:]|AKIA|\b(?:{_TITLE})\b")
 
 
 @dataclass(frozen=True)
