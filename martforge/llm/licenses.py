@@ -38,12 +38,16 @@ NOTICES = {
     "cc-by": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "cc-by-sa": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
     "cc-by-nc": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "all-rights-reserved": ["All rights reserved.", "Copyright 2020 by the author. All rights reserved.", "© The Press. All rights reserved.", "All rights reserved worldwide.",
+                            "All rights reserved. No part of this work may be reproduced without written permission of the publisher."],
     UNKNOWN: ["He lost his driving license last year.", "The restaurant has no license to sell wine.", "You need permission to enter the building.",
               "A fishing license is sold at the harbour.", "The warranty covers two years of use.", "She was licensed as a doctor in the spring.",
-              "All rights reserved by the licensed dealer.", "Permission was granted by the mayor.", "The software license costs ten dollars a month.",
+              "All rights reserved by the licensed dealer.", "The king had all rights reserved for his family.",
+              "Fishing rights reserved for members are listed at the harbour.", "The treaty left all rights reserved to the states untouched.",
+              "They gave up all the rights reserved to the crown.", "She lists the rights reserved to tenants.", "Permission was granted by the mayor.", "The software license costs ten dollars a month.",
               "Water is free for redistribution among the fields.", "Please read the license before you install the program."],
 }
-ROOTS = ["licen", "permission", "redistribut"]
+ROOTS = ["licen", "permission", "redistribut", "rights reserved"]
 FEATURES = 1 << 12
 COPIES = 24
 
@@ -98,7 +102,7 @@ def license_paragraphs(docs: DataFrame, model: LicenseModel) -> DataFrame:
     """Paragraphs that state a licence: doc_id, paragraph (its number), family,
     score and text. A paragraph ends at a blank line and after a line that ends
     a sentence."""
-    root = rf"(?i)(?:{'|'.join(ROOTS)})"
+    root = rf"(?i)(?:{'|'.join(ROOTS)})".replace(" ", r"[^\p{L}\p{N}]+")
     joined = F.regexp_replace("text", r"(?<![.:!?;\s])[ \t]*\r?\n(?=[^\s])", " ")
     paragraphs = (docs.where(F.col("text").rlike(root)).select("doc_id", F.posexplode(F.split(joined, r"\s*\n\s*")).alias("paragraph", "text"))
                   .where(F.col("text").rlike(root)).withColumn("words", words(F.col("text"))).withColumn("ngrams", ngrams(F.col("words"))))
