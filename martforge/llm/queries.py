@@ -9,7 +9,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.llm import decontamination, exact_duplicates, language, licenses, near_duplicates, packing, surrogates, token_store, url_filter
+from martforge.llm import (decontamination, exact_duplicates, language, licenses, near_duplicates, packing, surrogates, token_store,
+                           top_k_search, url_filter, whitening)
 from martforge.session import new_work_dir
 
 #: (host, start of the path, verdict)
@@ -83,3 +84,14 @@ def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens packed into sequences of 2048."""
     pieces = packing.token_pieces(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"))
     return packing.pack(pieces.drop("ids"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 16 whitened coordinates of every embedding."""
+    return whitening.whiten(whitening.grid_vectors(_table(spark, folder, "embeddings")))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding among all others."""
+    vectors = top_k_search.grid_components(_table(spark, folder, "embeddings"))
+    return top_k_search.top_k(vectors, vectors.where("vec_id % 50 = 0"))
