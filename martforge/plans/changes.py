@@ -26,6 +26,14 @@ from martforge.session import materialize
 from martforge.sources.tables import Sources
 
 
+#: Tables that the next extract changes, with their key and the other columns that are never NULL.
+CHANGED_TABLES: dict[str, tuple[list[str], list[str]]] = {
+    "schedule": (["sch_id"], ["sch_set_id"]),
+    "charge": (["chg_id"], ["pat_id", "create_ts"]),
+    "pharm_adm": (["rxa_set_id", "version"], ["rxo_set_id"]),
+}
+
+
 def last_changes(extract: DataFrame, source: str, keys: list[str], required: list[str]) -> DataFrame:
     """Each changed row of ``source`` as it now is, with that table's columns.
     Rows with a NULL in a key or another ``required`` column are incomplete."""
@@ -34,10 +42,19 @@ def last_changes(extract: DataFrame, source: str, keys: list[str], required: lis
     return best_per_key(complete, keys, [F.col("change_id")], [c for c in columns if c not in keys]).select(columns)
 
 
+def with_changes(src: Sources, extract: DataFrame) -> tuple[dict[str, DataFrame], Sources]:
+    """The last change of every row, by table, and the sources as they are after them."""
+    changed = {name: materialize(last_changes(extract, name, keys, required), f"{name}-changes")
+               for name, (keys, required) in CHANGED_TABLES.items()}
+    return changed, src.replaced(**{
+        name: src[name].join(rows.select(CHANGED_TABLES[name][0]), CHANGED_TABLES[name][0], "left_anti").select(rows.columns).unionByName(rows)
+        for name, rows in changed.items()})
+
+
 def corrected_charges(charges: DataFrame, extract: DataFrame) -> DataFrame:
     """Loaded charges that are now void, under review again or not exported. A
     NULL flag fails its test."""
-    changed = last_changes(extract, "charge", ["chg_id"], ["pat_id", "create_ts"]).select(
+    changed = last_changes(extract, "charge", *CHANGED_TABLES["charge"]).select(
         "chg_id", (~F.col("void").eqNullSafe(0)).alias("voided"),
         (~F.col("reviewed").eqNullSafe(1)).alias("unreviewed"),
         (~F.col("prof_exported").eqNullSafe(1) & ~F.col("tech_exported").eqNullSafe(1)).alias("unexported"))
@@ -53,8 +70,8 @@ def skipped_administrations(pharm_adm: DataFrame, extract: DataFrame, drugs: Dat
                             rules: MartRules = DEFAULT_RULES) -> DataFrame:
     """Administrations given at or before the drugs mart's watermark that the
     mart lacks: no watermark load will ever take them."""
-    keys = ["rxa_set_id", "version"]
-    changed = last_changes(extract, "pharm_adm", keys, ["rxo_set_id"])
+    keys, required = CHANGED_TABLES["pharm_adm"]
+    changed = last_changes(extract, "pharm_adm", keys, required)
     now = pharm_adm.join(changed.select(keys), keys, "left_anti").unionByName(changed)
     watermark = high_water_mark_column(drugs, rules)
     known = pharm_adm.select(F.col("rxa_set_id").alias("_known")).distinct()
@@ -88,7 +105,8 @@ def moved_visits(visits: DataFrame, schedule: DataFrame, extract: DataFrame) ->
 
 # ---------------------------------------------------------------- queries
 
-def _next_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+def read_next_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All that the source systems have sent since the tables were extracted."""
     return spark.read.parquet(f"{source_dir}/next_extract.parquet")
 
 
@@ -96,19 +114,19 @@ def charge_void_reconciliation(spark: SparkSession, source_dir: str,
                                rules: MartRules = DEFAULT_RULES) -> DataFrame:
     """Loaded charges that the source has since taken back."""
     charges = charges_incremental_load(spark, source_dir, rules=rules)
-    return corrected_charges(charges, _next_extract(spark, source_dir))
+    return corrected_charges(charges, read_next_extract(spark, source_dir))
 
 
 def drug_watermark_skips(spark: SparkSession, source_dir: str, rules: MartRules = DEFAULT_RULES) -> DataFrame:
     """Administrations that only a keyed drugs load would add."""
     drugs = materialize(drugs_watermark_load(spark, source_dir, rules=rules).select("rxa_set_id", "adm_start_ts"), "drugs")
-    return skipped_administrations(Sources(spark, source_dir).pharm_adm, _next_extract(spark, source_dir), drugs, rules)
+    return skipped_administrations(Sources(spark, source_dir).pharm_adm, read_next_extract(spark, source_dir), drugs, rules)
 
 
 def visit_reschedule_drift(spark: SparkSession, source_dir: str, rules: MartRules = DEFAULT_RULES) -> DataFrame:
     """Loaded visits that have since been moved or changed their status."""
     visits = visits_incremental_load(spark, source_dir, rules=rules)
-    return moved_visits(visits, Sources(spark, source_dir).schedule, _next_extract(spark, source_dir))
+    return moved_visits(visits, Sources(spark, source_dir).schedule, read_next_extract(spark, source_dir))
 
 
 # ---------------------------------------------------------------- reference SQL

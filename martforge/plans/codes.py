@@ -31,8 +31,8 @@ from martforge.functions.text import equals_any, is_blank, match_key, sql_string
 from martforge.operators.relational import membership_flags, prefix_key
 from martforge.rules import DEFAULT_RULES, DEFAULT_RUN_TS, MartRules
 from martforge.sources.tables import Sources
-from martforge.sources.warehouse import read_external_dimension, write_snapshot
-from martforge.session import new_work_dir
+from martforge.sources.warehouse import read_external_dimension, read_snapshot, write_snapshot
+from martforge.session import shared_dir
 
 CPT_COLUMNS = ["prs_id", "cpt_code", "hsp_code", "drg_id", "description"]
 
@@ -316,13 +316,19 @@ def warehouse_dimension_snapshot(spark: SparkSession, source_dir: str,
     """Copy the warehouse procedure dimension into a local snapshot.
 
     The dimension is read through the external-dimension reader (Parquet
-    here; JDBC options in production), stamped, and written over the previous
-    snapshot. The written snapshot is returned."""
+    here; JDBC options in production), stamped, and put in the place of the
+    previous snapshot, which lies in the shared folder unless ``snapshot_dir``
+    names another. The written snapshot is returned."""
     dim = read_external_dimension(spark, "proc_dim", "parquet",
                                   path=f"{source_dir.rstrip('/')}/proc_dim.parquet")
-    target = snapshot_dir or new_work_dir(spark, "warehouse") + "/proc_dim"
-    write_snapshot(dim.withColumn("snapshot_ts", ts_literal(run_ts)), target)
-    return spark.read.parquet(target)
+    root = snapshot_dir or snapshot_root(spark)
+    write_snapshot(dim.withColumn("snapshot_ts", ts_literal(run_ts)), "proc_dim", root)
+    return read_snapshot(spark, "proc_dim", root)
+
+
+def snapshot_root(spark: SparkSession) -> str:
+    """Where snapshots of warehouse dimensions lie unless a job is told otherwise."""
+    return f"{shared_dir(spark)}/martforge-warehouse"
 
 
 # ---------------------------------------------------------------- reference SQL

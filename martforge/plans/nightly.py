@@ -7,8 +7,9 @@
 
 Each job reads the marts written earlier in the same run from storage (which
 also cuts the lineage between jobs) and its own mart as it stood before the
-run. Every job is idempotent per ``run_id``, so a stopped run is resumed by
-running the same ``run_id`` again.
+run. Readers see a run's marts together, once all six are written. A stopped
+run changes nothing and is repeated under the same ``run_id``; a run over a bad
+extract can be undone.
 """
 
 from __future__ import annotations
@@ -33,10 +34,10 @@ REFRESHED = ("patients", "codes")
 INCREMENTAL = ("visits", "charges", "diagnoses", "drugs")
 
 
-def run_patients_and_codes(src: Sources, store: MartStore, rules: MartRules, run_ts: dt.datetime) -> None:
-    store.replace("patients", build_patients(src.patient, src.ident, rules, run_ts))
+def run_patients_and_codes(src: Sources, store: MartStore, run_id: int, rules: MartRules, run_ts: dt.datetime) -> None:
+    store.replace("patients", build_patients(src.patient, src.ident, rules, run_ts), run_id)
     classes = CodeClasses(src.cpt, src.proc_dim, src.schedule, src.obs_req, src.clinical_orders, rules)
-    store.replace("codes", build_codes(classes, run_ts))
+    store.replace("codes", build_codes(classes, run_ts), run_id)
 
 
 def run_visits(src, store, run_id, rules, run_ts) -> None:
@@ -88,16 +89,22 @@ def run_nightly(spark: SparkSession, source_dir: str, mart_root: str, run_id: in
                 run_ts: dt.datetime, rules: MartRules = DEFAULT_RULES,
                 keyed_drugs: bool = False) -> DataFrame:
     """Run all six mart jobs for ``run_id`` and return the size report."""
-    src = Sources(spark, source_dir)
     store = MartStore(spark, mart_root)
-    run_patients_and_codes(src, store, rules, run_ts)
-    run_visits(src, store, run_id, rules, run_ts)
-    run_charges(src, store, run_id, rules, run_ts)
-    run_drugs(src, store, run_id, rules, run_ts, keyed=keyed_drugs)
-    run_diagnoses(src, store, run_id, rules, run_ts)
+    load_all(Sources(spark, source_dir), store, run_id, run_ts, rules, keyed_drugs)
     return run_report(store, run_id)
 
 
+def load_all(src: Sources, store: MartStore, run_id: int, run_ts: dt.datetime,
+             rules: MartRules = DEFAULT_RULES, keyed_drugs: bool = False) -> None:
+    """The six jobs over given source tables."""
+    with store.at_once():
+        run_patients_and_codes(src, store, run_id, rules, run_ts)
+        run_visits(src, store, run_id, rules, run_ts)
+        run_charges(src, store, run_id, rules, run_ts)
+        run_drugs(src, store, run_id, rules, run_ts, keyed=keyed_drugs)
+        run_diagnoses(src, store, run_id, rules, run_ts)
+
+
 def _job(spark: SparkSession, source_dir: str, mart_root: str | None, label: str):
     return Sources(spark, source_dir), MartStore(spark, mart_root or new_work_dir(spark, label))
 
@@ -126,7 +133,7 @@ def load_visits(spark: SparkSession, source_dir: str, mart_root: str | None = No
     """Refresh patients and codes, load visits for ``run_id``; return the
     visits delta feed of the run."""
     src, store = _job(spark, source_dir, mart_root, "visits")
-    run_patients_and_codes(src, store, rules, run_ts)
+    run_patients_and_codes(src, store, run_id, rules, run_ts)
     run_visits(src, store, run_id, rules, run_ts)
     return store.delta("visits", run_id)
 
@@ -136,7 +143,7 @@ def load_charges(spark: SparkSession, source_dir: str, mart_root: str | None = N
     """Run the jobs the charges load needs, then the charges load; return the
     charges delta feed of the run."""
     src, store = _job(spark, source_dir, mart_root, "charges")
-    run_patients_and_codes(src, store, rules, run_ts)
+    run_patients_and_codes(src, store, run_id, rules, run_ts)
     run_visits(src, store, run_id, rules, run_ts)
     run_charges(src, store, run_id, rules, run_ts)
     return store.delta("charges", run_id)
@@ -147,7 +154,7 @@ def load_diagnoses(spark: SparkSession, source_dir: str, mart_root: str | None =
     """Run the jobs the diagnoses load needs, then the diagnoses load; return
     the diagnoses delta feed of the run."""
     src, store = _job(spark, source_dir, mart_root, "diagnoses")
-    run_patients_and_codes(src, store, rules, run_ts)
+    run_patients_and_codes(src, store, run_id, rules, run_ts)
     run_visits(src, store, run_id, rules, run_ts)
     run_charges(src, store, run_id, rules, run_ts)
     run_diagnoses(src, store, run_id, rules, run_ts)
@@ -160,7 +167,7 @@ def load_drugs(spark: SparkSession, source_dir: str, mart_root: str | None = Non
     """Run the jobs the drugs load needs, then the drugs load (watermark or
     keyed); return the rows this run appended."""
     src, store = _job(spark, source_dir, mart_root, "drugs")
-    run_patients_and_codes(src, store, rules, run_ts)
+    run_patients_and_codes(src, store, run_id, rules, run_ts)
     run_visits(src, store, run_id, rules, run_ts)
     run_drugs(src, store, run_id, rules, run_ts, keyed=keyed)
     return store.delta("drugs", run_id)

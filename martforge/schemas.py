@@ -79,6 +79,10 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
 # Every status that an appointment revision has had.
 SCHEDULE_STATUS = _schema("sst_id bigint, sch_id bigint, status string, status_ts timestamp_ntz")
 
+# Rendering facilities, and the labels of drug types, dose units and routes.
+FACILITY = _schema("fac_id bigint, fac_name string")
+LABELS = _schema("obd_id bigint, label string")
+
 # Key columns of each source, used by the intake check.
 SOURCE_KEYS: dict[str, tuple[str, ...]] = {
     "patient": ("pat_id",),

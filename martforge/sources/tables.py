@@ -62,6 +62,12 @@ class Sources:
             self._frames[name] = read_source(self.spark, self.source_dir, name)
         return self._frames[name]
 
+    def replaced(self, **tables: DataFrame) -> Sources:
+        """The same sources with some tables in another state."""
+        other = Sources(self.spark, self.source_dir)
+        other._frames = {**self._frames, **tables}
+        return other
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SOURCE_SCHEMAS:
             raise AttributeError(name)

@@ -8,10 +8,13 @@ snapshot so the nightly run does not depend on the remote server.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martforge.schemas import SOURCE_SCHEMAS
 from martforge.sources.tables import check_schema
+from martforge.sources.versions import CurrentTables
 
 
 def read_external_dimension(spark: SparkSession, name: str, fmt: str,
@@ -26,6 +29,15 @@ def read_external_dimension(spark: SparkSession, name: str, fmt: str,
     return df.select(*[f.name for f in declared.fields])
 
 
-def write_snapshot(df: DataFrame, path: str) -> None:
-    """Replace the local snapshot at ``path`` with ``df``."""
-    df.write.mode("overwrite").parquet(path)
+def write_snapshot(df: DataFrame, name: str, root: str) -> None:
+    """Replace the snapshot ``name`` in the folder ``root``. Readers see the former
+    one until the new one is complete."""
+    folder = f"{name}/{uuid.uuid4().hex}"
+    df.write.parquet(f"{root}/{folder}")
+    current = CurrentTables(df.sparkSession, root)
+    current.replace({**current.read(), name: {"snapshot": folder}})
+
+
+def read_snapshot(spark: SparkSession, name: str, root: str) -> DataFrame:
+    """The snapshot ``name`` as last written."""
+    return spark.read.parquet(f"{root}/{CurrentTables(spark, root).read()[name]['snapshot']}")

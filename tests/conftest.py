@@ -41,7 +41,7 @@ def spark():
 
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in [*SOURCE_SCHEMAS, "next_extract", "schedule_status"]:
+    for name in [*SOURCE_SCHEMAS, "next_extract", "schedule_status", "facility", "obs_def"]:
         if os.path.exists(f"{folder}/{name}.parquet"):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con

@@ -4,11 +4,11 @@ made up for the tests."""
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 from decimal import Decimal
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from martforge.functions.clinical import duration_hr_min, hours_between
@@ -17,6 +17,7 @@ from martforge.operators.graph import bipartite_components
 from martforge.plans import charges, codes, diagnoses, drugs, patients, visits
 from martforge.schemas import SOURCE_SCHEMAS
 from martforge.sources.marts import MartStore
+from martforge.sources.tables import SourceSchemaError
 
 TS = dt.datetime
 
@@ -358,10 +359,12 @@ def test_labels_resolve_per_column(spark):
 
 def test_only_a_missing_mart_reads_as_empty(spark, scratch):
     store = MartStore(spark, os.path.join(scratch, "odd_marts"))
-    assert store.read_full("patients").count() == 0
-    spark.range(1).write.parquet(store.path("patients"))
-    with pytest.raises(AnalysisException):
-        store.read_full("patients")
+    assert store.read_full("patients").count() == store.read("visits").count() == 0
+    store.replace("patients", store.read_full("patients"))
+    (folder,) = glob.glob(store.path("patients") + "/*/*")
+    spark.range(1).write.mode("overwrite").parquet(folder)
+    with pytest.raises(SourceSchemaError):
+        MartStore(spark, store.root).read_full("patients")
 
 
 def test_lag_ignores_the_sessions_time_zone(spark):
