@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 
 from martforge.functions.text import match_key
 from martforge.operators.relational import best_per_key
-from martforge.plans.charges import CHARGES_LOAD_SQL, charges_incremental_load
-from martforge.plans.drugs import (ADMINISTERED_DRUGS_SQL, DRUGS_WATERMARK_LOAD_SQL, administered,
-                                   drugs_watermark_load, high_water_mark_column)
-from martforge.plans.visits import VISITS_LOAD_SQL, visits_incremental_load
-from martforge.rules import DEFAULT_RULES, MartRules
+from martforge.plans.charges import CHARGES_LOAD_SQL, _loads
+from martforge.plans.drugs import (ADMINISTERED_DRUGS_SQL, DRUGS_WATERMARK_LOAD_SQL, _drugs, administered, high_water_mark_column)
+from martforge.plans.visits import VISITS_LOAD_SQL, _visits
+from martforge.rules import DEFAULT_RULES, DEFAULT_RUN_TS, MartRules
 from martforge.schemas import SOURCE_SCHEMAS
 from martforge.session import materialize
 from martforge.sources.tables import Sources
@@ -111,21 +110,24 @@ def read_next_extract(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def charge_void_reconciliation(spark: SparkSession, source_dir: str,
-                               rules: MartRules = DEFAULT_RULES) -> DataFrame:
+                               rules: MartRules = DEFAULT_RULES,
+                               mart_root: str | None = None) -> DataFrame:
     """Loaded charges that the source has since taken back."""
-    charges = charges_incremental_load(spark, source_dir, rules=rules)
+    charges = _loads(spark, source_dir, rules, DEFAULT_RUN_TS, mart_root)[4]
     return corrected_charges(charges, read_next_extract(spark, source_dir))
 
 
-def drug_watermark_skips(spark: SparkSession, source_dir: str, rules: MartRules = DEFAULT_RULES) -> DataFrame:
+def drug_watermark_skips(spark: SparkSession, source_dir: str, rules: MartRules = DEFAULT_RULES,
+                         mart_root: str | None = None) -> DataFrame:
     """Administrations that only a keyed drugs load would add."""
-    drugs = materialize(drugs_watermark_load(spark, source_dir, rules=rules).select("rxa_set_id", "adm_start_ts"), "drugs")
+    drugs = materialize(_drugs(spark, source_dir, rules, mart_root).select("rxa_set_id", "adm_start_ts"), "drugs")
     return skipped_administrations(Sources(spark, source_dir).pharm_adm, read_next_extract(spark, source_dir), drugs, rules)
 
 
-def visit_reschedule_drift(spark: SparkSession, source_dir: str, rules: MartRules = DEFAULT_RULES) -> DataFrame:
+def visit_reschedule_drift(spark: SparkSession, source_dir: str, rules: MartRules = DEFAULT_RULES,
+                           mart_root: str | None = None) -> DataFrame:
     """Loaded visits that have since been moved or changed their status."""
-    visits = visits_incremental_load(spark, source_dir, rules=rules)
+    visits = _visits(spark, source_dir, rules, mart_root=mart_root)[3]
     return moved_visits(visits, Sources(spark, source_dir).schedule, read_next_extract(spark, source_dir))
 
 

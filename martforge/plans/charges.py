@@ -25,10 +25,11 @@ from martforge.functions.text import equals_any, match_key
 from martforge.operators.relational import left_join_skipping_nulls, new_rows, role_lookup, unpivot_slots
 from martforge.plans.codes import CODES_MART_SQL
 from martforge.plans.patients import PATIENTS_MART_SQL, admitted_patient_ids, build_patients
-from martforge.plans.visits import (CAPTURED_VISIT_SETS_SQL, VISITS_LOAD_SQL, _marts,
-                                    build_visits, captured_visit_sets, is_captured)
+from martforge.plans.visits import (CAPTURED_VISIT_SETS_SQL, VISITS_LOAD_SQL, _marts, _visits,
+                                    captured_visit_sets, is_captured)
 from martforge.rules import DEFAULT_RULES, DEFAULT_RUN_TS, MartRules
 from martforge.session import materialize
+from martforge.sources.marts import MartStore
 from martforge.sources.tables import Sources
 
 SLOTS = ["tpg_id1", "tpg_id2", "tpg_id3", "tpg_id4"]
@@ -97,14 +98,18 @@ def build_charges(charge: DataFrame, schedule: DataFrame, topog: DataFrame, pati
                   codes: DataFrame, visits: DataFrame, prior: DataFrame | None,
                   rules: MartRules = DEFAULT_RULES,
                   run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """This run's new charges rows (the delta)."""
+    """This run's new charges rows (the delta).
+
+    Every ``chg_id`` stands once in ``charge``, so the rows are distinct if codes
+    and visits are; these are narrower than the result."""
     new = new_rows(finalised_charges(charge, patients, rules), prior, ["chg_id"])
     billable = (codes.where(F.col("is_billing") == "Y")
-                .select(F.col("prs_id").alias("_code"), "cpt_code", "cpt_desc", "proc_name", "proc_cat"))
+                .select(F.col("prs_id").alias("_code"), "cpt_code", "cpt_desc", "proc_name", "proc_cat").distinct())
     visit_cols = visits.select(
         F.col("sch_set_id").alias("_vset"), F.col("appt_ts").alias("_appt_ts"),
         F.col("activity").alias("_activity"), F.col("sch_loc").alias("_sch_loc"),
         F.col("provider_id").alias("_provider"), F.col("encounter_key").alias("_vkey"))
+    visit_cols = visit_cols.repartition("_vset").distinct()  # one shuffle serves this and the join
     bridged = visit_bridge(new.join(billable, F.col("prs_id") == F.col("_code"), "inner"), schedule)
     enriched = left_join_skipping_nulls(bridged, visit_cols, [("_set", "_vset")], "chg_id")
     enriched = role_lookup(enriched, topog, "tpg_id", "diag_code",
@@ -120,7 +125,7 @@ def build_charges(charge: DataFrame, schedule: DataFrame, topog: DataFrame, pati
         F.col("staff_id").alias("chg_provider_id"), "rend_fac_id",
         "diag_code1", "diag_code2", "diag_code3", "diag_code4", *SLOTS,
         F.col("create_ts").alias("chg_create_ts"), ts_literal(run_ts).alias("run_date"),
-    ).distinct()
+    )
 
 
 def without_visit(charges: DataFrame, visits: DataFrame) -> DataFrame:
@@ -263,10 +268,13 @@ def approx_patients(charge: DataFrame, lg_config_k: int = 14) -> DataFrame:
 
 # ---------------------------------------------------------------- queries
 
-def _loads(spark: SparkSession, source_dir: str, rules: MartRules, run_ts: dt.datetime):
-    """Sources, marts and this run's visits and charges on empty marts."""
-    src, patients, codes = _marts(spark, source_dir, rules, run_ts)
-    visits = materialize(build_visits(src.schedule, src.cpt, patients, codes, None, rules, run_ts))
+def _loads(spark: SparkSession, source_dir: str, rules: MartRules, run_ts: dt.datetime, mart_root: str | None = None):
+    """Sources and the patients, codes, visits and charges marts: as stored under
+    ``mart_root``, or as a first load builds them."""
+    src, patients, codes, visits = _visits(spark, source_dir, rules, run_ts, mart_root)
+    if mart_root is not None:
+        return src, patients, codes, visits, MartStore(spark, mart_root).read("charges")
+    visits = materialize(visits)
     charges = build_charges(src.charge, src.schedule, src.topog, patients, codes, visits, None,
                             rules, run_ts)
     return src, patients, codes, visits, charges
@@ -287,10 +295,10 @@ def charge_visit_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def charge_encounter_keys(spark: SparkSession, source_dir: str,
-                          rules: MartRules = DEFAULT_RULES) -> DataFrame:
+                          rules: MartRules = DEFAULT_RULES,
+                          mart_root: str | None = None) -> DataFrame:
     """Visit encounter keys of each charge, or its fallback key."""
-    src, patients, codes = _marts(spark, source_dir, rules, DEFAULT_RUN_TS)
-    visits = build_visits(src.schedule, src.cpt, patients, codes, None, rules)
+    src, _, _, visits = _visits(spark, source_dir, rules, mart_root=mart_root)
     return encounter_keys(src.charge, src.schedule, visits)
 
 
@@ -308,23 +316,26 @@ def charges_incremental_load(spark: SparkSession, source_dir: str,
 
 
 def charges_without_visit(spark: SparkSession, source_dir: str,
-                          rules: MartRules = DEFAULT_RULES) -> DataFrame:
+                          rules: MartRules = DEFAULT_RULES,
+                          mart_root: str | None = None) -> DataFrame:
     """Loaded charges carrying a fallback key, and why."""
-    _, _, _, visits, charges = _loads(spark, source_dir, rules, DEFAULT_RUN_TS)
+    _, _, _, visits, charges = _loads(spark, source_dir, rules, DEFAULT_RUN_TS, mart_root)
     return without_visit(charges, visits)
 
 
 def visit_responsible_providers(spark: SparkSession, source_dir: str,
-                                rules: MartRules = DEFAULT_RULES) -> DataFrame:
+                                rules: MartRules = DEFAULT_RULES,
+                                mart_root: str | None = None) -> DataFrame:
     """Providers responsible for each visit, by its charges."""
-    _, _, _, visits, charges = _loads(spark, source_dir, rules, DEFAULT_RUN_TS)
+    _, _, _, visits, charges = _loads(spark, source_dir, rules, DEFAULT_RUN_TS, mart_root)
     return responsible_providers(charges, visits)
 
 
 def monthly_billable_volume(spark: SparkSession, source_dir: str,
-                            rules: MartRules = DEFAULT_RULES) -> DataFrame:
+                            rules: MartRules = DEFAULT_RULES,
+                            mart_root: str | None = None) -> DataFrame:
     """Monthly billable volume per warehouse category."""
-    return billable_volume(_loads(spark, source_dir, rules, DEFAULT_RUN_TS)[4])
+    return billable_volume(_loads(spark, source_dir, rules, DEFAULT_RUN_TS, mart_root)[4])
 
 
 def rendering_facility_summary(spark: SparkSession, source_dir: str,

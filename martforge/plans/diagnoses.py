@@ -19,6 +19,7 @@ from martforge.functions.text import starts_with_ci
 from martforge.operators.relational import new_rows, unpivot_slots
 from martforge.plans.charges import CHARGES_LOAD_SQL, SLOTS, _loads
 from martforge.rules import DEFAULT_RULES, DEFAULT_RUN_TS, MartRules
+from martforge.sources.marts import MartStore
 
 KEY = ["pat_id", "appt_date", "tpg_id"]
 
@@ -87,15 +88,18 @@ def drug_cohort(diagnoses: DataFrame, drugs: DataFrame, prefix: str = "C50",
 # ---------------------------------------------------------------- queries
 
 def diagnoses_on_empty(spark: SparkSession, source_dir: str, rules: MartRules = DEFAULT_RULES,
-                       run_ts: dt.datetime = DEFAULT_RUN_TS):
-    src, patients, codes, visits, charges = _loads(spark, source_dir, rules, run_ts)
+                       run_ts: dt.datetime = DEFAULT_RUN_TS, mart_root: str | None = None):
+    src, _, _, visits, charges = _loads(spark, source_dir, rules, run_ts, mart_root)
+    if mart_root is not None:
+        return src, visits, charges, MartStore(spark, mart_root).read("diagnoses")
     return src, visits, charges, build_diagnoses(charges, src.topog, None, run_ts)
 
 
 def daily_diagnoses(spark: SparkSession, source_dir: str,
-                    rules: MartRules = DEFAULT_RULES) -> DataFrame:
+                    rules: MartRules = DEFAULT_RULES,
+                    mart_root: str | None = None) -> DataFrame:
     """Distinct diagnoses per encounter, patient and day from the loaded charges."""
-    src, _, _, _, charges = _loads(spark, source_dir, rules, DEFAULT_RUN_TS)
+    src, _, _, _, charges = _loads(spark, source_dir, rules, DEFAULT_RUN_TS, mart_root)
     return daily_candidates(charges, src.topog)
 
 
@@ -107,15 +111,17 @@ def diagnoses_incremental_load(spark: SparkSession, source_dir: str,
 
 
 def diagnosis_prevalence(spark: SparkSession, source_dir: str,
-                         rules: MartRules = DEFAULT_RULES) -> DataFrame:
+                         rules: MartRules = DEFAULT_RULES,
+                         mart_root: str | None = None) -> DataFrame:
     """Patients, patient-days and date range per diagnosis code."""
-    return prevalence(diagnoses_on_empty(spark, source_dir, rules)[3])
+    return prevalence(diagnoses_on_empty(spark, source_dir, rules, mart_root=mart_root)[3])
 
 
 def first_diagnosis_per_patient(spark: SparkSession, source_dir: str,
-                                rules: MartRules = DEFAULT_RULES) -> DataFrame:
+                                rules: MartRules = DEFAULT_RULES,
+                                mart_root: str | None = None) -> DataFrame:
     """Each patient's earliest recorded diagnosis."""
-    return first_diagnosis(diagnoses_on_empty(spark, source_dir, rules)[3])
+    return first_diagnosis(diagnoses_on_empty(spark, source_dir, rules, mart_root=mart_root)[3])
 
 
 # ---------------------------------------------------------------- reference SQL

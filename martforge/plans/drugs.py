@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from martforge.functions.clinical import day_of, decode_status, month_start, sql_ts, ts_literal
 from martforge.operators.relational import best_per_key, left_join_skipping_nulls, new_rows, role_lookup
 from martforge.plans.codes import CODES_MART_SQL
-from martforge.plans.visits import VISITS_LOAD_SQL, _marts, build_visits
+from martforge.plans.visits import VISITS_LOAD_SQL, _visits
 from martforge.rules import DEFAULT_RULES, DEFAULT_RUN_TS, MartRules
+from martforge.sources.marts import MartStore
 from martforge.sources.tables import Sources
 
 ADM_COLUMNS = ["rxa_set_id", "version", "rxo_set_id", "orc_set_id", "pat_id", "adm_ts", "adm_end_ts",
@@ -221,12 +222,16 @@ def rxnorm_counts(drugs: DataFrame) -> DataFrame:
 
 def drugs_on_empty(spark: SparkSession, source_dir: str, rules: MartRules = DEFAULT_RULES,
                    run_ts: dt.datetime = DEFAULT_RUN_TS, keyed: bool = False) -> DataFrame:
-    src, patients, codes = _marts(spark, source_dir, rules, run_ts)
-    visits = build_visits(src.schedule, src.cpt, patients, codes, None, rules, run_ts)
+    src, _, codes, visits = _visits(spark, source_dir, rules, run_ts)
     return build_drugs(src.pharm_adm, src.drug, src.clinical_orders, src.drug_code_map, codes,
                        visits, None, rules, run_ts, keyed=keyed)
 
 
+def _drugs(spark: SparkSession, source_dir: str, rules: MartRules, mart_root: str | None) -> DataFrame:
+    """The drugs mart: stored, or as a first load builds it."""
+    return drugs_on_empty(spark, source_dir, rules) if mart_root is None else MartStore(spark, mart_root).read("drugs")
+
+
 def administered_drugs(spark: SparkSession, source_dir: str,
                        rules: MartRules = DEFAULT_RULES) -> DataFrame:
     """Administrations given since the floor, not void, held, pending or retired."""
@@ -247,10 +252,10 @@ def best_drug_codes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def drug_same_day_encounter(spark: SparkSession, source_dir: str,
-                            rules: MartRules = DEFAULT_RULES) -> DataFrame:
+                            rules: MartRules = DEFAULT_RULES,
+                            mart_root: str | None = None) -> DataFrame:
     """Encounter key of a same-day visit for each administration."""
-    src, patients, codes = _marts(spark, source_dir, rules, DEFAULT_RUN_TS)
-    visits = build_visits(src.schedule, src.cpt, patients, codes, None, rules)
+    src, _, _, visits = _visits(spark, source_dir, rules, mart_root=mart_root)
     return attach_encounter(src.pharm_adm, visits).select(
         "rxa_set_id", "version", "pat_id", "adm_date", "encounter_key")
 
@@ -270,15 +275,17 @@ def drugs_keyed_load(spark: SparkSession, source_dir: str,
 
 
 def drugs_high_water_mark(spark: SparkSession, source_dir: str,
-                          rules: MartRules = DEFAULT_RULES) -> DataFrame:
+                          rules: MartRules = DEFAULT_RULES,
+                          mart_root: str | None = None) -> DataFrame:
     """Watermark of the drugs mart as one load on empty marts leaves it."""
-    return high_water_mark(drugs_on_empty(spark, source_dir, rules), rules)
+    return high_water_mark(_drugs(spark, source_dir, rules, mart_root), rules)
 
 
 def drug_unmatched_audit(spark: SparkSession, source_dir: str,
-                         rules: MartRules = DEFAULT_RULES) -> DataFrame:
+                         rules: MartRules = DEFAULT_RULES,
+                         mart_root: str | None = None) -> DataFrame:
     """Loaded administrations without a same-day visit."""
-    return unmatched_audit(drugs_on_empty(spark, source_dir, rules))
+    return unmatched_audit(_drugs(spark, source_dir, rules, mart_root))
 
 
 def administration_status_summary(spark: SparkSession, source_dir: str,
@@ -310,9 +317,10 @@ def treatment_courses(spark: SparkSession, source_dir: str, gap_days: int = 45,
 
 
 def rxnorm_administration_counts(spark: SparkSession, source_dir: str,
-                                 rules: MartRules = DEFAULT_RULES) -> DataFrame:
+                                 rules: MartRules = DEFAULT_RULES,
+                                 mart_root: str | None = None) -> DataFrame:
     """Administrations, patients and drugs per RxNorm code."""
-    return rxnorm_counts(drugs_on_empty(spark, source_dir, rules))
+    return rxnorm_counts(_drugs(spark, source_dir, rules, mart_root))
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -5,6 +5,8 @@ against test patients."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,26 +24,23 @@ from martforge.sources.tables import Sources, read_source
 def intake_profile(name: str, df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Rows, NULL-key rows, repeated keys and repeated rows of one table.
 
-    One shuffle: rows are grouped by their whole value (NULLs equal) with a
-    multiplicity, and every figure is an aggregate over those groups."""
-    grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    any_null = None
-    for k in keys:
-        cond = F.col(k).isNull()
-        any_null = cond if any_null is None else (any_null | cond)
-    return grouped.agg(
-        F.sum("_n").alias("rows"),
-        F.sum(F.when(any_null, F.col("_n")).otherwise(0)).alias("_null_key"),
-        F.sum(F.when(~any_null, F.col("_n")).otherwise(0)).alias("_keyed"),
-        F.count_distinct(*[F.col(k) for k in keys]).alias("_keys"),
-        F.count(F.lit(1)).alias("_distinct_rows"),
-    ).select(
-        F.lit(name).alias("table_name"),
-        F.coalesce("rows", F.lit(0).cast("long")).alias("rows"),
-        F.coalesce("_null_key", F.lit(0).cast("long")).alias("null_key_rows"),
-        (F.coalesce("_keyed", F.lit(0).cast("long")) - F.col("_keys")).alias("dup_key_rows"),
-        (F.coalesce("rows", F.lit(0).cast("long")) - F.col("_distinct_rows")).alias("repeated_rows"),
-    )
+    Only keys are shuffled at first. Rows can repeat only where their keys do, so
+    whole rows are compared for repeated keys alone (NULLs equal)."""
+    by_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    keyed = F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in keys))
+    zero = F.lit(0).cast("long")
+    figures = by_key.agg(
+        F.coalesce(F.sum("_n"), zero).alias("rows"),
+        F.coalesce(F.sum(F.when(~keyed, F.col("_n"))), zero).alias("null_key_rows"),
+        F.coalesce(F.sum(F.when(keyed, F.col("_n") - 1)), zero).alias("dup_key_rows"),
+        zero.alias("repeated_rows"))
+    repeated = by_key.where("_n > 1").select(*[F.col(k).alias(f"_{k}") for k in keys])
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    copies = (df.join(repeated, same, "left_semi").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+              .agg(F.coalesce(F.sum(F.col("_n") - 1), zero).alias("repeated_rows")))
+    return (figures.unionByName(copies, allowMissingColumns=True)
+            .agg(*[F.sum(c).alias(c) for c in ("rows", "null_key_rows", "dup_key_rows", "repeated_rows")])
+            .select(F.lit(name).alias("table_name"), "*"))
 
 
 def duplicate_mrns(ident: DataFrame) -> DataFrame:

@@ -16,13 +16,20 @@ from martforge.plans.patients import VALID_PATIENTS_SQL, patient_admission
 from martforge.plans.visits import VISITS_LOAD_SQL
 from martforge.rules import DEFAULT_RULES, DEFAULT_RUN_TS, MartRules
 from martforge.session import materialize
+from martforge.sources.marts import MartStore
 
 
 class MartSet:
-    """The four incremental marts as one load on empty marts builds them."""
+    """Patients and the four incremental marts: as stored under ``mart_root``, or
+    as a first load builds them."""
 
     def __init__(self, spark: SparkSession, source_dir: str, rules: MartRules = DEFAULT_RULES,
-                 run_ts: dt.datetime = DEFAULT_RUN_TS):
+                 run_ts: dt.datetime = DEFAULT_RUN_TS, mart_root: str | None = None):
+        if mart_root is not None:
+            store = MartStore(spark, mart_root)
+            self.patients = store.read_full("patients")
+            self.visits, self.charges, self.diagnoses, self.drugs = map(store.read, ("visits", "charges", "diagnoses", "drugs"))
+            return
         src, patients, codes, visits, charges = _loads(spark, source_dir, rules, run_ts)
         charges = materialize(charges)
         self.patients, self.visits, self.charges = patients, visits, charges
@@ -72,23 +79,26 @@ def encounter_activity(visits: DataFrame, charges: DataFrame, diagnoses: DataFra
 # ---------------------------------------------------------------- queries
 
 def patient_activity_summary(spark: SparkSession, source_dir: str,
-                             rules: MartRules = DEFAULT_RULES) -> DataFrame:
+                             rules: MartRules = DEFAULT_RULES,
+                             mart_root: str | None = None) -> DataFrame:
     """Per admitted patient: visit dates and counts across the marts."""
-    m = MartSet(spark, source_dir, rules)
+    m = MartSet(spark, source_dir, rules, mart_root=mart_root)
     return patient_activity(m.patients, m.visits, m.charges, m.diagnoses, m.drugs)
 
 
 def encounter_summary(spark: SparkSession, source_dir: str,
-                      rules: MartRules = DEFAULT_RULES) -> DataFrame:
+                      rules: MartRules = DEFAULT_RULES,
+                      mart_root: str | None = None) -> DataFrame:
     """Per encounter key: sets, charges, diagnoses and administrations sharing it."""
-    m = MartSet(spark, source_dir, rules)
+    m = MartSet(spark, source_dir, rules, mart_root=mart_root)
     return encounter_activity(m.visits, m.charges, m.diagnoses, m.drugs)
 
 
 def diagnosis_drug_cohort(spark: SparkSession, source_dir: str, prefix: str = "C50",
-                          window_days: int = 90, rules: MartRules = DEFAULT_RULES) -> DataFrame:
+                          window_days: int = 90, rules: MartRules = DEFAULT_RULES,
+                          mart_root: str | None = None) -> DataFrame:
     """Patients treated within a window after their first diagnosis with a code prefix."""
-    m = MartSet(spark, source_dir, rules)
+    m = MartSet(spark, source_dir, rules, mart_root=mart_root)
     return drug_cohort(m.diagnoses, m.drugs, prefix, window_days)
 
 

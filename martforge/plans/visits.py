@@ -24,6 +24,7 @@ from martforge.plans.patients import PATIENTS_MART_SQL, admitted_patient_ids, bu
 from martforge.rules import DEFAULT_RULES, DEFAULT_RUN_TS, MartRules
 from martforge.schemas import SCHEDULE_STATUS
 from martforge.session import materialize
+from martforge.sources.marts import MartStore
 from martforge.sources.tables import Sources, read_source
 
 
@@ -176,14 +177,27 @@ def status_mix(schedule: DataFrame, rules: MartRules = DEFAULT_RULES) -> DataFra
 
 # ---------------------------------------------------------------- queries
 
-def _marts(spark: SparkSession, source_dir: str, rules: MartRules, run_ts: dt.datetime):
-    """Sources plus this run's patients and codes marts, each computed once."""
+def _marts(spark: SparkSession, source_dir: str, rules: MartRules, run_ts: dt.datetime, mart_root: str | None = None):
+    """Sources, and the patients and codes marts: as stored under ``mart_root``,
+    or else computed once."""
     src = Sources(spark, source_dir)
+    if mart_root is not None:
+        store = MartStore(spark, mart_root)
+        return src, store.read_full("patients"), store.read_full("codes")
     patients = materialize(build_patients(src.patient, src.ident, rules, run_ts))
     codes = materialize(build_codes(_classes(spark, source_dir, rules), run_ts))
     return src, patients, codes
 
 
+def _visits(spark: SparkSession, source_dir: str, rules: MartRules = DEFAULT_RULES, run_ts: dt.datetime = DEFAULT_RUN_TS,
+            mart_root: str | None = None):
+    """Sources, patients, codes and the visits mart: stored, or as a first load builds it."""
+    src, patients, codes = _marts(spark, source_dir, rules, run_ts, mart_root)
+    if mart_root is not None:
+        return src, patients, codes, MartStore(spark, mart_root).read("visits")
+    return src, patients, codes, build_visits(src.schedule, src.cpt, patients, codes, None, rules, run_ts)
+
+
 def captured_visit_sets_query(spark: SparkSession, source_dir: str,
                               rules: MartRules = DEFAULT_RULES) -> DataFrame:
     """Appointment sets the visits load admits."""

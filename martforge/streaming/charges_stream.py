@@ -7,6 +7,7 @@ batch's delta feed. The streaming checkpoint records which files were
 consumed; a batch replayed after a failure has the same id and the same
 files, so it rewrites the same partition and never adds a row twice.
 
+Every batch joins the schedule, so a batch takes many files where many wait.
 The other inputs (patients and codes marts, visits mart) are built once when
 the stream starts and read back from storage for every batch.
 """
@@ -42,7 +43,7 @@ def prepare_static_inputs(src: Sources, store: MartStore, rules: MartRules, run_
 def start_charges_stream(spark: SparkSession, source_dir: str, charge_path: str, mart_root: str,
                          checkpoint: str, rules: MartRules = DEFAULT_RULES,
                          run_ts: dt.datetime | Callable[[int], dt.datetime] = DEFAULT_RUN_TS,
-                         max_files_per_trigger: int = 1, available_now: bool = True):
+                         max_files_per_trigger: int = 64, available_now: bool = True):
     """Start the stream over the files of ``charge_path``; returns the ``StreamingQuery``."""
     src = Sources(spark, source_dir)
     store = MartStore(spark, mart_root)
@@ -67,7 +68,7 @@ def start_charges_stream(spark: SparkSession, source_dir: str, charge_path: str,
 def charges_stream_load(spark: SparkSession, source_dir: str, mart_root: str | None = None,
                         charge_path: str | None = None, rules: MartRules = DEFAULT_RULES,
                         run_ts: dt.datetime | Callable[[int], dt.datetime] = DEFAULT_RUN_TS,
-                        max_files_per_trigger: int = 1) -> DataFrame:
+                        max_files_per_trigger: int = 64) -> DataFrame:
     """Consume every charge file available now, one run per micro-batch, and
     return the charges mart."""
     root = mart_root or new_work_dir(spark, "charges-stream")
