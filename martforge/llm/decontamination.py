@@ -152,7 +152,7 @@ def _finder(prefixes: Broadcast):
     return find
 
 
-def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window_words: int = 10, block_chars: int = 20_000_000) -> DataFrame:
+def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window_words: int = 10, block_chars: int = 5_000_000) -> DataFrame:
     """Where documents repeat windows of ``window_words`` consecutive words of
     benchmark items (all words of a shorter item).
 

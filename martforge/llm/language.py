@@ -110,7 +110,7 @@ class Vote:
 class LanguageModel:
     """The vote for a family, and the vote within each family."""
 
-    families: Vote
+    families: Vote | None
     languages: dict[str, Vote]
 
     @classmethod
@@ -129,6 +129,8 @@ class LanguageModel:
 
     def predict(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(languages, scores) of texts with a space on either side."""
+        if self.families is None:
+            return np.full(len(offsets) - 1, UNDETERMINED, object), np.zeros(len(offsets) - 1)
         data, bounds = data[offsets[0] : offsets[-1]], offsets - offsets[0]
         features = _features(data)
         family, score = self.families(features, bounds)
@@ -164,13 +166,13 @@ def train_language_model(labelled: DataFrame, rows_each: int = 300, most_chars:
     """Learn from at most ``rows_each`` texts of each language, of at most
     ``most_chars`` characters: those that come first in the order of a hash of
     doc_id. ``labelled`` needs doc_id, text and lang; rows without a text or a
-    language are left out."""
+    language are left out. Where none is left, the model calls every text ``und``."""
     usable = labelled.where((F.length("text") <= most_chars) & F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull())
     drawn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = usable.select("doc_id", "lang").withColumn("nth", F.row_number().over(drawn)).where(F.col("nth") <= rows_each)
     rows = labelled.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "lang")), "doc_id").sort("doc_id").collect()
     if not rows:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel(None, {})
     return LanguageModel.train([r.text for r in rows], [r.lang for r in rows])
 
 

@@ -45,8 +45,8 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str) -> None:
     """Encode whole texts, end each with id 0 and write them to a new folder.
 
     ``docs`` needs doc_id and text; other columns are ignored. NULL and empty
-    texts have the end id alone. file_start counts the ids before a document in
-    its file."""
+    texts have the end id alone. file_start counts the ids that its task has written
+    before a document."""
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     (ordered.mapInArrow(partial(_encode, path=tokenizer_file), "doc_id long, file_start long, tokens array<int>")
      .write.options(**ORC_OPTIONS).orc(path))
@@ -75,7 +75,7 @@ def token_positions(spark: SparkSession, path: str) -> DataFrame:
     rows = (read_tokens(spark, path).select("doc_id", "file_start", F.col("_metadata.file_name").alias("file"), "tokens")
             .mapInArrow(_checksums, "doc_id long, file_start long, file string, n_tokens long, ids_crc32 long"))
     sizes = (read_tokens(spark, path).groupBy(F.col("_metadata.file_name").alias("file"))
-             .agg(F.min_by(F.struct("doc_id", "file_start"), F.col("file_start")).alias("first"), F.max(F.col("file_start") + F.size("tokens")).alias("size")))
+             .agg(F.min_by(F.struct("doc_id", "file_start"), F.col("file_start")).alias("first"), (F.max(F.col("file_start") + F.size("tokens")) - F.min("file_start")).alias("size")))
     before = F.expr("coalesce(sum(size) over (order by first.doc_id nulls first, file rows between unbounded preceding and 1 preceding), 0)")
-    return (rows.join(sizes.select("file", before.alias("before")), "file")
+    return (rows.join(sizes.select("file", (before - F.col("first.file_start")).alias("before")), "file")
             .select("doc_id", (F.col("before") + F.col("file_start")).alias("start"), "n_tokens", "ids_crc32"))

@@ -1,9 +1,9 @@
 """Allow and block rules for URLs, carried over to their aliases.
 
 A rule names a host and the start of a path. URLs that no rule fits are judged
-by what they are equivalent to: redirects, canonical links and plain variants
-of an address connect URLs, and a block anywhere in such a group holds for all
-of it, unless a rule allows one of its members.
+by what they are equivalent to: redirects and canonical links connect URLs, and
+a block anywhere in such a group holds for all of it, unless a rule allows one
+of its members.
 """
 
 from __future__ import annotations
@@ -29,18 +29,25 @@ def url_path(url: str = "url") -> Column:
 
 
 def page_links(pages: DataFrame) -> DataFrame:
-    """(url, target): links that say two URLs are one page. They come from
-    canonical link tags and refresh redirects in html, and from address variants:
-    without fragment, tracking parameters and final slash, over https."""
-    tag = F.regexp_extract("html", r"""(?is)<(?:link\b[^>]*\brel\s*=\s*["']?canonical|meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh)\b[^>]*>""", 0)
-    address = F.regexp_extract(tag, r"""(?i)(?:href\s*=\s*["']?|url\s*=\s*["']?)([^"'\s>]+)""", 1)
-    site = F.regexp_extract("url", r"(?s)^.*?://[^/?#]*", 0)
-    stated = F.when(address.contains("://"), address).when(address.startswith("/") & ~address.startswith("//"), F.concat(site, address))
-    plain = F.col("url")
-    for pattern, put in ((r"(?s)#.*$", ""), (r"(?<=[?&])(?:utm_\w+|ref|fbclid|gclid)=[^&]*(?:&|$)", ""), (r"[?&]+$", ""), (r"(?<=[^/:])/$", ""), ("^http://", "https://")):
-        plain = F.regexp_replace(plain, pattern, put)
-    links = pages.where(F.col("url").contains("://")).select("url", F.explode(F.array(stated, plain)).alias("target"))
-    return links.where("target is not null and target <> url").distinct()
+    """(url, target): links that say two URLs are one page, from all canonical link
+    tags and refresh redirects of a page. Addresses are taken as seen from the
+    page; steps like ``../`` in them are kept as they are."""
+    tags = F.regexp_extract_all("html", F.lit(r"""(?is)<(?:link\b[^>]*\brel\s*=\s*["']?canonical|meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh)\b[^>]*>"""), F.lit(0))
+    found = pages.where(F.col("url").contains("://")).select("url", F.explode(tags).alias("tag"))
+    address = F.regexp_replace(F.regexp_extract("tag", r"""(?i)(?:\bhref\s*=\s*["']?|\burl\s*=\s*["']?)([^"'\s>]+)""", 1), "&amp;", "&")
+
+    def up_to(pattern: str) -> Column:
+        return F.regexp_extract("url", pattern, 0)
+
+    site = up_to(r"(?s)^.*?://[^/?#]*")
+    folder = F.coalesce(F.nullif(up_to(r"(?s)^.*?://[^/?#]*/(?:[^?#]*/)?"), F.lit("")), F.concat(site, F.lit("/")))
+    links = found.select("url", address.alias("address")).where("address <> '' AND address NOT LIKE '#%'").select(
+        "url", F.when(F.col("address").rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), F.col("address"))
+        .when(F.col("address").startswith("//"), F.concat(up_to("^[^:]*:"), "address"))
+        .when(F.col("address").startswith("/"), F.concat(site, "address"))
+        .when(F.col("address").startswith("?"), F.concat(up_to(r"(?s)^[^?#]*"), "address"))
+        .otherwise(F.concat(folder, "address")).alias("target"))
+    return links.where("target <> url").distinct()
 
 
 def fitting_rules(urls: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame:
