@@ -16,30 +16,37 @@ from martforge.session import materialize
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in a language that can be told, with that language as
-    their lang. Documents without a text or without letters go."""
+    their lang. Documents without a text or without letters go. All stay as they
+    are where no document has a text and a language to learn from."""
     model = language.train_language_model(docs)
+    if model.families is None:
+        return docs
     found = language.identify_languages(docs, model).where(f"lang_pred <> '{language.UNDETERMINED}'")
-    return docs.join(found.select("doc_id", "lang_pred"), "doc_id").withColumn("lang", found.lang_pred).select(docs.columns)
+    return docs.join(found, docs.doc_id == found.doc_id).select(*[found.lang_pred.alias(c) if c == "lang" else docs[c] for c in docs.columns])
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group with the same text but for white space."""
+    """Keep one document of each group with the same text but for white space. NULL
+    and empty texts are one group."""
     return docs.join(exact_duplicates.exact_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates. Documents without words
+    all stay."""
     return docs.join(near_duplicates.near_duplicate_groups(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that repeat no passage of a benchmark item."""
+    """Keep documents that repeat no passage of a benchmark item. Documents without
+    words all stay."""
     found = decontamination.benchmark_overlap(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all tokens in sequences of 2048."""
+    """Place all tokens in sequences of 2048. A document without text is one token,
+    its end."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack(packing.token_pieces(docs, tokenizer).drop("ids"))
 
