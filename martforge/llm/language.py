@@ -8,6 +8,7 @@ apart by weights that were trained on nothing else.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
@@ -143,6 +144,9 @@ class LanguageModel:
         return found, score
 
 
+_LABELLED = pa.schema([("text", pa.string()), ("lang", pa.string())])
+
+
 def _has_letter(text: str | None) -> bool:
     return any(map(str.isalpha, text or ""))
 
@@ -162,6 +166,14 @@ def _predictor(model: Broadcast):
     return predict
 
 
+def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Train in a task, whose memory is free again afterwards."""
+    rows = pa.Table.from_batches(batches, _LABELLED)
+    if len(rows):
+        model = LanguageModel.train(*(column.to_pylist() for column in rows.columns))
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], names=["model"])
+
+
 def train_language_model(labelled: DataFrame, rows_each: int = 300, most_chars: int = 20_000) -> LanguageModel:
     """Learn from at most ``rows_each`` texts of each language, of at most
     ``most_chars`` characters: those that come first in the order of a hash of
@@ -170,10 +182,9 @@ def train_language_model(labelled: DataFrame, rows_each: int = 300, most_chars:
     usable = labelled.where((F.length("text") <= most_chars) & F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull())
     drawn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = usable.select("doc_id", "lang").withColumn("nth", F.row_number().over(drawn)).where(F.col("nth") <= rows_each)
-    rows = labelled.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "lang")), "doc_id").sort("doc_id").collect()
-    if not rows:
-        return LanguageModel(None, {})
-    return LanguageModel.train([r.text for r in rows], [r.lang for r in rows])
+    rows = labelled.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "lang")), "doc_id")
+    trained = rows.repartition(1).sortWithinPartitions("doc_id", "lang", "text").select("text", "lang").mapInArrow(_train, "model binary").first()
+    return pickle.loads(trained.model) if trained else LanguageModel(None, {})
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
