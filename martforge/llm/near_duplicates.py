@@ -18,6 +18,7 @@ are far below the threshold.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,13 @@ SHINGLE_WORDS = 5
 #: At similarity 0.75 a pair misses this many equal sketch tokens of 64 with
 #: a chance of about 3 in a million.
 LEAST_EQUAL_TOKENS = 34
+#: Members of contested nodes are compared by longer sketches, too: 1,024 tokens
+#: of 4 bits, of which a pair at 0.75 misses this many with a like chance.
+LONG_TOKENS = 1024
+LEAST_EQUAL_LONG_TOKENS = 723
+_LONG_SEEDS = np.random.default_rng(7).integers(1, 2**63, (2, LONG_TOKENS), dtype=np.uint64) | np.uint64(1)
+#: How many of a byte's two 4-bit halves are zero.
+_ZERO_HALVES = np.array([(b >> 4 == 0) + (b & 15 == 0) for b in range(256)], np.uint8)
 _SEEDS = np.random.default_rng(6).integers(1, 2**63, (2, TOKENS), dtype=np.uint64) | np.uint64(1)
 _SKETCH = [f"sketch{i}" for i in range(4)]
 
@@ -89,6 +97,48 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [batch.column(0).slice(first, last - first), pa.ListArray.from_arrays(ends, items)], names=["doc_id", "items"])
 
 
+def _long_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        data, offsets = text_bytes(batch.column(1))
+        for first, last in blocks(offsets):
+            sets = shingle_sets(data, offsets[first : last + 1])
+            items, starts = np.concatenate(sets), np.cumsum([0, *map(len, sets)])[:-1]
+            halves = np.zeros((len(sets), LONG_TOKENS), np.uint8)
+            for k in range(LONG_TOKENS):
+                halves[:, k] = mix(np.minimum.reduceat((items ^ _LONG_SEEDS[0, k]) * _LONG_SEEDS[1, k], starts)) >> np.uint64(60)
+            sketches = halves[:, ::2] << 4 | halves[:, 1::2]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).slice(first, last - first), pa.array([row.tobytes() for row in sketches], pa.binary())], names=["rep", "sketch"])
+
+
+def _similar_members(batches: Iterator[pa.RecordBatch], least_equal: int, as_pairs: bool) -> Iterator[pa.RecordBatch]:
+    """Compare the held members of each node with one another and with the rest,
+    which follow them and are streamed. Gives pairs, or only who is in one."""
+    node, held = None, None
+    for batch in batches:
+        nodes, reps, groups = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(3))
+        holds = batch.column(3).to_numpy(zero_copy_only=False)
+        sketches = np.frombuffer(b"".join(batch.column(4).to_pylist()), np.uint8).reshape(len(batch), -1) if len(batch) else None
+        edges = [0, *(np.flatnonzero(nodes[1:] != nodes[:-1]) + 1).tolist(), len(nodes)]
+        found = []
+        for first, last in zip(edges, edges[1:]):
+            if first == last:
+                continue
+            if nodes[first] != node:
+                node, held = nodes[first], []
+            for at in range(first, last):
+                if holds[at]:
+                    held.append((reps[at], groups[at], sketches[at].copy()))
+            own = slice(first, last)
+            for rep, group, sketch in held:
+                apart = np.flatnonzero((groups[own] != group) & (~holds[own] | (reps[own] > rep))) + first
+                alike = apart[_ZERO_HALVES[sketches[apart] ^ sketch].sum(axis=1, dtype=np.int64) >= least_equal]
+                found.append(np.stack([np.minimum(reps[alike], rep), np.maximum(reps[alike], rep)]))
+        pairs = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
+        columns = np.unique(pairs, axis=1) if as_pairs else np.unique(pairs)[None]
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["a", "b"] if as_pairs else ["doc_id"])
+
+
 def _equal_tokens(a: str, b: str) -> Column:
     """How many of the 4-bit tokens in two sketches are equal."""
     parts = []
@@ -143,7 +193,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, trees: int = 20, s
     Documents outside a node's largest group are compared with the whole node if
     that takes at most ``small_node ** 2`` comparisons, or if they are at most
     ``small_node / 32``. Other nodes branch, up to ``levels`` times; what is left
-    then is compared whatever its size.
+    then is compared in blocks. Tasks compare sketches and put out only pairs that
+    are very probably links.
 
     A link can be missed in three ways. A pair at the threshold shares none of the
     ``trees`` first nodes with a chance of 0.25 ** trees, and its sketches rule it
@@ -174,7 +225,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, trees: int = 20, s
     links = _confirmed(near, docs, percent)
     groups = connected_components(links, "a", "b")
 
-    met = _pairs_in_nodes(nodes.select("node", "rep"), reps, groups, trees, small_node, levels)
+    met = _pairs_in_nodes(nodes.select("node", "rep"), reps, docs, groups, trees, small_node, levels)
     more = _confirmed(met, docs, percent)
     groups = connected_components(links.union(more), "a", "b")
 
@@ -183,27 +234,21 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, trees: int = 20, s
         "doc_id", "n_shingles", F.col("group").alias("component_id"), (F.col("group") == F.col("doc_id")).alias("kept"))
 
 
-def _pairs_in_nodes(nodes: DataFrame, reps: DataFrame, groups: DataFrame, trees: int, small_node: int, levels: int) -> DataFrame:
+def _pairs_in_nodes(nodes: DataFrame, reps: DataFrame, docs: DataFrame, groups: DataFrame, trees: int, small_node: int, levels: int) -> DataFrame:
     """Pairs of different groups that meet in a small node and have similar
     sketches. Nodes within one group are dropped, large ones branch."""
-    sketches = reps.select("rep", *_SKETCH)
-    found, rows = None, _with_groups(nodes, groups)
+    small, rows = None, _with_groups(nodes, groups)
     for level in range(levels + 1):
         sizes = (rows.groupBy("node", "group").agg(F.count(F.lit(1)).alias("n")).groupBy("node")
                  .agg(F.max_by("group", "n").alias("main"), F.sum("n").alias("size"), (F.sum("n") - F.max("n")).alias("others"))
-                 .where("others > 0").withColumn("is_small", F.expr(f"others * least(size, {32 * small_node}) <= {small_node ** 2}")).drop("size", "others"))
+                 .where("others > 0").withColumn("is_small", F.expr(f"others * least(size, {32 * small_node}) <= {small_node ** 2}")).drop("size"))
         live = materialize(rows.join(sizes, "node"), "nodes")
-        last = level == levels
-        small = (live if last else live.where("is_small")).join(sketches, "rep")
-        pairs = (small.where(F.col("group") != F.col("main")).alias("x")
-                 .join(small.alias("y"), (F.col("x.node") == F.col("y.node")) & (F.col("x.group") != F.col("y.group"))
-                       & (_equal_tokens("x", "y") >= LEAST_EQUAL_TOKENS))
-                 .select(F.least("x.rep", "y.rep").alias("a"), F.greatest("x.rep", "y.rep").alias("b")).distinct())
-        pairs = materialize(pairs, "met")
-        found = pairs if found is None else found.union(pairs)
         large = live.where("not is_small")
-        if last or large.isEmpty():
-            return found.distinct()
+        last = level == levels or large.isEmpty()
+        part = (live if last else live.where("is_small")).select("node", "rep", "group", "main", "others")
+        small = part if small is None else small.union(part)
+        if last:
+            break
         # A node chooses 4/3 tokens on average, so that a pair at similarity 3/4
         # stays together in one child on average, however deep the node is.
         second = F.pmod(F.xxhash64("node", F.lit(2)), F.lit(3)) == 0
@@ -211,3 +256,22 @@ def _pairs_in_nodes(nodes: DataFrame, reps: DataFrame, groups: DataFrame, trees:
         chosen = F.explode(F.array_distinct(F.when(second, F.array(choice(0), choice(1))).otherwise(F.array(choice(0)))))
         rows = (large.select("node", "rep", "group", chosen.alias("chosen")).join(reps.select("rep", "tokens"), "rep")
                 .select(F.xxhash64("node", "chosen", F.element_at("tokens", F.col("chosen"))).alias("node"), "rep", "group"))
+
+    # A task holds the members outside the main group. Where even the last level
+    # leaves too many, each of several blocks holds a share and sees all members.
+    count = f"(1 + (others - 1) div {max(small_node, 32)})"
+    members = small.selectExpr("*", f"explode(sequence(0L, {count} - 1)) AS block").select(
+        F.xxhash64("node", "block").alias("node"), "rep", "group",
+        F.expr(f"group <> main AND pmod(xxhash64(rep), {count}) = block").alias("held"))
+
+    def similar(sketches: DataFrame, least_equal: int, as_pairs: bool) -> DataFrame:
+        together = members.join(sketches, "rep").select("node", "rep", "group", "held", "sketch").repartition("node")
+        found = together.sortWithinPartitions("node", F.desc("held"), "rep").mapInArrow(
+            partial(_similar_members, least_equal=least_equal, as_pairs=as_pairs), "a long, b long" if as_pairs else "doc_id long")
+        return found.distinct()
+
+    short = reps.select("rep", F.unhex(F.concat(*[F.lpad(F.hex(s), 16, "0") for s in _SKETCH])).alias("sketch"))
+    wanted = materialize(similar(short, LEAST_EQUAL_TOKENS, False), "wanted")
+    texts = _without_most_others(docs, wanted).join(wanted, "doc_id", "left_semi")
+    long = materialize(texts.mapInArrow(_long_sketches, "rep long, sketch binary"), "sketches")
+    return similar(long, LEAST_EQUAL_LONG_TOKENS, True)
