@@ -21,7 +21,7 @@ from martforge.plans.changes import CHANGED_TABLES, read_next_extract, with_chan
 from martforge.plans.charges import CHARGES_LOAD_SQL, build_charges
 from martforge.plans.diagnoses import DIAGNOSES_LOAD_SQL, build_diagnoses
 from martforge.plans.drugs import DRUGS_WATERMARK_LOAD_SQL, build_drugs
-from martforge.plans.nightly import INCREMENTAL, load_all, run_patients_and_codes
+from martforge.plans.nightly import INCREMENTAL, REFRESHED, load_all, run_patients_and_codes
 from martforge.plans.patients import admitted_patient_ids
 from martforge.plans.visits import VISITS_LOAD_SQL, build_visits
 from martforge.rules import DEFAULT_RULES, DEFAULT_RUN_TS, MartRules
@@ -162,6 +162,12 @@ def correct_marts(src: Sources, extract: DataFrame, store: MartStore, run_id: in
     return run.report()
 
 
+def load_two_runs(src: Sources, extract: DataFrame, store: MartStore, run_id: int, rules: MartRules = DEFAULT_RULES) -> None:
+    """The run before ``run_id`` over the sources, and ``run_id`` a day later over their changes."""
+    load_all(src, store, run_id - 1, DEFAULT_RUN_TS, rules)
+    load_all(with_changes(src, extract)[1], store, run_id, DEFAULT_RUN_TS + dt.timedelta(days=1), rules)
+
+
 def mart_correction_run(spark: SparkSession, source_dir: str, mart_root: str | None = None, run_id: int = 2,
                         run_ts: dt.datetime = DEFAULT_RUN_TS + dt.timedelta(days=1), rules: MartRules = DEFAULT_RULES) -> DataFrame:
     """Correct the marts under ``mart_root`` by the next extract. Without a folder,
@@ -173,6 +179,32 @@ def mart_correction_run(spark: SparkSession, source_dir: str, mart_root: str | N
     return correct_marts(src, read_next_extract(spark, source_dir), store, run_id, run_ts, rules)
 
 
+def undo_run(store: MartStore, run_id: int) -> DataFrame:
+    """Undo a run and report each mart's rows before and after. The sources play no
+    part in it, so a bad extract can't either."""
+    def sizes(name: str) -> DataFrame:
+        out = None
+        for mart in (*REFRESHED, *INCREMENTAL):
+            df = store.read_full(mart) if mart in REFRESHED else store.read(mart)
+            part = df.agg(F.count(F.lit(1)).alias(name)).withColumn("mart", F.lit(mart))
+            out = part if out is None else out.unionByName(part)
+        return out
+
+    before = sizes("rows_before")  # reads the folders of now, whatever counts later
+    store.undo(run_id)
+    return before.join(sizes("rows_after"), "mart").select("mart", "rows_before", "rows_after")
+
+
+def mart_rollback_run(spark: SparkSession, source_dir: str, mart_root: str | None = None, run_id: int = 2,
+                      rules: MartRules = DEFAULT_RULES) -> DataFrame:
+    """Undo the latest run of the marts under ``mart_root``. Without a folder, two
+    runs are loaded first, the second over the sources after the next extract."""
+    store = MartStore(spark, mart_root or new_work_dir(spark, "marts"))
+    if mart_root is None:
+        load_two_runs(Sources(spark, source_dir), read_next_extract(spark, source_dir), store, run_id, rules)
+    return undo_run(store, run_id)
+
+
 # ---------------------------------------------------------------- reference SQL
 
 def _changed_table_sql(name: str) -> str:

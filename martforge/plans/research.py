@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.operators.relational import role_lookup
+from martforge.plans.changes import read_next_extract
 from martforge.plans.charges import CHARGES_LOAD_SQL
+from martforge.plans.corrections import load_two_runs
 from martforge.plans.diagnoses import DIAGNOSES_LOAD_SQL
 from martforge.plans.drugs import DRUGS_WATERMARK_LOAD_SQL, resolve_labels
 from martforge.plans.nightly import load_all
@@ -107,6 +109,29 @@ def _export(spark: SparkSession, tables: dict[str, DataFrame], target: str) -> D
     return out
 
 
+FEEDS = {"visits": "sch_set_id", "charges": "chg_id", "diagnoses": "tpg_id"}
+
+
+def deliver_feeds(store: MartStore, warehouse: MartStore, run_id: int) -> DataFrame:
+    """Write the feed rows of a run that belong to a visit into the research
+    warehouse, one table for each feed, and count them by encounter.
+
+    Charges and diagnoses under a fallback key stay behind. Delivering a run again
+    replaces its rows."""
+    keys = store.read("visits", upto=run_id).select("encounter_key").distinct()
+    with warehouse.at_once():
+        for mart in FEEDS:
+            warehouse.write_run(mart, store.delta(mart, run_id).join(keys, "encounter_key", "left_semi"), run_id)
+    items = None
+    for mart, column in FEEDS.items():
+        part = warehouse.delta(mart, run_id).select("encounter_key", F.lit(mart).alias("feed"), F.col(column).alias("item"))
+        items = part if items is None else items.unionByName(part)
+    known = store.read("visits", before=run_id).select("encounter_key", F.lit(True).alias("known")).distinct()
+    return (items.distinct().groupBy("encounter_key")
+            .agg(*[F.count_if(F.col("feed") == mart).alias("visit_sets" if mart == "visits" else mart) for mart in FEEDS])
+            .join(known, "encounter_key", "left").withColumn("known", F.coalesce("known", F.lit(False))))
+
+
 # ---------------------------------------------------------------- queries
 
 def _stored_events(spark: SparkSession, source_dir: str, mart_root: str | None, rules: MartRules) -> dict[str, DataFrame]:
@@ -123,6 +148,17 @@ def omop_event_export(spark: SparkSession, source_dir: str, mart_root: str | Non
     return _export(spark, _stored_events(spark, source_dir, mart_root, rules), target or new_work_dir(spark, "events"))
 
 
+def research_feed_delivery(spark: SparkSession, source_dir: str, mart_root: str | None = None, target: str | None = None,
+                           run_id: int = 2, rules: MartRules = DEFAULT_RULES) -> DataFrame:
+    """Deliver a run's new visits, charges and diagnoses to the research warehouse
+    under ``target``. Without a mart folder, two runs are loaded first, the second
+    over the sources after the next extract."""
+    store = MartStore(spark, mart_root or new_work_dir(spark, "marts"))
+    if mart_root is None:
+        load_two_runs(Sources(spark, source_dir), read_next_extract(spark, source_dir), store, run_id, rules)
+    return deliver_feeds(store, MartStore(spark, target or new_work_dir(spark, "research")), run_id)
+
+
 def deidentified_research_export(spark: SparkSession, source_dir: str, mart_root: str | None = None, target: str | None = None,
                                  secret: bytes | None = None, rules: MartRules = DEFAULT_RULES) -> DataFrame:
     """Export the same events without identity. The secret may also come from the

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_bag, rows_of_spark
 from conftest import sf_dir
-from martforge.plans import corrections
+from martforge.plans import corrections, research
 from martforge.plans.changes import read_next_extract, with_changes
 from martforge.plans.nightly import INCREMENTAL, REFRESHED, load_all
 from martforge.rules import DEFAULT_RULES
@@ -123,11 +123,26 @@ def test_a_stopped_correction_can_be_repeated(spark, scratch, monkeypatch):
     assert sorted(corrections.correct_marts(src, extract, store, 2, SECOND).collect()) == first
     assert contents(store, dated=True) == after
 
-    store.undo(2)
+    undone = {r.mart: (r.rows_before, r.rows_after) for r in corrections.undo_run(store, 2).collect()}
+    assert undone == {m: (len(after[m]) if m in after else len(before[m]), len(before[m])) for m in before}
     store.undo(2)
     assert contents(MartStore(spark, store.root), INCREMENTAL + REFRESHED, dated=True) == before
 
 
+def test_feeds_are_delivered_once(spark, scratch):
+    """The next run brings a visit of patient 1 with a charge, and a charge without a visit."""
+    visit = {**TABLES["schedule"][0], "sch_id": 9, "sch_set_id": 9, "appt_ts": TS(2021, 4, 1, 9)}
+    charge = {**TABLES["charge"][0], "chg_id": 200, "sch_id": 9, "proc_ts": TS(2021, 4, 1, 9)}
+    late = {**TABLES["charge"][0], "chg_id": 201, "proc_ts": TS(2021, 3, 1, 12)}
+    src, extract = tiny_sources(spark, [("schedule", visit), ("charge", charge), ("charge", late), ("charge", {**charge, "chg_id": 202, "sch_id": None})])
+    store, warehouse = (MartStore(spark, os.path.join(scratch, name)) for name in ("feeds", "warehouse"))
+    corrections.load_two_runs(src, extract, store, 2)
+    for _ in range(2):
+        rows = sorted((r.visit_sets, r.charges, r.diagnoses, r.known) for r in research.deliver_feeds(store, warehouse, 2).collect())
+        assert rows == [(0, 1, 0, True), (1, 1, 1, False)]
+        assert {m: warehouse.read(m).count() for m in research.FEEDS} == {"visits": 1, "charges": 2, "diagnoses": 1}
+
+
 def test_a_failed_refresh_leaves_the_old_mart(spark, scratch):
     src, _ = tiny_sources(spark, CHANGES)
     store = MartStore(spark, os.path.join(scratch, "refresh"))
