@@ -3,7 +3,8 @@
 Every entity gets a surrogate drawn with a secret key from its kind and value,
 so one person or number has the same surrogate in all documents. Surrogates
 look like what they replace: same length and punctuation of numbers, valid
-check digits, same script and gender of names.
+check digits, same script and gender of names. A name that follows a title is
+replaced wherever the document repeats it, with or without the title.
 
 A check over the whole corpus keeps surrogates distinct: an entity whose
 surrogate is taken, or is a real value of the corpus, draws again. That is
@@ -42,6 +43,8 @@ NAME_PARTS = {
               {"male": ["νος", "δης", "τος", "ρης"], "female": ["νη", "ρα", "λια", "τη"], "family": ["ίδης", "άκης", "όγλου", "έας"]}),
 }
 
+#: First names with these last letters are taken for female where no title tells.
+_FEMALE_ENDS = "aeаяαη"
 _GENDER = {title: gender for gender, titles in TITLES.items() for title in titles}
 _TITLE = "|".join(sorted(_GENDER, key=len, reverse=True))
 _WORD = r"[^\W\d_]+(?:[-'’][^\W\d_]+)*"
@@ -51,6 +54,9 @@ _KEY_ID = r"AKIA[0-9A-Z]{16}\b"
 _SECRET_NAME = r"(?i:password|passwd|secret|token|api[_-]?key)[\"']?\s*[=:]\s*[\"']?"
 _SECRET = r"[0-9A-Za-z_+/-]{8,}"
 _IP = rf"(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\w)"
+_IPV6 = r"(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\w:])"
+_IBAN = r"[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?!\w)"
+_SSN = r"(?!000|666|9\d\d)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\w-])"
 _LOCAL_PHONE = r"\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}"
 #: A card number in its usual groups, not one that starts in the number before.
 _CARD_GROUPS = r"(?:\d{13,19}|\d{4}[ -](?:\d{4}[ -]\d{4}[ -]\d{1,7}|\d{6}[ -]\d{5}))(?!\w|[ -]\d{4}(?!\w))"
@@ -64,6 +70,9 @@ _ENTITY = re.compile(
     rf"|\b(?P<key_id>{_KEY_ID})"
     rf"|\b{_SECRET_NAME}(?P<secret>{_SECRET})"
     rf"|(?<![\w.])(?P<ip>{_IP})"
+    rf"|(?<![\w:.])(?P<ipv6>{_IPV6})"
+    rf"|(?<!\w)(?P<iban>{_IBAN})"
+    rf"|(?<![\w-])(?P<ssn>{_SSN})"
     rf"|(?<![\w+])(?P<phone>\+\d{{1,3}}[ .-]?\(?\d{{1,4}}\)?[ .-]?\d{{2,4}}(?:[ .-]?{_NO_NEXT_NUMBER}\d{{2,4}}){{1,3}}|{_LOCAL_PHONE})(?!\w)"
     rf"|(?<!\w)(?P<card>\d(?:[ -]?\d){{12}}(?:[ -]?{_NO_NEXT_NUMBER}\d){{0,6}})(?!\w)"
     rf"|\b(?P<title>{_TITLE})\b\.? (?P<name>{_NAME_WORD}(?: {_NAME_WORD}){{0,2}})")
@@ -81,12 +90,15 @@ class Entity:
 
 
 def find_entities(text: str) -> list[Entity]:
-    """The entities of a text in their order."""
-    found = []
+    """The entities of a text in their order. A name whose title tells no gender
+    has the kind ``any``. Card and account numbers need valid check digits."""
+    found, names = [], {}
     for m in _ENTITY.finditer(text) if _MAY_HAVE.search(text) else ():
         if not m["name"]:
             kind, raw = m.lastgroup, m[m.lastgroup]
-            value = re.sub(r"\D", "", raw) if kind in ("phone", "card") else raw.lower() if kind == "email" else raw
+            value = re.sub(r"\D", "", raw) if kind in ("phone", "card", "ssn") else raw.lower() if kind in ("email", "ipv6") else raw.replace(" ", "") if kind == "iban" else raw
+            if kind == "card" and _luhn(value) or kind == "iban" and _iban_rest(value) != 1:
+                continue
             found.append(Entity(kind, value, *m.span(kind)))
             continue
         words = []
@@ -94,13 +106,26 @@ def find_entities(text: str) -> list[Entity]:
             if not word[0][0].isupper() and word[0][0].lower() != word[0][0].upper():
                 break
             words.append(word)
-        gender = _GENDER[m["title"]]
-        if gender == "any" and words:
-            gender = "female" if words[0][0][-1] in "aeаяαη" else "male"
         for i, word in enumerate(words):
-            kind = "family" if i == len(words) - 1 else gender
+            kind = "family" if i == len(words) - 1 else _GENDER[m["title"]]
             found.append(Entity(kind, word[0].lower(), m.start("name") + word.start(), m.start("name") + word.end()))
-    return found
+            if len(word[0]) > 1 and names.get(word[0], "any") == "any":
+                names[word[0]] = kind
+    return sorted([*found, *_repeated(text, names, found)], key=lambda e: e.start) if names else found
+
+
+def _repeated(text: str, names: dict[str, str], found: list[Entity]) -> Iterator[Entity]:
+    """Other mentions of the names, written as they were after the title."""
+    places, at = found, 0
+    for m in re.finditer(rf"(?<![\w@.+-])(?:{'|'.join(map(re.escape, sorted(names, key=len, reverse=True)))})(?![\w@]|-\w)", text):
+        while at < len(places) and places[at].end <= m.start():
+            at += 1
+        if at == len(places) or places[at].start >= m.end():
+            yield Entity(names[m[0]], m[0].lower(), *m.span())
+
+
+def _likely_gender(name: str) -> str:
+    return "female" if name[-1] in _FEMALE_ENDS else "male"
 
 
 class Draw:
@@ -130,6 +155,11 @@ def _luhn(digits: str) -> int:
     return sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(digits))) % 10
 
 
+def _iban_rest(value: str) -> int:
+    """The remainder that is 1 for a valid account number."""
+    return int("".join(str(int(c, 36)) for c in value[4:] + value[:4])) % 97
+
+
 def _script(word: str) -> str | None:
     code = ord(word[0])
     return "latin" if code < 0x250 else "greek" if 0x370 <= code < 0x400 else "cyrillic" if 0x400 <= code < 0x530 else None
@@ -144,6 +174,13 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         syllables, endings = NAME_PARTS[script]
         stem = "".join(syllables[draw.below(len(syllables))] for _ in range(2 + attempt))
         return stem + endings[kind][draw.below(len(endings[kind]))]
+    if kind == "ipv6":
+        return "".join("123456789abcdef"[draw.below(15)] if c != ":" else c for c in value)
+    if kind == "iban":
+        body = "".join(map(draw.like, value[4:]))
+        return f"{value[:2]}{98 - _iban_rest(f'{value[:2]}00{body}'):02}{body}"
+    if kind == "ssn":
+        return f"{1 + draw.below(665):03}{1 + draw.below(99):02}{1 + draw.below(9999):04}"
     if kind == "ip":
         return ".".join(str(1 + draw.below(254)) for _ in range(4))
     if kind == "email":
@@ -161,20 +198,22 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
 
 
 def _in_format(raw: str, kind: str, new: str) -> str:
-    if kind in ("phone", "card"):
-        digits = iter(new)
-        return re.sub(r"\d", lambda _: next(digits), raw)
+    if kind in ("phone", "card", "ssn", "iban"):
+        signs = iter(new)
+        return re.sub(r"[0-9A-Z]", lambda _: next(signs), raw)
     if kind in ("email", "male", "female", "family"):
         return new.upper() if len(raw) > 1 and raw.isupper() else new if kind == "email" else new[0].upper() + new[1:]
     return new
 
 
-def replace_entities(text: str, key: bytes, attempts: dict[tuple[str, str], int]) -> tuple[str, int]:
-    """(text with surrogates, number of entities replaced)"""
+def replace_entities(text: str, key: bytes, draws: dict[tuple[str, str], tuple[str, int]]) -> tuple[str, int]:
+    """(text with surrogates, number of entities replaced). ``draws`` has the kind
+    and attempt of entities that the corpus has settled otherwise."""
     parts, at, found = [], 0, find_entities(text)
     for e in found:
-        new = surrogate(key, e.kind, e.value, attempts.get((e.kind, e.value), 0))
-        parts += [text[at : e.start], _in_format(text[e.start : e.end], e.kind, new)]
+        kind, attempt = draws.get((e.kind, e.value)) or (_likely_gender(e.value) if e.kind == "any" else e.kind, 0)
+        new = surrogate(key, kind, e.value, attempt)
+        parts += [text[at : e.start], _in_format(text[e.start : e.end], kind, new)]
         at = e.end
     return "".join([*parts, text[at:]]), len(found)
 
@@ -205,8 +244,20 @@ def _draw(row: tuple, key: bytes) -> list[tuple]:
 
 def _change(row: tuple, key: bytes) -> list[tuple]:
     doc_id, text, redrawn = row
-    attempts = {(r["kind"], r["value"]): r["attempt"] for r in redrawn or ()}
-    return [(doc_id, None, 0) if text is None else (doc_id, *replace_entities(text, key, attempts))]
+    draws = {(r["kind"], r["value"]): (r["drawn_as"], r["attempt"]) for r in redrawn or ()}
+    return [(doc_id, None, 0) if text is None else (doc_id, *replace_entities(text, key, draws))]
+
+
+def _with_genders(entities: DataFrame) -> DataFrame:
+    """Add drawn_as: the kind, or for a first name whose title tells no gender the
+    one that most other titles before it tell, and told (whether they do)."""
+    told = (entities.where("kind IN ('male', 'female')").groupBy("value", "kind").count().groupBy("value")
+            .agg(F.max_by("kind", F.struct("count", "kind")).alias("gender")))
+    likely = F.when(F.substring("value", -1, 1).isin(*_FEMALE_ENDS), "female").otherwise("male")
+    untold = F.col("kind") == "any"
+    first_names = entities.where(untold).join(told, "value", "left").select(
+        "doc_id", "kind", "value", F.coalesce("gender", likely).alias("drawn_as"), F.col("gender").isNotNull().alias("told"))
+    return entities.where(~untold).select("doc_id", "kind", "value", F.col("kind").alias("drawn_as"), F.lit(False).alias("told")).union(first_names)
 
 
 def _redrawn(entities: DataFrame, key: bytes) -> DataFrame:
@@ -229,8 +280,9 @@ def _redrawn(entities: DataFrame, key: bytes) -> DataFrame:
 
 
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
-    """Replace e-mail addresses, phone and card numbers, IP addresses, access
-    keys, secrets and names after a title: doc_id, text and n_entities.
+    """Replace e-mail addresses, phone, card, account and social security numbers,
+    IP addresses, access keys, secrets, and names that stand after a title
+    somewhere in the document: doc_id, text and n_entities.
 
     ``docs`` needs doc_id (unique) and text; other columns are ignored. The same
     ``key`` gives the same surrogates for the same corpus; who has it can link
@@ -238,7 +290,9 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     without entities stays as it is."""
     docs = docs.select("doc_id", "text")
     entities = materialize(docs.mapInArrow(_by_row(_list, _FOUND), "doc_id long, kind string, value string"), "found")
-    later = (entities.join(_redrawn(entities, key), ["kind", "value"]).groupBy("doc_id")
-             .agg(F.collect_list(F.struct("kind", "value", "attempt")).alias("redrawn")))
+    named = materialize(_with_genders(entities), "named")
+    redrawn = _redrawn(named.select(F.col("drawn_as").alias("kind"), "value"), key).withColumnRenamed("kind", "drawn_as")
+    later = (named.join(redrawn, ["drawn_as", "value"], "left").where("told OR attempt > 0").groupBy("doc_id")
+             .agg(F.collect_list(F.struct("kind", "value", "drawn_as", F.coalesce("attempt", F.lit(0)).alias("attempt"))).alias("redrawn")))
     return docs.join(materialize(later, "redrawn"), "doc_id", "left").mapInArrow(
         _by_row(partial(_change, key=key), _CHANGED), "doc_id long, text string, n_entities long")
