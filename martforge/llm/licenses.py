@@ -5,7 +5,8 @@ unknown class apart. It is trained on the notices below, on damaged copies of
 them, and on sentences that use the same words for something else. The least
 probability it must reach is calibrated on copies it was not trained on. A
 prediction counts only if the paragraph also has most words of a notice of the
-predicted family.
+predicted family. Where a paragraph names several licences, its clauses are
+classified on their own, too.
 
 Every n-gram the model knows contains a root that all notices share, so a
 paragraph without such a root is unknown and only the others are classified.
@@ -23,33 +24,58 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 UNKNOWN = "unknown"
-#: Usual notices by licence family, in short and long forms.
+#: Usual notices by licence family, in short and long forms. Each family also has
+#: its SPDX tags (below) as notices.
 NOTICES = {
-    "apache-2.0": ["Licensed under the Apache License, Version 2.0.", "Apache License Version 2.0, January 2004",
+    "apache-2.0": ["Licensed under the Apache License, Version 2.0.", "Apache License Version 2.0, January 2004", "the Apache License 2.0",
                    "You may not use this file except in compliance with the License. You may obtain a copy of the License at apache.org/licenses/LICENSE-2.0."],
-    "mit": ["Released under the MIT License.", "Licensed under the MIT license.", "The MIT License (MIT)",
+    "mit": ["Released under the MIT License.", "Licensed under the MIT license.", "The MIT License (MIT)", "the MIT license",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction."],
-    "bsd": ["Licensed under the BSD 3-Clause License.", "This code is released under a BSD-style license.",
+    "isc": ["Released under the ISC License.", "the ISC license",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."],
+    "bsd": ["Licensed under the BSD 3-Clause License.", "This code is released under a BSD-style license.", "the BSD license",
             "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met."],
-    "gpl": ["This work is licensed under the GNU General Public License, version 3.", "Licensed under the GPL v2 or later license.",
+    "gpl": ["This work is licensed under the GNU General Public License, version 3.", "Licensed under the GPL v2 or later license.", "the GPL license",
             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation."],
+    "agpl": ["This work is licensed under the GNU Affero General Public License, version 3.", "Licensed under the AGPL license.",
+             "You can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation."],
     "lgpl": ["Licensed under the GNU Lesser General Public License, version 2.1.", "This library is released under the LGPL license."],
     "mpl-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "Licensed under the MPL 2.0 license."],
-    "cc-by": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "cc-by-sa": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "cc-by-nc": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "epl": ["This program is made available under the terms of the Eclipse Public License 2.0.", "Licensed under the EPL 2.0 license.", "the Eclipse Public License 2.0"],
+    "cc0": ["Licensed under CC0 1.0 Universal.", "Released under the CC0 license.", "This work is licensed under a Creative Commons Zero 1.0 Universal License."],
     "all-rights-reserved": ["All rights reserved.", "Copyright 2020 by the author. All rights reserved.", "© The Press. All rights reserved.", "All rights reserved worldwide.",
                             "All rights reserved. No part of this work may be reproduced without written permission of the publisher."],
-    UNKNOWN: ["He lost his driving license last year.", "The restaurant has no license to sell wine.", "You need permission to enter the building.",
-              "A fishing license is sold at the harbour.", "The warranty covers two years of use.", "She was licensed as a doctor in the spring.",
-              "All rights reserved by the licensed dealer.", "The king had all rights reserved for his family.",
-              "Fishing rights reserved for members are listed at the harbour.", "The treaty left all rights reserved to the states untouched.",
-              "They gave up all the rights reserved to the crown.", "She lists the rights reserved to tenants.", "Permission was granted by the mayor.", "The software license costs ten dollars a month.",
-              "Water is free for redistribution among the fields.", "Please read the license before you install the program."],
 }
+#: What the terms of the Creative Commons licences are called.
+CC_TERMS = {"by": "Attribution", "nc": "NonCommercial", "nd": "NoDerivatives", "sa": "ShareAlike"}
+for _terms in ("by", "by-sa", "by-nc", "by-nd", "by-nc-sa", "by-nc-nd"):
+    NOTICES[f"cc-{_terms}"] = [f"Licensed under CC {_terms.upper()} 4.0.", f"This work is licensed under a Creative Commons "
+                               f"{'-'.join(CC_TERMS[term] for term in _terms.split('-'))} 4.0 International License."]
+SPDX_TAGS = {
+    "apache-2.0": ["Apache-2.0"], "mit": ["MIT"], "isc": ["ISC"], "bsd": ["BSD-2-Clause", "BSD-3-Clause"], "gpl": ["GPL-2.0-only", "GPL-3.0-or-later"],
+    "agpl": ["AGPL-3.0-only", "AGPL-3.0-or-later"], "lgpl": ["LGPL-2.1-only", "LGPL-3.0-or-later"], "mpl-2.0": ["MPL-2.0"], "epl": ["EPL-2.0"], "cc0": ["CC0-1.0"],
+    **{family: [f"{family.upper()}-4.0"] for family in NOTICES if family.startswith("cc-")},
+}
+for _family, _tags in SPDX_TAGS.items():
+    NOTICES[_family] += [f"SPDX-License-Identifier: {tag}" for tag in _tags]
+#: Sentences that use the same words for something else.
+NOTICES[UNKNOWN] = [
+    "He lost his driving license last year.", "The restaurant has no license to sell wine.", "You need permission to enter the building.",
+    "A fishing license is sold at the harbour.", "The warranty covers two years of use.", "She was licensed as a doctor in the spring.",
+    "All rights reserved by the licensed dealer.", "The king had all rights reserved for his family.",
+    "Fishing rights reserved for members are listed at the harbour.", "The treaty left all rights reserved to the states untouched.",
+    "They gave up all the rights reserved to the crown.", "She lists the rights reserved to tenants.", "Permission was granted by the mayor.",
+    "The software license costs ten dollars a month.", "Water is free for redistribution among the fields.", "Please read the license before you install the program."]
+#: More of them, by who does what: the model never sees those of the last three people, on which it is calibrated.
+PEOPLE = ["The owner", "A teacher", "Our neighbour", "The city", "This company", "My sister", "The pilot", "An agency", "The museum"]
+DEEDS = ["renewed the license in May", "asked for permission to build a wall", "sells a license for every boat", "is licensed to carry passengers",
+         "planned the redistribution of land", "has the first rows and all rights reserved to members", "got a public license for the market", "needs general permission to film",
+         "lost a license under the old law", "wrote about the version of the license that was never signed"]
 ROOTS = ["licen", "permission", "redistribut", "rights reserved"]
-FEATURES = 1 << 12
-COPIES = 24
+#: Between two licences of one paragraph.
+CLAUSE_END = r"(?i)\s+(?:and|or|and/or)\s+(?=(?:the|under|a|an)\b)|;\s+|(?<=\w\w[.])\s+(?=\p{Lu})"
+FEATURES = 1 << 13
+COPIES = 12
 
 
 def words(text: Column) -> Column:
@@ -86,15 +112,20 @@ def _names() -> Column:
 
 def train_license_model(spark: SparkSession) -> LicenseModel:
     """Fit the regression on damaged copies of the notices, each without about
-    an eighth of its words; every fourth copy is kept for the calibration."""
-    rows = [F.struct(F.lit(float(i)).alias("label"), F.lit(text).alias("text")) for i, texts in enumerate(NOTICES.values()) for text in texts]
-    notices = spark.range(0, 1, 1, 1).select(F.inline(F.array(*rows))).select("label", words(F.col("text")).alias("words"))
-    copies = notices.select("label", "words", F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1))).alias("copy"))
+    an eighth of its words. Sentences with other meanings that the model has not
+    seen give the least probability that counts."""
+    unknown = float(list(NOTICES).index(UNKNOWN))
+    rows = [(float(i), text, False) for i, texts in enumerate(NOTICES.values()) for text in texts]
+    rows += [(unknown, f"{who} {deed}.", who in PEOPLE[-3:]) for who in PEOPLE for deed in DEEDS]
+    notices = spark.range(0, 1, 1, 1).select(F.inline(F.array(*[
+        F.struct(F.lit(label).alias("label"), F.lit(text).alias("text"), F.lit(held).alias("held")) for label, text, held in rows])))
+    notices = notices.select("label", "held", words(F.col("text")).alias("words"))
+    copies = notices.select("label", "held", "words", F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1))).alias("copy"))
     kept = F.filter("words", lambda w, i: (F.col("copy") == 0) | (F.pmod(F.xxhash64(w, i, F.col("copy")), F.lit(8)) != 0))
-    copies = copies.select("label", "copy", ngrams(kept).alias("ngrams")).where(F.size("ngrams") > 0)
+    copies = copies.select("label", "held", ngrams(kept).alias("ngrams")).where(F.size("ngrams") > 0)
     features = HashingTF(numFeatures=FEATURES, binary=True, inputCol="ngrams", outputCol="features")
-    regression = LogisticRegression(regParam=0.002, maxIter=60).fit(features.transform(copies.where("copy % 4 <> 3")))
-    others = _scored(copies.where((F.col("copy") % 4 == 3) & (F.col("label") == list(NOTICES).index(UNKNOWN))), regression)
+    regression = LogisticRegression(regParam=0.002, maxIter=60).fit(features.transform(copies.where("NOT held")))
+    others = _scored(copies.where("held"), regression)
     return LicenseModel(regression, max(0.5, others.agg(F.percentile("best.chance", F.lit(0.99))).first()[0]))
 
 
@@ -105,12 +136,16 @@ def license_paragraphs(docs: DataFrame, model: LicenseModel) -> DataFrame:
     root = rf"(?i)(?:{'|'.join(ROOTS)})".replace(" ", r"[^\p{L}\p{N}]+")
     joined = F.regexp_replace("text", r"(?<![.:!?;\s])[ \t]*\r?\n(?=[^\s])", " ")
     paragraphs = (docs.where(F.col("text").rlike(root)).select("doc_id", F.posexplode(F.split(joined, r"\s*\n\s*")).alias("paragraph", "text"))
-                  .where(F.col("text").rlike(root)).withColumn("words", words(F.col("text"))).withColumn("ngrams", ngrams(F.col("words"))))
+                  .where(F.col("text").rlike(root)))
+    clauses = F.filter(F.split("text", CLAUSE_END), lambda c: c.rlike(root))
+    parts = F.when(F.size(clauses) > 1, F.concat(F.array("text"), clauses)).otherwise(F.array("text"))
+    paragraphs = (paragraphs.withColumn("part", F.explode(parts)).withColumn("words", words(F.col("part")))
+                  .withColumn("ngrams", ngrams(F.col("words"))).drop("part"))
     notices = F.create_map(*(part for family, texts in NOTICES.items() for part in (
         F.lit(family), F.array(*(F.array_distinct(words(F.lit(text))) for text in texts)))))
     alike = F.exists(F.element_at(notices, F.col("best.family")), lambda n: F.size(F.array_intersect(n, "words")) >= 0.75 * F.size(n))
     return (_scored(paragraphs, model.regression).where((F.col("best.chance") >= model.least) & alike)
-            .select("doc_id", "paragraph", F.col("best.family").alias("family"), F.col("best.chance").alias("score"), "text"))
+            .groupBy("doc_id", "paragraph", F.col("best.family").alias("family")).agg(F.max("best.chance").alias("score"), F.first("text").alias("text")))
 
 
 def document_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
@@ -118,6 +153,6 @@ def document_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
     n_paragraphs that state one. ``docs`` needs doc_id (unique) and text; other
     columns are ignored. NULL and empty texts have none."""
     found = (license_paragraphs(docs, model).groupBy("doc_id")
-             .agg(F.array_sort(F.collect_set("family")).alias("licenses"), F.count(F.lit(1)).alias("n_paragraphs")))
+             .agg(F.array_sort(F.collect_set("family")).alias("licenses"), F.count_distinct("paragraph").alias("n_paragraphs")))
     return docs.select("doc_id").join(found, "doc_id", "left").select(
         "doc_id", F.coalesce("licenses", F.array().cast("array<string>")).alias("licenses"), F.coalesce("n_paragraphs", F.lit(0)).alias("n_paragraphs"))
