@@ -108,35 +108,75 @@ def _long_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 halves[:, k] = mix(np.minimum.reduceat((items ^ _LONG_SEEDS[0, k]) * _LONG_SEEDS[1, k], starts)) >> np.uint64(60)
             sketches = halves[:, ::2] << 4 | halves[:, 1::2]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(first, last - first), pa.array([row.tobytes() for row in sketches], pa.binary())], names=["rep", "sketch"])
+                [batch.column(0).slice(first, last - first), pa.array([row.tobytes() for row in sketches], pa.binary()),
+                 pa.array([own.tobytes() for own in sets], pa.binary())], names=["rep", "sketch", "items"])
+
+
+def _linked(own: np.ndarray, others: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which of the full sets ``others`` reach the similarity to ``own``."""
+    items, sizes = np.concatenate(others), np.array(list(map(len, others)))
+    at = np.searchsorted(own, items)
+    common = np.add.reduceat((own[np.minimum(at, len(own) - 1)] == items).astype(np.int64), np.cumsum(sizes) - sizes)
+    return 100 * common >= percent * (len(own) + sizes - common)
+
+
+def _members_alike(batches: Iterator[pa.RecordBatch], least_equal: int) -> Iterator[pa.RecordBatch]:
+    """Who has a similar sketch to a member of another group in some node."""
+    found: set[int] = set()
+    for rep, others, _, _ in _comparisons(batches, least_equal):
+        found.update(others.tolist(), [rep])
+        if len(found) > 10_000:
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], names=["doc_id"])
+            found = set()
+    yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], names=["doc_id"])
+
+
+def _links(batches: Iterator[pa.RecordBatch], least_equal: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """Links between groups, confirmed on full sets: in each node, those that
+    connect members which no link before does."""
+    node, parents = None, {}
+
+    def root(member: int) -> int:
+        while (parent := parents.get(member, member)) != member:
+            member = parent
+        return member
+
+    for rep, others, (now, own), sets in _comparisons(batches, least_equal):
+        if now != node:
+            node, parents = now, {}
+        found = []
+        for at in range(0, len(others), 256):
+            for other in others[at : at + 256][_linked(own, sets[at : at + 256], percent)].tolist():
+                ends = sorted((root(rep), root(other)))
+                if ends[0] != ends[1]:
+                    parents[ends[1]] = ends[0]
+                    found.append((rep, other))
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=["a", "b"])
 
 
-def _similar_members(batches: Iterator[pa.RecordBatch], least_equal: int, as_pairs: bool) -> Iterator[pa.RecordBatch]:
+def _comparisons(batches: Iterator[pa.RecordBatch], least_equal: int) -> Iterator[tuple]:
     """Compare the held members of each node with one another and with the rest,
-    which follow them and are streamed. Gives pairs, or only who is in one."""
-    node, held = None, None
+    which follow them and are streamed: a held member, those of other groups with
+    a similar sketch, the node and the member's full set, and their full sets."""
+    node, held = None, []
     for batch in batches:
-        nodes, reps, groups = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(3))
-        holds = batch.column(3).to_numpy(zero_copy_only=False)
-        sketches = np.frombuffer(b"".join(batch.column(4).to_pylist()), np.uint8).reshape(len(batch), -1) if len(batch) else None
+        if not len(batch):
+            continue
+        nodes, reps, groups, holds = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(4))
+        sketches = np.frombuffer(b"".join(batch.column(4).to_pylist()), np.uint8).reshape(len(batch), -1)
+        sets = [np.frombuffer(s, np.uint64) for s in batch.column(5).to_pylist()] if batch.num_columns > 5 else [None] * len(batch)
         edges = [0, *(np.flatnonzero(nodes[1:] != nodes[:-1]) + 1).tolist(), len(nodes)]
-        found = []
         for first, last in zip(edges, edges[1:]):
-            if first == last:
-                continue
             if nodes[first] != node:
                 node, held = nodes[first], []
-            for at in range(first, last):
-                if holds[at]:
-                    held.append((reps[at], groups[at], sketches[at].copy()))
+            held += [(int(reps[at]), groups[at], sketches[at].copy(), sets[at]) for at in range(first, last) if holds[at]]
             own = slice(first, last)
-            for rep, group, sketch in held:
+            for rep, group, sketch, items in held:
                 apart = np.flatnonzero((groups[own] != group) & (~holds[own] | (reps[own] > rep))) + first
                 alike = apart[_ZERO_HALVES[sketches[apart] ^ sketch].sum(axis=1, dtype=np.int64) >= least_equal]
-                found.append(np.stack([np.minimum(reps[alike], rep), np.maximum(reps[alike], rep)]))
-        pairs = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
-        columns = np.unique(pairs, axis=1) if as_pairs else np.unique(pairs)[None]
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["a", "b"] if as_pairs else ["doc_id"])
+                if len(alike):
+                    yield rep, reps[alike], (node, items), [sets[at] for at in alike]
 
 
 def _equal_tokens(a: str, b: str) -> Column:
@@ -193,8 +233,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, trees: int = 20, s
     Documents outside a node's largest group are compared with the whole node if
     that takes at most ``small_node ** 2`` comparisons, or if they are at most
     ``small_node / 32``. Other nodes branch, up to ``levels`` times; what is left
-    then is compared in blocks. Tasks compare sketches and put out only pairs that
-    are very probably links.
+    then is compared in blocks. Tasks compare sketches, then full sets, and
+    put out only links that join what was apart.
 
     A link can be missed in three ways. A pair at the threshold shares none of the
     ``trees`` first nodes with a chance of 0.25 ** trees, and its sketches rule it
@@ -225,8 +265,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, trees: int = 20, s
     links = _confirmed(near, docs, percent)
     groups = connected_components(links, "a", "b")
 
-    met = _pairs_in_nodes(nodes.select("node", "rep"), reps, docs, groups, trees, small_node, levels)
-    more = _confirmed(met, docs, percent)
+    more = _links_in_nodes(nodes.select("node", "rep"), reps, docs, groups, percent, trees, small_node, levels)
     groups = connected_components(links.union(more), "a", "b")
 
     members = signed.select("doc_id", *keys).join(firsts, keys, "left").withColumn("rep", F.coalesce("rep", "doc_id"))
@@ -234,9 +273,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, trees: int = 20, s
         "doc_id", "n_shingles", F.col("group").alias("component_id"), (F.col("group") == F.col("doc_id")).alias("kept"))
 
 
-def _pairs_in_nodes(nodes: DataFrame, reps: DataFrame, docs: DataFrame, groups: DataFrame, trees: int, small_node: int, levels: int) -> DataFrame:
-    """Pairs of different groups that meet in a small node and have similar
-    sketches. Nodes within one group are dropped, large ones branch."""
+def _links_in_nodes(nodes: DataFrame, reps: DataFrame, docs: DataFrame, groups: DataFrame, percent: int, trees: int, small_node: int,
+                    levels: int) -> DataFrame:
+    """Links that join different groups, between sets that meet in a small node.
+    Nodes within one group are dropped, large ones branch."""
     small, rows = None, _with_groups(nodes, groups)
     for level in range(levels + 1):
         sizes = (rows.groupBy("node", "group").agg(F.count(F.lit(1)).alias("n")).groupBy("node")
@@ -264,14 +304,14 @@ def _pairs_in_nodes(nodes: DataFrame, reps: DataFrame, docs: DataFrame, groups:
         F.xxhash64("node", "block").alias("node"), "rep", "group",
         F.expr(f"group <> main AND pmod(xxhash64(rep), {count}) = block").alias("held"))
 
-    def similar(sketches: DataFrame, least_equal: int, as_pairs: bool) -> DataFrame:
-        together = members.join(sketches, "rep").select("node", "rep", "group", "held", "sketch").repartition("node")
-        found = together.sortWithinPartitions("node", F.desc("held"), "rep").mapInArrow(
-            partial(_similar_members, least_equal=least_equal, as_pairs=as_pairs), "a long, b long" if as_pairs else "doc_id long")
-        return found.distinct()
+    def together(sketches: DataFrame) -> DataFrame:
+        columns = ["node", "rep", "group", "held", *sketches.drop("rep").columns]
+        return members.join(sketches, "rep").select(columns).repartition("node").sortWithinPartitions("node", F.desc("held"), "rep")
 
     short = reps.select("rep", F.unhex(F.concat(*[F.lpad(F.hex(s), 16, "0") for s in _SKETCH])).alias("sketch"))
-    wanted = materialize(similar(short, LEAST_EQUAL_TOKENS, False), "wanted")
+    wanted = together(short).mapInArrow(partial(_members_alike, least_equal=LEAST_EQUAL_TOKENS), "doc_id long").distinct()
+    wanted = materialize(wanted, "wanted")
     texts = _without_most_others(docs, wanted).join(wanted, "doc_id", "left_semi")
-    long = materialize(texts.mapInArrow(_long_sketches, "rep long, sketch binary"), "sketches")
-    return similar(long, LEAST_EQUAL_LONG_TOKENS, True)
+    full = materialize(texts.mapInArrow(_long_sketches, "rep long, sketch binary, items binary"), "sketches")
+    found = partial(_links, least_equal=LEAST_EQUAL_LONG_TOKENS, percent=percent)
+    return materialize(together(full).mapInArrow(found, "a long, b long"), "links")
