@@ -109,6 +109,11 @@ MART_SCHEMAS: dict[str, T.StructType] = {
         "is_ordering string, proc_cd string, proc_name string, proc_cat string, "
         "proc_group_cat string, proc_key bigint, sch_activity string, run_date timestamp_ntz"
     ),
+    "orders": _schema(
+        "obr_set_id bigint, orc_set_id bigint, pat_id bigint, order_date date, prs_id bigint, "
+        "cpt_code string, hsp_code string, cpt_desc string, ordering_provider_id bigint, "
+        "order_create_ts timestamp_ntz, encounter_key string, run_date timestamp_ntz"
+    ),
     "visits": _schema(
         "pat_id bigint, appt_date date, sch_set_id bigint, appt_ts timestamp_ntz, "
         "activity string, activity_desc string, sch_loc bigint, provider_id bigint, "

@@ -1,6 +1,6 @@
 """Mart storage: Parquet folders, one for each mart and run.
 
-* Full-refresh marts (patients, codes) are written whole by every run; the last
+* Full-refresh marts (patients, codes, orders) are written whole by every run; the last
   one written counts.
 * Insert-only marts (visits, charges, diagnoses, drugs) consist of the rows of
   all runs. A job compares with every run but its own, so it never overwrites
@@ -34,6 +34,7 @@ RUN_COLUMN = "run_id"
 SORT_COLUMNS: dict[str, tuple[str, ...]] = {
     "patients": ("pat_id",),
     "codes": ("prs_id",),
+    "orders": ("pat_id", "order_date"),
     "visits": ("pat_id", "appt_date"),
     "charges": ("pat_id", "appt_date"),
     "diagnoses": ("pat_id", "appt_date"),

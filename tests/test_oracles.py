@@ -7,7 +7,7 @@ import pytest
 
 from compare import assert_same_bag, rows_of_duck, rows_of_spark
 from conftest import duck_for, sf_dir
-from martforge.plans import (changes, charges, codes, corrections, diagnoses, drugs, nightly, patients, quality, research, summaries,
+from martforge.plans import (changes, charges, codes, corrections, diagnoses, drugs, nightly, orders, patients, quality, research, summaries,
                              visits, warehouse_refresh)
 
 CASES = {
@@ -87,6 +87,8 @@ CASES = {
     "schedule_view_rebuild": (visits.schedule_view_rebuild, visits.SCHEDULE_VIEW_REBUILD_SQL),
     "visit_responsible_providers": (charges.visit_responsible_providers, charges.VISIT_RESPONSIBLE_PROVIDERS_SQL),
     "mart_correction_run": (corrections.mart_correction_run, corrections.MART_CORRECTION_RUN_SQL),
+    "orders_mart_refresh": (orders.orders_mart_refresh, orders.ORDERS_MART_SQL),
+    "order_completion": (orders.order_completion, orders.ORDER_COMPLETION_SQL),
     "omop_event_export": (research.omop_event_export, research.OMOP_EVENT_EXPORT_SQL),
     "warehouse_refresh_impact": (warehouse_refresh.warehouse_refresh_impact, warehouse_refresh.WAREHOUSE_REFRESH_IMPACT_SQL),
     "future_dated_records": (quality.future_dated_records, quality.FUTURE_DATED_RECORDS_SQL),
