@@ -179,6 +179,45 @@ def mart_correction_run(spark: SparkSession, source_dir: str, mart_root: str | N
     return correct_marts(src, read_next_extract(spark, source_dir), store, run_id, run_ts, rules)
 
 
+def misplaced_charges(charges: DataFrame, visits: DataFrame) -> DataFrame:
+    """Loaded charges under no key of a visit of their own patient, although the
+    patient has a visit that day: its key, and its appointment set if there is one."""
+    visits = visits.where("encounter_key IS NOT NULL")
+    owners = visits.select("encounter_key", F.col("pat_id").alias("_owner")).distinct()
+    misplaced = (charges.select("chg_id", "pat_id", "appt_date", "encounter_key").distinct().join(owners, "encounter_key", "left")
+                 .groupBy("chg_id", "pat_id", "appt_date")
+                 .agg(F.bool_or(F.coalesce(F.col("_owner") == F.col("pat_id"), F.lit(False))).alias("_own"),
+                      F.bool_or(F.col("_owner").isNotNull()).alias("wrong_patient")).where("NOT _own"))
+    days = visits.groupBy("pat_id", "appt_date", "encounter_key").agg(
+        F.count_distinct("sch_set_id").alias("visit_sets"), F.min("sch_set_id").alias("_set"))
+    return misplaced.join(days, ["pat_id", "appt_date"]).select(
+        "chg_id", "pat_id", "appt_date", "encounter_key", "visit_sets", F.expr("CASE WHEN visit_sets = 1 THEN _set END").alias("sch_set_id"), "wrong_patient")
+
+
+def relink_charges(src: Sources, store: MartStore, run_id: int, run_ts: dt.datetime, rules: MartRules = DEFAULT_RULES) -> DataFrame:
+    """Give misplaced charges the key of their patient's visit that day, bring the
+    diagnoses into line, and return these charges. Nothing else of a charge changes."""
+    charges = store.read("charges", before=run_id)
+    found = materialize(misplaced_charges(charges, store.read("visits")), "misplaced")
+    moved = charges.drop("encounter_key").join(found.select("chg_id", "encounter_key"), "chg_id")
+    run = Correction(src, src, {}, store, run_id, run_ts, rules)
+    with store.at_once():
+        run._correct("charges", found.select("chg_id"), moved)
+        run.diagnoses()
+    return found
+
+
+def charge_visit_relink_run(spark: SparkSession, source_dir: str, mart_root: str | None = None, run_id: int = 2,
+                            run_ts: dt.datetime = DEFAULT_RUN_TS + dt.timedelta(days=1), rules: MartRules = DEFAULT_RULES) -> DataFrame:
+    """Relink the charges of the marts under ``mart_root``. Without a folder, the
+    marts are loaded first."""
+    src = Sources(spark, source_dir)
+    store = MartStore(spark, mart_root or new_work_dir(spark, "marts"))
+    if mart_root is None:
+        load_all(src, store, run_id - 1, DEFAULT_RUN_TS, rules)
+    return relink_charges(src, store, run_id, run_ts, rules)
+
+
 def undo_run(store: MartStore, run_id: int) -> DataFrame:
     """Undo a run and report each mart's rows before and after. The sources play no
     part in it, so a bad extract can't either."""
@@ -230,3 +269,13 @@ def _difference_sql(mart: str, load: str) -> str:
 
 MART_CORRECTION_RUN_SQL = "\nUNION ALL\n".join(_difference_sql(mart, load) for mart, load in (
     ("visits", VISITS_LOAD_SQL), ("charges", CHARGES_LOAD_SQL), ("diagnoses", DIAGNOSES_LOAD_SQL), ("drugs", DRUGS_WATERMARK_LOAD_SQL)))
+
+CHARGE_VISIT_RELINK_RUN_SQL = f"""
+WITH v AS (SELECT * FROM ({VISITS_LOAD_SQL}) WHERE encounter_key IS NOT NULL), c AS ({CHARGES_LOAD_SQL}),
+own AS (SELECT DISTINCT c.chg_id FROM c JOIN v ON v.encounter_key = c.encounter_key AND v.pat_id = c.pat_id),
+m AS (SELECT chg_id, pat_id, appt_date, max(encounter_key IN (SELECT encounter_key FROM v)) AS wrong_patient
+  FROM c WHERE chg_id NOT IN (SELECT chg_id FROM own) GROUP BY ALL)
+SELECT m.chg_id, m.pat_id, m.appt_date, max(v.encounter_key) AS encounter_key, count(DISTINCT v.sch_set_id) AS visit_sets,
+  CASE WHEN count(DISTINCT v.sch_set_id) = 1 THEN max(v.sch_set_id) END AS sch_set_id, m.wrong_patient
+FROM m JOIN v ON v.pat_id = m.pat_id AND v.appt_date = m.appt_date GROUP BY m.chg_id, m.pat_id, m.appt_date, m.wrong_patient
+"""

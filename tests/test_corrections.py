@@ -143,6 +143,26 @@ def test_feeds_are_delivered_once(spark, scratch):
         assert {m: warehouse.read(m).count() for m in research.FEEDS} == {"visits": 1, "charges": 2, "diagnoses": 1}
 
 
+def test_relinked_charges_stay(spark, scratch):
+    """Charge 103 names no appointment; charge 104 names one of the other patient."""
+    stray = {**TABLES["charge"][0], "chg_id": 104, "sch_id": 2}
+    late = {**TABLES["charge"][3], "proc_ts": TS(2021, 3, 2, 12)}
+    src, extract = tiny_sources(spark, [("charge", stray), ("charge", late)])
+    src = with_changes(src, extract)[1]
+    store = MartStore(spark, os.path.join(scratch, "relinked"))
+    load_all(src, store, 1, FIRST)
+    before = {r.chg_id: r.asDict() for r in store.read("charges").collect()}
+    keys = {r.pat_id: r.encounter_key for r in store.read("visits").collect()}
+    found = {r.chg_id: (r.encounter_key, r.visit_sets, r.sch_set_id, r.wrong_patient) for r in corrections.relink_charges(src, store, 2, SECOND).collect()}
+    assert found == {103: (keys[2], 1, 2, False), 104: (keys[1], 1, 1, True)}
+    for chg_id, (key, *_) in found.items():
+        before[chg_id]["encounter_key"] = key
+    assert {r.chg_id: r.asDict() for r in store.read("charges").collect()} == before
+    # charge 102 was done the day before its appointment, so there are three patient-days
+    assert {(r.pat_id, r.appt_date.day, r.encounter_key) for r in store.read("diagnoses").collect()} == {(1, 1, keys[1]), (2, 1, keys[2]), (2, 2, keys[2])}
+    assert corrections.relink_charges(src, store, 3, THIRD).collect() == []
+
+
 def test_a_failed_refresh_leaves_the_old_mart(spark, scratch):
     src, _ = tiny_sources(spark, CHANGES)
     store = MartStore(spark, os.path.join(scratch, "refresh"))

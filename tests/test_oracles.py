@@ -89,6 +89,7 @@ CASES = {
     "mart_correction_run": (corrections.mart_correction_run, corrections.MART_CORRECTION_RUN_SQL),
     "orders_mart_refresh": (orders.orders_mart_refresh, orders.ORDERS_MART_SQL),
     "order_completion": (orders.order_completion, orders.ORDER_COMPLETION_SQL),
+    "charge_visit_relink_run": (corrections.charge_visit_relink_run, corrections.CHARGE_VISIT_RELINK_RUN_SQL),
     "omop_event_export": (research.omop_event_export, research.OMOP_EVENT_EXPORT_SQL),
     "warehouse_refresh_impact": (warehouse_refresh.warehouse_refresh_impact, warehouse_refresh.WAREHOUSE_REFRESH_IMPACT_SQL),
     "future_dated_records": (quality.future_dated_records, quality.FUTURE_DATED_RECORDS_SQL),
