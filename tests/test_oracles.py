@@ -7,7 +7,7 @@ import pytest
 
 from compare import assert_same_bag, rows_of_duck, rows_of_spark
 from conftest import duck_for, sf_dir
-from martforge.plans import (changes, charges, codes, corrections, diagnoses, drugs, nightly, orders, patients, quality, research, summaries,
+from martforge.plans import (changes, charges, codes, corrections, diagnoses, drugs, gaps, nightly, orders, patients, quality, research, summaries,
                              visits, warehouse_refresh)
 
 CASES = {
@@ -90,6 +90,8 @@ CASES = {
     "orders_mart_refresh": (orders.orders_mart_refresh, orders.ORDERS_MART_SQL),
     "order_completion": (orders.order_completion, orders.ORDER_COMPLETION_SQL),
     "charge_visit_relink_run": (corrections.charge_visit_relink_run, corrections.CHARGE_VISIT_RELINK_RUN_SQL),
+    "drugs_without_visit_reasons": (gaps.drugs_without_visit_reasons, gaps.DRUGS_WITHOUT_VISIT_REASONS_SQL),
+    "diagnosis_capture_gaps": (gaps.diagnosis_capture_gaps, gaps.DIAGNOSIS_CAPTURE_GAPS_SQL),
     "omop_event_export": (research.omop_event_export, research.OMOP_EVENT_EXPORT_SQL),
     "warehouse_refresh_impact": (warehouse_refresh.warehouse_refresh_impact, warehouse_refresh.WAREHOUSE_REFRESH_IMPACT_SQL),
     "future_dated_records": (quality.future_dated_records, quality.FUTURE_DATED_RECORDS_SQL),
