@@ -142,7 +142,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, shard_rows: int =
     rows = -(-tasks // columns)
     shards = shards.selectExpr("*", f"pmod(xxhash64(ids), {rows}) AS row", f"explode(sequence(0L, {columns - 1}L)) AS column")
     blocks = blocks.selectExpr("*", f"explode(sequence(0L, {rows - 1}L)) AS row", f"pmod(xxhash64(query_ids), {columns}) AS column")
-    found = shards.join(blocks, ["row", "column"]).select("ids", "matrix", "query_ids", "queries").mapInArrow(
+    # Copies of the blocks are many times what they were packed from, so their size is
+    # underestimated: without the hint they would be broadcast through Spark's driver.
+    found = shards.join(blocks.hint("merge"), ["row", "column"]).select("ids", "matrix", "query_ids", "queries").mapInArrow(
         partial(_search, k=k), "query_id long, vec_id long, score long").distinct()
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -107,3 +107,11 @@ def test_most_vectors_are_never_scored_in_full():
     exact = data @ data[3]
     exact[3] = -(10**9)
     assert scores.tolist() == sorted(exact.tolist(), reverse=True)[:5] and exact[at].tolist() == scores.tolist()
+
+
+def test_copies_of_query_blocks_are_never_broadcast(spark):
+    """They grow with queries times tasks, which no single machine may have to hold."""
+    data = top_k_search.grid_components(table(spark, list(enumerate(vectors(300, 8, 6)))))
+    found = top_k_search.top_k(data, data.where("vec_id % 50 = 0"))
+    assert len(found.collect()) == 30
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
