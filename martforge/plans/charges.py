@@ -94,6 +94,18 @@ def diagnosis_slots(charge: DataFrame, topog: DataFrame) -> DataFrame:
     )
 
 
+def new_charges(charge: DataFrame, patients: DataFrame, prior: DataFrame | None, rules: MartRules) -> DataFrame:
+    """Source rows of the finalised charges that the prior mart lacks.
+
+    Only ids are compared with the history. The few that are new then select
+    their rows, so a load doesn't shuffle and sort every charge ever made."""
+    if prior is None or prior.isEmpty():
+        return charge
+    ids = new_rows(finalised_charges(charge, patients, rules).select("chg_id"), prior, ["chg_id"]).distinct()
+    ids = materialize(ids.withColumnRenamed("chg_id", "_new"), "charges-new")
+    return charge.join(ids, F.col("chg_id").eqNullSafe(F.col("_new")), "left_semi")
+
+
 def build_charges(charge: DataFrame, schedule: DataFrame, topog: DataFrame, patients: DataFrame,
                   codes: DataFrame, visits: DataFrame, prior: DataFrame | None,
                   rules: MartRules = DEFAULT_RULES,
@@ -102,7 +114,7 @@ def build_charges(charge: DataFrame, schedule: DataFrame, topog: DataFrame, pati
 
     Every ``chg_id`` stands once in ``charge``, so the rows are distinct if codes
     and visits are; these are narrower than the result."""
-    new = new_rows(finalised_charges(charge, patients, rules), prior, ["chg_id"])
+    new = finalised_charges(new_charges(charge, patients, prior, rules), patients, rules)
     billable = (codes.where(F.col("is_billing") == "Y")
                 .select(F.col("prs_id").alias("_code"), "cpt_code", "cpt_desc", "proc_name", "proc_cat").distinct())
     visit_cols = visits.select(

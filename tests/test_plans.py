@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import sf_dir
-from martforge.plans import charges, codes, drugs, patients, quality, visits
+from martforge.plans import charges, codes, drugs, nightly, patients, quality, visits
+from martforge.sources.marts import MartStore
 from martforge.sources.tables import SourceSchemaError, Sources
 
 PLANNED = {
@@ -50,6 +51,16 @@ def test_loads_scan_their_fact_table_once(spark, load, table):
     assert plan_text(load(spark, sf_dir("sf0.01"))).count(f"/{table}.parquet") == 1
 
 
+def test_later_charges_loads_compare_only_ids_with_the_history(spark, tmp_path):
+    loaded = nightly.load_charges(spark, sf_dir("sf0.001"), str(tmp_path)).where("chg_id IS NOT NULL")
+    src, store = Sources(spark, sf_dir("sf0.001")), MartStore(spark, str(tmp_path))
+    delta = charges.build_charges(src.charge, src.schedule, src.topog, store.read_full("patients"), store.read_full("codes"),
+                                  store.read("visits"), loaded.where("chg_id % 2 = 0"))
+    assert "LeftAnti" not in plan_text(delta)
+    expected = loaded.where("chg_id % 2 = 1")
+    assert expected.count() and not delta.exceptAll(expected).count() and not expected.exceptAll(delta).count()
+
+
 def test_history_floor_is_pushed_to_the_scan(spark):
     text = plan_text(charges.finalised_charges_query(spark, sf_dir("sf0.01")))
     scan = [line for line in text.splitlines() if "PushedFilters" in line and "proc_ts" in line]
