@@ -122,8 +122,10 @@ def build_charges(charge: DataFrame, schedule: DataFrame, topog: DataFrame, pati
         F.col("activity").alias("_activity"), F.col("sch_loc").alias("_sch_loc"),
         F.col("provider_id").alias("_provider"), F.col("encounter_key").alias("_vkey"))
     visit_cols = visit_cols.repartition("_vset").distinct()  # one shuffle serves this and the join
-    bridged = visit_bridge(new.join(billable, F.col("prs_id") == F.col("_code"), "inner"), schedule)
-    enriched = left_join_skipping_nulls(bridged, visit_cols, [("_set", "_vset")], "chg_id")
+    # The code's texts join last, so that no shuffle carries them.
+    billed = new.join(billable.select("_code"), F.col("prs_id") == F.col("_code"), "left_semi")
+    enriched = left_join_skipping_nulls(visit_bridge(billed, schedule), visit_cols, [("_set", "_vset")], "chg_id")
+    enriched = enriched.join(billable, F.col("prs_id") == F.col("_code"), "inner")
     enriched = role_lookup(enriched, topog, "tpg_id", "diag_code",
                            {slot: f"diag_code{i}" for i, slot in enumerate(SLOTS, start=1)})
     return enriched.select(

@@ -61,6 +61,15 @@ def test_later_charges_loads_compare_only_ids_with_the_history(spark, tmp_path):
     assert expected.count() and not delta.exceptAll(expected).count() and not expected.exceptAll(delta).count()
 
 
+def test_charges_are_shuffled_without_the_texts_of_their_codes(spark, tmp_path):
+    nightly.load_charges(spark, sf_dir("sf0.001"), str(tmp_path))
+    src, store = Sources(spark, sf_dir("sf0.001")), MartStore(spark, str(tmp_path))
+    text = plan_text(charges.build_charges(src.charge, src.schedule, src.topog, store.read_full("patients"), store.read_full("codes"),
+                                           store.read("visits").hint("merge"), None))
+    shuffled = [part for part in text.split("\n\n") if ") Exchange" in part and "chg_id" in part]
+    assert shuffled and not any("cpt_desc" in part for part in shuffled)
+
+
 def test_history_floor_is_pushed_to_the_scan(spark):
     text = plan_text(charges.finalised_charges_query(spark, sf_dir("sf0.01")))
     scan = [line for line in text.splitlines() if "PushedFilters" in line and "proc_ts" in line]
