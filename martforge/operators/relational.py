@@ -16,6 +16,13 @@ from pyspark.sql import functions as F
 from martforge.functions.text import col_of, match_key, sql_name
 from martforge.session import materialize
 
+#: Stored bytes of a table of which one task gets the rows. In memory, sorted and
+#: joined with texts, they take some forty times as much.
+TASK_BYTES = 8 * 1024 * 1024
+
+#: What Spark takes as the size of rows that it can't measure.
+UNKNOWN_SIZE = 2 ** 63 - 1
+
 
 def prefix_key(c: Column | str, n: int) -> Column:
     """Key of the first ``n`` characters, ignoring case and trailing blanks.
@@ -111,13 +118,30 @@ def sequence_within(df: DataFrame, keys: Sequence[str], order: Sequence[str],
             .drop("_pid", "_local", "_opid", "_off", *[f"_o_{k}" for k in keys]))
 
 
+def dealt(df: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
+    """``df`` dealt by ``keys`` over as many tasks as the stored size of ``table`` asks
+    for, where ``table`` is the one that most of its rows come from.
+
+    Adaptive execution merges partitions until each has 64 MB as shuffled. Of
+    wide rows that is far more in memory, and the more the larger the tables are.
+    It keeps a number of partitions that is given. Small tables, and those
+    of unknown size, are left to it."""
+    spark = df.sparkSession
+    stored = table._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(stored.apply(i).stats().sizeInBytes() for i in range(stored.size()))
+    tasks = -(-size // TASK_BYTES)
+    if tasks <= spark.sparkContext.defaultParallelism or size >= UNKNOWN_SIZE:
+        return df
+    return df.repartition(max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions"))), *keys)
+
+
 def new_rows(candidates: DataFrame, prior: DataFrame | None, keys: Sequence[str]) -> DataFrame:
     """Insert-only load step: the candidates whose key is absent from the
     prior mart. Plain equality, so a NULL key never matches and its row is
     always new. No prior mart means everything is new."""
     if prior is None:
         return candidates
-    return candidates.join(prior.select(*keys).distinct(), list(keys), "left_anti")
+    return candidates.join(prior.select(*keys), list(keys), "left_anti")
 
 
 def role_lookup(df: DataFrame, dim: DataFrame, dim_key: str, dim_value: str,

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from martforge.functions.clinical import (charge_fallback_key, day_of, hours_between,
                                           micros_between, month_start, sql_ts, ts_literal)
 from martforge.functions.text import equals_any, match_key
-from martforge.operators.relational import left_join_skipping_nulls, new_rows, role_lookup, unpivot_slots
+from martforge.operators.relational import dealt, left_join_skipping_nulls, new_rows, role_lookup, unpivot_slots
 from martforge.plans.codes import CODES_MART_SQL
 from martforge.plans.patients import PATIENTS_MART_SQL, admitted_patient_ids, build_patients
 from martforge.plans.visits import (CAPTURED_VISIT_SETS_SQL, VISITS_LOAD_SQL, _marts, _visits,
@@ -94,16 +94,14 @@ def diagnosis_slots(charge: DataFrame, topog: DataFrame) -> DataFrame:
     )
 
 
-def new_charges(charge: DataFrame, patients: DataFrame, prior: DataFrame | None, rules: MartRules) -> DataFrame:
+def new_charges(charge: DataFrame, patients: DataFrame, prior: DataFrame, rules: MartRules) -> DataFrame:
     """Source rows of the finalised charges that the prior mart lacks.
 
     Only ids are compared with the history. The few that are new then select
     their rows, so a load doesn't shuffle and sort every charge ever made."""
-    if prior is None or prior.isEmpty():
-        return charge
     ids = new_rows(finalised_charges(charge, patients, rules).select("chg_id"), prior, ["chg_id"]).distinct()
     ids = materialize(ids.withColumnRenamed("chg_id", "_new"), "charges-new")
-    return charge.join(ids, F.col("chg_id").eqNullSafe(F.col("_new")), "left_semi")
+    return materialize(charge.join(ids, F.col("chg_id").eqNullSafe(F.col("_new")), "left_semi"), "charges-new")
 
 
 def build_charges(charge: DataFrame, schedule: DataFrame, topog: DataFrame, patients: DataFrame,
@@ -114,24 +112,30 @@ def build_charges(charge: DataFrame, schedule: DataFrame, topog: DataFrame, pati
 
     Every ``chg_id`` stands once in ``charge``, so the rows are distinct if codes
     and visits are; these are narrower than the result."""
-    new = finalised_charges(new_charges(charge, patients, prior, rules), patients, rules)
+    if prior is not None and not prior.isEmpty():
+        charge = new_charges(charge, patients, prior, rules)
+        schedule = schedule.join(charge.select("sch_id"), "sch_id", "left_semi")
+    new = finalised_charges(charge, patients, rules)
     billable = (codes.where(F.col("is_billing") == "Y")
                 .select(F.col("prs_id").alias("_code"), "cpt_code", "cpt_desc", "proc_name", "proc_cat").distinct())
     visit_cols = visits.select(
         F.col("sch_set_id").alias("_vset"), F.col("appt_ts").alias("_appt_ts"),
         F.col("activity").alias("_activity"), F.col("sch_loc").alias("_sch_loc"),
         F.col("provider_id").alias("_provider"), F.col("encounter_key").alias("_vkey"))
-    visit_cols = visit_cols.repartition("_vset").distinct()  # one shuffle serves this and the join
+    visit_cols = dealt(visit_cols.repartition("_vset"), schedule, "_vset").distinct()  # one shuffle serves this and the join
+    # Revisions meet the visits first: they are narrower than charges, which then move once.
+    revisions = schedule.select(F.col("sch_id").alias("_rev"), F.col("sch_set_id").alias("_set"))
+    revisions = left_join_skipping_nulls(revisions, visit_cols, [("_set", "_vset")], "_rev")
     # The code's texts join last, so that no shuffle carries them.
     billed = new.join(billable.select("_code"), F.col("prs_id") == F.col("_code"), "left_semi")
-    enriched = left_join_skipping_nulls(visit_bridge(billed, schedule), visit_cols, [("_set", "_vset")], "chg_id")
+    enriched = left_join_skipping_nulls(billed, dealt(revisions, charge, "_rev"), [("sch_id", "_rev")], "chg_id")
     enriched = enriched.join(billable, F.col("prs_id") == F.col("_code"), "inner")
     enriched = role_lookup(enriched, topog, "tpg_id", "diag_code",
                            {slot: f"diag_code{i}" for i, slot in enumerate(SLOTS, start=1)})
     return enriched.select(
         F.col("pat_id"), day_of("proc_ts").alias("appt_date"),
         F.coalesce("_vkey", charge_fallback_key("create_ts", "chg_id", "pat_id")).alias("encounter_key"),
-        "sch_set_id",
+        F.coalesce("_set", F.lit(0).cast("long")).alias("sch_set_id"),
         F.col("_appt_ts").alias("appt_ts"), F.col("_activity").alias("activity"),
         F.col("_sch_loc").alias("sch_loc"), F.col("_provider").alias("sch_provider_id"),
         F.col("pat_id").alias("chg_pat_id"), "chg_id", "prs_id", "cpt_code", "cpt_desc",

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from martforge.functions.clinical import sql_ts, ts_literal
 from martforge.functions.text import starts_with_ci
-from martforge.operators.relational import new_rows, unpivot_slots
+from martforge.operators.relational import dealt, new_rows, unpivot_slots
 from martforge.plans.charges import CHARGES_LOAD_SQL, SLOTS, _loads
 from martforge.rules import DEFAULT_RULES, DEFAULT_RUN_TS, MartRules
 from martforge.sources.marts import MartStore
@@ -28,10 +28,11 @@ def daily_candidates(charges: DataFrame, topog: DataFrame) -> DataFrame:
     """Distinct (encounter, patient, day, diagnosis) over the four slots,
     restricted to diagnoses in the dictionary."""
     dictionary = topog.select("tpg_id", "diag_code", F.col("description").alias("diag_desc"))
+    slots = (unpivot_slots(charges, ["encounter_key", "pat_id", "appt_date"], SLOTS, "tpg_id")
+             .where(F.col("tpg_id").isNotNull())
+             .select("encounter_key", "pat_id", "appt_date", "tpg_id"))
     return (
-        unpivot_slots(charges, ["encounter_key", "pat_id", "appt_date"], SLOTS, "tpg_id")
-        .where(F.col("tpg_id").isNotNull())
-        .select("encounter_key", "pat_id", "appt_date", "tpg_id")
+        dealt(slots, charges, *KEY)
         .distinct()
         .join(dictionary, "tpg_id", "inner")
         .select("encounter_key", "pat_id", "appt_date", "tpg_id", "diag_code", "diag_desc")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martforge.functions.clinical import day_of, decode_status, month_start, sql_ts, ts_literal
-from martforge.operators.relational import best_per_key, left_join_skipping_nulls, new_rows, role_lookup
+from martforge.operators.relational import best_per_key, dealt, left_join_skipping_nulls, new_rows, role_lookup
 from martforge.plans.codes import CODES_MART_SQL
 from martforge.plans.visits import VISITS_LOAD_SQL, _visits
 from martforge.rules import DEFAULT_RULES, DEFAULT_RUN_TS, MartRules
@@ -84,7 +84,8 @@ def same_day_keys(visits: DataFrame) -> DataFrame:
     """(pat_id, day, encounter_key): at most one key per patient-day."""
     return (visits.where(F.col("encounter_key").isNotNull())
             .select(F.col("pat_id").alias("_vpat"), F.col("appt_date").alias("_vday"),
-                    F.col("encounter_key")).distinct())
+                    F.col("encounter_key"))
+            .repartition("_vpat", "_vday").distinct())  # one shuffle serves this and the join
 
 
 def attach_encounter(adm: DataFrame, visits: DataFrame) -> DataFrame:
@@ -123,20 +124,23 @@ def build_drugs(pharm_adm: DataFrame, drug: DataFrame, clinical_orders: DataFram
             F.col("med_id").alias(f"_{prefix}_med"), F.col("code_value").alias(f"{prefix}_code"),
             F.col("code_type").alias(f"{prefix}_type"))
 
+    # Labels and codes join last, so that the shuffles before don't carry them.
     rows = (
-        left_join_skipping_nulls(with_labels(adm, drug, descriptions), orders, [("orc_set_id", "_orc")], "rxa_set_id")
+        left_join_skipping_nulls(adm, dealt(orders, pharm_adm, "_orc"), [("orc_set_id", "_orc")], "rxa_set_id")
+        .transform(lambda df: attach_encounter(df, visits))
+        .transform(lambda df: with_labels(df, drug, descriptions))
         .join(code_set(rules.rxnorm_code_set, "rxnorm"), F.col("med_id") == F.col("_rxnorm_med"), "left")
         .join(code_set(rules.cvx_code_set, "cvx"), F.col("med_id") == F.col("_cvx_med"), "left")
-        .transform(lambda df: attach_encounter(df, visits))
     )
-    return rows.select(
+    rows = rows.select(
         "pat_id", "adm_date", F.col("adm_ts").alias("adm_start_ts"), "adm_end_ts", "adm_code",
         "drug_label", "drug_generic_name", "drug_type_id", "med_id", "rxnorm_code", "rxnorm_type",
         "cvx_code", "cvx_type", "adm_amount", F.col("adm_units").alias("adm_units_id"),
         F.col("adm_route").alias("adm_route_id"), decode_status("status_enum", rules).alias("adm_status"),
         "order_type", "ordering_provider_id", "drg_id", "prs_id", "encounter_key",
         "rxa_set_id", "rxo_set_id", "orc_set_id", ts_literal(run_ts).alias("run_date"),
-    ).distinct()
+    )
+    return dealt(rows, pharm_adm, "rxa_set_id").distinct()
 
 
 def high_water_mark_column(prior: DataFrame | None, rules: MartRules = DEFAULT_RULES):

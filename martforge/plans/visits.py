@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from martforge.functions.clinical import (day_of, duration_hr_min, encounter_key, month_start,
                                           sql_ts, ts_literal)
 from martforge.functions.text import equals_any, first_non_blank, match_key, sql_string
-from martforge.operators.relational import new_rows, sequence_within
+from martforge.operators.relational import dealt, new_rows, sequence_within
 from martforge.plans.codes import CODES_MART_SQL, _classes, build_codes
 from martforge.plans.patients import PATIENTS_MART_SQL, admitted_patient_ids, build_patients
 from martforge.rules import DEFAULT_RULES, DEFAULT_RUN_TS, MartRules
@@ -37,14 +37,15 @@ def captured_visit_sets(schedule: DataFrame, patients: DataFrame, codes: DataFra
     """Distinct set ids with a qualifying captured appointment."""
     activities = (codes.where(F.col("is_scheduling") == "Y")
                   .select(match_key("sch_activity").alias("_akey")).distinct())
-    return (
+    sets = (
         schedule.where(F.col("pat_id").isNotNull() & is_captured(rules)
                        & (F.col("appt_ts") >= ts_literal(rules.history_floor)))
         .select("sch_set_id", "pat_id", match_key("activity").alias("_akey"))
         .join(admitted_patient_ids(patients), "pat_id", "left_semi")
         .join(activities, "_akey", "left_semi")
-        .select("sch_set_id").distinct()
+        .select("sch_set_id")
     )
+    return dealt(sets, schedule, "sch_set_id").distinct()
 
 
 def facility(rules: MartRules = DEFAULT_RULES):
@@ -108,6 +109,9 @@ def build_visits(schedule: DataFrame, cpt: DataFrame, patients: DataFrame, codes
     """This run's new visits rows (the delta): qualifying sets absent from the
     prior mart, every revision of each."""
     sets = new_rows(captured_visit_sets(schedule, patients, codes, rules), prior, ["sch_set_id"])
+    if prior is not None and not prior.isEmpty():  # few are new, and select their rows without a shuffle of all
+        rows = materialize(schedule.join(materialize(sets, "sets-new"), "sch_set_id", "left_semi"), "revisions-new")
+        return visit_rows(dealt(rows, rows, "sch_set_id"), cpt, rules, run_ts)
     return visit_rows(schedule.join(sets, "sch_set_id", "left_semi"), cpt, rules, run_ts)
 
 

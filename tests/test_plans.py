@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import sf_dir
+from martforge.operators import relational
 from martforge.plans import charges, codes, drugs, nightly, patients, quality, visits
 from martforge.sources.marts import MartStore
 from martforge.sources.tables import SourceSchemaError, Sources
@@ -70,6 +71,16 @@ def test_charges_are_shuffled_without_the_texts_of_their_codes(spark, tmp_path):
     assert shuffled and not any("cpt_desc" in part for part in shuffled)
 
 
+@pytest.mark.parametrize("load, table", [(visits.captured_visit_sets_query, "schedule"), (drugs.drugs_watermark_load, "pharm_adm")])
+def test_larger_tables_get_more_tasks(spark, monkeypatch, load, table):
+    expected = load(spark, sf_dir("sf0.001"))
+    size = os.path.getsize(f"{sf_dir('sf0.001')}/{table}.parquet")
+    monkeypatch.setattr(relational, "TASK_BYTES", size // 20, raising=False)
+    rows = load(spark, sf_dir("sf0.001"))
+    assert rows.rdd.getNumPartitions() >= 20
+    assert expected.count() and not rows.exceptAll(expected).count() and not expected.exceptAll(rows).count()
+
+
 def test_history_floor_is_pushed_to_the_scan(spark):
     text = plan_text(charges.finalised_charges_query(spark, sf_dir("sf0.01")))
     scan = [line for line in text.splitlines() if "PushedFilters" in line and "proc_ts" in line]
