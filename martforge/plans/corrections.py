@@ -58,6 +58,13 @@ class Correction:
         self.store.remove_rows(mart, rows.where("NOT _added"), self.run_id)
         self.store.write_run(mart, rows.where("_added"), self.run_id)
 
+    def _rows_now(self, table: str, keys: DataFrame) -> DataFrame:
+        """The rows with one of ``keys`` in a source table after its changes. Changed
+        rows are taken out of these few instead of out of the whole table."""
+        changed, key = self.changed[table], CHANGED_TABLES[table][0]
+        before = self.before[table].join(keys, keys.columns, "left_semi").join(changed.select(key), key, "left_anti")
+        return before.unionByName(changed.join(keys, keys.columns, "left_semi"))
+
     def _changed_rows(self, mart: str, columns: list[str]) -> DataFrame:
         """Distinct ``columns`` of the rows that this run removed or added."""
         removed, added = self.store.removed(mart, self.run_id), self.store.delta(mart, self.run_id)
@@ -79,32 +86,35 @@ class Correction:
             in_one_only(old_codes.drop("run_date"), self.codes.drop("run_date")).select("prs_id").distinct(), "codes-changed")
 
     def visits(self) -> None:
-        """Sets with a changed revision, and sets whose patient or activity is now admitted or no longer."""
+        """Sets with a changed revision, and sets whose patient or activity is now admitted or no longer.
+
+        Changed rows count anyway, so the others are looked for in the table before its changes."""
         revisions = self.changed["schedule"]
-        schedule = self.now.schedule.select("sch_set_id", "pat_id", match_key("activity").alias("_akey"))
+        schedule = self.before.schedule.select("sch_set_id", "pat_id", match_key("activity").alias("_akey"))
         sets = materialize(
             revisions.select("sch_set_id")
             .unionByName(self.before.schedule.join(revisions.select("sch_id"), "sch_id", "left_semi").select("sch_set_id"))
             .unionByName(schedule.join(self.changed_patients, "pat_id", "left_semi").select("sch_set_id"))
             .unionByName(schedule.join(self.changed_activities, "_akey", "left_semi").select("sch_set_id"))
             .distinct(), "sets-changed")
+        part = materialize(self._rows_now("schedule", sets), "schedule-part")
         self._correct("visits", sets, build_visits(
-            self.now.schedule.join(sets, "sch_set_id", "left_semi"), self.now.cpt, self.patients, self.codes, None, self.rules, self.run_ts))
+            part, self.now.cpt, self.patients, self.codes, None, self.rules, self.run_ts))
 
     def charges(self) -> None:
         """Changed charges, and charges whose visit, code or patient has changed."""
         sets = self._changed_rows("visits", ["sch_set_id"])
         revisions = (self.changed["schedule"].select("sch_id")
-                     .unionByName(self.now.schedule.join(sets, "sch_set_id", "left_semi").select("sch_id")).distinct())
-        charge = self.now.charge
+                     .unionByName(self.before.schedule.join(sets, "sch_set_id", "left_semi").select("sch_id")).distinct())
+        charge = self.before.charge
         ids = materialize(
             self.changed["charge"].select("chg_id")
             .unionByName(charge.join(revisions, "sch_id", "left_semi").select("chg_id"))
             .unionByName(charge.join(self.changed_codes, "prs_id", "left_semi").select("chg_id"))
             .unionByName(charge.join(self.changed_patients, "pat_id", "left_semi").select("chg_id"))
             .distinct(), "charges-changed")
-        part = materialize(charge.join(ids, "chg_id", "left_semi"), "charges-part")
-        schedule = self.now.schedule.join(part.select("sch_id").distinct(), "sch_id", "left_semi")
+        part = materialize(self._rows_now("charge", ids), "charges-part")
+        schedule = materialize(self._rows_now("schedule", part.select("sch_id").distinct()), "revisions-part")
         visits = self.store.read("visits", upto=self.run_id).join(schedule.select("sch_set_id").distinct(), "sch_set_id", "left_semi")
         self._correct("charges", ids, build_charges(
             part, schedule, self.now.topog, self.patients, self.codes, visits, None, self.rules, self.run_ts))
@@ -117,14 +127,14 @@ class Correction:
 
     def drugs(self) -> None:
         """Changed administrations, and those whose same-day visit or code has changed."""
-        pharm_adm = self.now.pharm_adm
+        pharm_adm = self.before.pharm_adm
         days = self._changed_rows("visits", ["pat_id", "appt_date"])
         ids = materialize(
             self.changed["pharm_adm"].select("rxa_set_id")
             .unionByName(pharm_adm.withColumn("appt_date", day_of("adm_ts")).join(days, ["pat_id", "appt_date"], "left_semi").select("rxa_set_id"))
             .unionByName(pharm_adm.join(self.changed_codes, "prs_id", "left_semi").select("rxa_set_id"))
             .distinct(), "administrations-changed")
-        part = materialize(pharm_adm.join(ids, "rxa_set_id", "left_semi"), "administrations-part")
+        part = materialize(self._rows_now("pharm_adm", ids), "administrations-part")
         orders = self.now.clinical_orders.join(part.select("orc_set_id").distinct(), "orc_set_id", "left_semi")
         visits = self.store.read("visits", upto=self.run_id).join(part.select("pat_id").distinct(), "pat_id", "left_semi")
         self._correct("drugs", ids, build_drugs(

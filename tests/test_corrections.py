@@ -108,6 +108,17 @@ def test_a_voided_charge_and_a_moved_visit(spark, scratch):
     assert [(r.encounter_key, r.run_date) for r in store.read("drugs").collect()] == [(None, SECOND)]
 
 
+def test_changes_are_taken_out_of_few_rows(spark, scratch, monkeypatch):
+    """A correction never needs the whole of a large table after its changes."""
+    src, extract = tiny_sources(spark, CHANGES)
+    store = MartStore(spark, os.path.join(scratch, "few"))
+    load_all(src, store, 1, FIRST)
+    changed, now = with_changes(src, extract)
+    monkeypatch.setattr(corrections, "with_changes", lambda *_: (changed, now.replaced(charge=None, pharm_adm=None)))
+    report = {r.mart: (r.kept_rows, r.removed_rows, r.added_rows) for r in corrections.correct_marts(src, extract, store, 2, SECOND).collect()}
+    assert report == {"visits": (1, 1, 1), "charges": (2, 2, 1), "diagnoses": (2, 1, 1), "drugs": (0, 1, 1)}
+
+
 def test_a_stopped_correction_can_be_repeated(spark, scratch, monkeypatch):
     src, extract = tiny_sources(spark, CHANGES)
     store = MartStore(spark, os.path.join(scratch, "stopped"))
