@@ -10,6 +10,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from compare import assert_same_bag, rows_of_spark
 from conftest import sf_dir
 from martforge.operators import relational
 from martforge.plans import charges, codes, drugs, nightly, patients, quality, visits
@@ -73,12 +74,12 @@ def test_charges_are_shuffled_without_the_texts_of_their_codes(spark, tmp_path):
 
 @pytest.mark.parametrize("load, table", [(visits.captured_visit_sets_query, "schedule"), (drugs.drugs_watermark_load, "pharm_adm")])
 def test_larger_tables_get_more_tasks(spark, monkeypatch, load, table):
-    expected = load(spark, sf_dir("sf0.001"))
+    expected = rows_of_spark(load(spark, sf_dir("sf0.001")))
     size = os.path.getsize(f"{sf_dir('sf0.001')}/{table}.parquet")
-    monkeypatch.setattr(relational, "TASK_BYTES", size // 20, raising=False)
+    monkeypatch.setattr(relational, "TASK_BYTES", size // 10, raising=False)
     rows = load(spark, sf_dir("sf0.001"))
-    assert rows.rdd.getNumPartitions() >= 20
-    assert expected.count() and not rows.exceptAll(expected).count() and not expected.exceptAll(rows).count()
+    assert rows.rdd.getNumPartitions() >= 10
+    assert_same_bag(rows_of_spark(rows), expected, table)
 
 
 def test_history_floor_is_pushed_to_the_scan(spark):
