@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from functools import cache
+from string import punctuation
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -12,19 +13,48 @@ from tokenizers import Tokenizer
 #: words first never join a space to what stands before it.
 _CUT = re.compile(r" (?=\S)")
 _SPACE_RUN = re.compile(r" (?:\s|$)")
-_MARKS = frozenset(".,;:!?")
+#: Nor do they join a single line break to the words around it.
+_LINE_BREAK = re.compile(r"(?<=\S)(\n)(?=[^\W\d_])")
+_LETTERS = [c for c in map(chr, range(0x530)) if c.isalpha()]  # Latin, Greek and Cyrillic
 CACHED_PIECES = 1_000_000
 
 
+def _spelling(tokenizer: Tokenizer) -> dict[str, str]:
+    """How the tokenizer hands letters, and the space before a word, to its
+    model. Empty if it doesn't take words letter by letter."""
+    def words(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    if tokenizer.pre_tokenizer is None or not all(t.special for t in tokenizer.get_added_tokens_decoder().values()):
+        return {}
+    spelled = {c: found[0] for c in _LETTERS if len(found := words(c)) == 1}
+    every, word = "".join(spelled), "".join(spelled.values())
+    spaced = words(f" {every}")
+    if words(every) != [word] or len(spaced) != 1 or not spaced[0].endswith(word):
+        return {}
+    return {" ": spaced[0].removesuffix(word), **spelled}
+
+
 class _Pieces(dict):
-    """Little-endian unsigned 32-bit ids by piece of text."""
+    """Little-endian unsigned 32-bit ids by piece of text.
+
+    Most new pieces are plain words. They go straight to the tokenizer's model,
+    which takes a third of the time of a whole call."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        self.tokenizer = tokenizer
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        spelling = _spelling(tokenizer)
+        self.spelling = str.maketrans(spelling)
+        self.is_word = re.compile(f" ?[{''.join(spelling)[1:]}]+" if spelling else r"(?!)").fullmatch
 
     def __missing__(self, piece: str) -> bytes:
-        if piece[-1:] in _MARKS and piece[-2:-1].isalpha():
-            ids = self[piece[:-1]] + self[piece[-1]]
+        if self.is_word(piece):
+            ids = np.array([token.id for token in self.model.tokenize(piece.translate(self.spelling))], "<u4").tobytes()
+        elif len(lines := _LINE_BREAK.split(piece)) > 1:
+            return b"".join([self[line] for line in lines])
+        elif (word := piece.rstrip(punctuation)) != piece and word[-1:].isalpha():
+            ids = self[word] + self[piece[len(word) :]]
         else:
             ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
         self[piece] = ids
