@@ -39,6 +39,8 @@ def _spelling(tokenizer: Tokenizer) -> dict[str, str]:
 class _Pieces(dict):
     """Little-endian unsigned 32-bit ids by piece of text.
 
+    A key stands for its text after a space; without one, it starts with a line
+    break that isn't part of the text. So words need no new string to look them up.
     Most new pieces are plain words. They go straight to the tokenizer's model,
     which takes a third of the time of a whole call."""
 
@@ -48,16 +50,17 @@ class _Pieces(dict):
         self.spelling = str.maketrans(spelling)
         self.is_word = re.compile(f" ?[{''.join(spelling)[1:]}]+" if spelling else r"(?!)").fullmatch
 
-    def __missing__(self, piece: str) -> bytes:
+    def __missing__(self, key: str) -> bytes:
+        piece = key[1:] if key[:1] == "\n" else f" {key}"
         if self.is_word(piece):
             ids = np.array([token.id for token in self.model.tokenize(piece.translate(self.spelling))], "<u4").tobytes()
-        elif len(lines := _LINE_BREAK.split(piece)) > 1:
-            return b"".join([self[line] for line in lines])
-        elif (word := piece.rstrip(punctuation)) != piece and word[-1:].isalpha():
-            ids = self[word] + self[piece[len(word) :]]
+        elif len(lines := _LINE_BREAK.split(key)) > 1:
+            return b"".join([self[lines[0]], *[self[f"\n{line}"] for line in lines[1:]]])
+        elif (word := key.rstrip(punctuation)) != key and word[-1:].isalpha():
+            ids = self[word] + self[f"\n{key[len(word) :]}"]
         else:
             ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
-        self[piece] = ids
+        self[key] = ids
         return ids
 
 
@@ -76,7 +79,7 @@ class Encoder:
         if len(self.pieces) > CACHED_PIECES:
             self.pieces.clear()
         first, *rest = _CUT.split(text or "") if _SPACE_RUN.search(text or "") else (text or "").split(" ")
-        return b"".join([self.pieces[first], *map(self.pieces.__getitem__, [f" {word}" for word in rest])])
+        return b"".join([self.pieces[f"\n{first}"], *map(self.pieces.__getitem__, rest)])
 
 
 @cache
